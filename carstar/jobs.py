@@ -36,7 +36,7 @@ _LOADED: dict[tuple[str, str], str] = {}
 # -- shared inputs -------------------------------------------------------------
 
 def _listings(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "listings")
+    return read_table(spark, data_dir, "listings", spread_out=True)
 
 
 def _offer_values(spark, data_dir) -> DataFrame:
@@ -48,7 +48,7 @@ def _clean_offers(spark, data_dir) -> DataFrame:
 
 
 def _pages(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "registration_pages")
+    return read_table(spark, data_dir, "registration_pages", spread_out=True)
 
 
 def _filled_items(spark, data_dir) -> DataFrame:
@@ -189,23 +189,23 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- sources -------------------------------------------------------------------
 
 def csv_scan_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offer_files.csv_scan_encodings(read_table(spark, data_dir, "csv_files"))
+    return offer_files.csv_scan_encodings(read_table(spark, data_dir, "csv_files", spread_out=True))
 
 
 def csv_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = offer_files.csv_contract(read_table(spark, data_dir, "csv_files"))
+    rows, _ = offer_files.csv_contract(read_table(spark, data_dir, "csv_files", spread_out=True))
     return rows
 
 
 def csv_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files rejected for missing columns, with the names they lack."""
-    _, rejected = offer_files.csv_contract(read_table(spark, data_dir, "csv_files"))
+    _, rejected = offer_files.csv_contract(read_table(spark, data_dir, "csv_files", spread_out=True))
     return rejected
 
 
 def offer_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean offers of every accepted delivered file."""
-    rows, _ = offer_files.csv_contract(read_table(spark, data_dir, "csv_files"))
+    rows, _ = offer_files.csv_contract(read_table(spark, data_dir, "csv_files", spread_out=True))
     clean = cleanse.clean_offers(rows, keys=("file_name", "line_no"))
     return clean.select("file_name", "line_no", *cleanse.OFFER_COLUMNS, "source")
 

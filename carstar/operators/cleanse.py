@@ -1,9 +1,10 @@
 """Cleansing of offers and registrations: value rules, row filters, derived rows.
 
-All rules are narrow projections and filters, so cleansing fuses into the scan's
-stage with no shuffle. Filters are applied on the cleaned values; Spark may evaluate
-the cleaning expressions once for the filter and once for the output, which is the
-price of keeping everything in generated code instead of Python.
+All rules are narrow projections and filters, so cleansing needs no shuffle. Cleaned
+values leave the projection through a generator (``inline``): Catalyst does not push
+filters into a generator, so each cleaning expression runs once per row and the row
+filters test finished values, in whatever stage (and with whatever parallelism) the
+cleaning runs.
 """
 
 from __future__ import annotations
@@ -67,6 +68,11 @@ def offer_value_columns() -> list[Column]:
     ]
 
 
+def as_rows(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Project ``columns`` as generated rows, a boundary filters are not pushed through."""
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def clean_offer_values(raw: DataFrame, keys=("source_file", "line_no"), carry=()) -> DataFrame:
     """Typed offer values before any row filter.
 
@@ -75,7 +81,8 @@ def clean_offer_values(raw: DataFrame, keys=("source_file", "line_no"), carry=()
     row gets that tag.
     """
     source = F.coalesce(F.col("source"), F.lit("csv_offers")) if "source" in raw.columns else F.lit("csv_offers")
-    return raw.select(*keys, *offer_value_columns(), source.alias("source"), *carry)
+    cols = [F.col(k) for k in keys] + offer_value_columns() + [source.alias("source")] + [F.col(c) for c in carry]
+    return as_rows(raw, cols)
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -137,7 +144,8 @@ def registration_value_columns() -> list[Column]:
 def clean_registrations(items: DataFrame, as_of_year: int | None = None, keys=("page_id", "item_index"), carry=()) -> DataFrame:
     """Typed, filtered registrations from flattened items (province already filled)."""
     source = F.coalesce(F.col("source"), F.lit("cepik_api")) if "source" in items.columns else F.lit("cepik_api")
-    values = items.select(*keys, *registration_value_columns(), source.alias("source"), *carry)
+    cols = [F.col(k) for k in keys] + registration_value_columns() + [source.alias("source")] + [F.col(c) for c in carry]
+    values = as_rows(items, cols)
     return filter_year_range(drop_incomplete(values), as_of_year)
 
 

@@ -29,7 +29,7 @@ from carstar.operators.star import build_dimensions, fact_offers, fact_registrat
 from carstar.plans.runlog import COUNTERS, append_events, event_rows
 from carstar.plans.storage import EXPORT, STAGING, WAREHOUSE, Store, new_run_id, now
 from carstar.sources.rates import fx_rates_scan
-from carstar.sources.registry import flatten_items, paged_json_scan
+from carstar.sources.registry import flatten_items, page_meta, paged_json_scan, walk
 from carstar.sources.tables import read_table
 
 MODES = ("strict", "lenient", "fallback_only")
@@ -61,16 +61,22 @@ class Inputs:
     pages: DataFrame
     provinces: DataFrame
     rate_docs: DataFrame
+    listings_scan: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Inputs":
         return cls(
-            listings=read_table(spark, data_dir, "listings"),
-            pages=read_table(spark, data_dir, "registration_pages"),
+            listings=read_table(spark, data_dir, "listings", spread_out=True),
+            pages=read_table(spark, data_dir, "registration_pages", spread_out=True),
             provinces=read_table(spark, data_dir, "province_codes"),
             rate_docs=read_table(spark, data_dir, "rate_docs"),
+            listings_scan=read_table(spark, data_dir, "listings"),
         )
 
+    def raw_offer_count(self) -> int:
+        """Listing rows, repeats included; counted from the plain scan (file footers)."""
+        return (self.listings_scan if self.listings_scan is not None else self.listings).count()
+
 
 def registry_rows(pages: DataFrame, provinces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flattened registry items with provinces filled, and the failed crawls."""
@@ -99,29 +105,36 @@ def source_failover(
     offers: DataFrame,
     mode: str = "strict",
     require_api_rows: bool = True,
+    meta: DataFrame | None = None,
 ) -> DataFrame:
     """Choose the registration rows of a load: registry rows or offer-derived stand-ins.
 
     ``offers`` are clean offers (used only for stand-ins). Registry rows are used when
     there is at least one and no crawl failed; otherwise strict mode fails and lenient
     mode uses stand-ins; fallback-only mode always uses stand-ins. With
-    ``require_api_rows``, a choice without any registry row fails.
+    ``require_api_rows``, a choice without any registry row fails. ``meta`` may hold
+    already materialized page metadata of ``pages``.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+    # Registry rows all carry the registry source and stand-ins never do, so whether
+    # the choice holds registry rows follows from the choice itself.
+    has_api_rows = False
     if mode == "fallback_only":
         chosen = fallback_rows_as_text(offers)
     else:
-        items, failed = registry_rows(pages, provinces)
-        primary = items.select(*RAW_REGISTRATION_COLUMNS)
-        usable = not primary.isEmpty() and failed.isEmpty()
+        reached, failed = walk(meta) if meta is not None else paged_json_scan(pages)
+        stats = reached.agg(F.coalesce(F.sum("item_count"), F.lit(0)).alias("items")).first()
+        usable = stats["items"] > 0 and failed.isEmpty()
         if usable:
-            chosen = primary
+            items = fill_region_from_code(flatten_items(pages, reached), provinces)
+            chosen = items.select(*RAW_REGISTRATION_COLUMNS)
+            has_api_rows = True
         elif mode == "strict":
             raise FailoverError("registry returned no rows or a crawl failed (strict mode)")
         else:
             chosen = fallback_rows_as_text(offers)
-    if require_api_rows and chosen.where(F.col("source") == "cepik_api").isEmpty():
+    if require_api_rows and not has_api_rows:
         raise ProvenanceError("registry rows are required but none were loaded")
     return chosen
 
@@ -205,7 +218,7 @@ class WarehouseLoad:
         """Stage cleaned, enriched offers; record raw and clean counts."""
         stg = staged_offers(inputs.listings, inputs.rate_docs, self.as_of_year, self.extracted_at)
         self.store.write(stg, STAGING, self.run_id, "stg_offers")
-        self.counters["csv_rows_raw"] = inputs.listings.count()
+        self.counters["csv_rows_raw"] = inputs.raw_offer_count()
         staged = self.store.read(STAGING, "stg_offers", self.run_id)
         self.counters["csv_rows_clean"] = staged.count()
         return staged
@@ -213,7 +226,12 @@ class WarehouseLoad:
     def ingest_registrations(self, inputs: Inputs, staged_offers_df: DataFrame) -> tuple[DataFrame, str]:
         """Stage registrations chosen by the failover rules; record counts and sources."""
         offers_for_fallback = staged_offers_df.select("brand", "model", "year", "fuel_type", "voivodeship", "engine_capacity")
-        chosen = source_failover(inputs.pages, inputs.provinces, offers_for_fallback, self.mode, self.require_api_rows)
+        meta_path = self.store.path(STAGING, self.run_id, "_page_meta")
+        page_meta(inputs.pages).write.mode("errorifexists").parquet(meta_path)
+        meta = self.spark.read.parquet(meta_path)
+        chosen = source_failover(
+            inputs.pages, inputs.provinces, offers_for_fallback, self.mode, self.require_api_rows, meta
+        )
         chosen_path = self.store.path(STAGING, self.run_id, "_chosen_registrations")
         chosen.write.mode("errorifexists").parquet(chosen_path)
         chosen = self.spark.read.parquet(chosen_path)

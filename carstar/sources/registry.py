@@ -124,7 +124,15 @@ def paged_json_scan(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``reached`` has one row per reached page; ``failed_crawls`` lists crawls without
     a usable first page.
     """
-    meta = page_meta(pages)
+    return walk(page_meta(pages))
+
+
+def walk(meta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The page walk over per-fetch metadata (see :func:`page_meta`).
+
+    Metadata is one small row per fetch, so a load can materialize it once and walk,
+    check and count without parsing page bodies again.
+    """
     reached = reached_pages(meta).select(
         "crawl_id", "region_code", "date_from", "date_to",
         F.col("page_no").cast("int"), "page_id", F.col("item_count").cast("int"), "has_next",

@@ -24,6 +24,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table; a missing table is an error, never an empty result."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """One landed table; a missing table is an error, never an empty result.
+
+    With ``spread_out`` the table is spread over all cores when the scan alone would
+    give fewer tasks (see :func:`spread`).
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_out else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one task per core for CPU-heavy work on a table with few input splits.
+
+    Cleansing and JSON or CSV parsing cost far more CPU than bytes read. A landed table
+    written as one small file (one row group) scans as a single task; it is then
+    round-robin repartitioned to the cluster's default parallelism. A table already
+    split into that many partitions, as any large input is, is left as it is, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
