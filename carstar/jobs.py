@@ -599,3 +599,53 @@ def distinct_models_by_brand_approx(spark: SparkSession, data_dir: str) -> DataF
 def price_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = cleanse.clean_offers(_listings(spark, data_dir), carry=("scraped_at",))
     return estimates.price_estimate_model(offers)
+
+
+# -- streaming -----------------------------------------------------------------
+
+def offers_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the listings through cleansing into staged offers; returns what was staged."""
+    from carstar.streaming import jobs as streams
+
+    root = scratch_root(spark, "offers_stream")
+    streams.offers_stream_ingest(streams.table_stream(spark, data_dir, "listings"), f"{root}/stg_offers", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/stg_offers")
+
+
+def daily_offer_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the listings into running counts per capture day and brand."""
+    from carstar.streaming import jobs as streams
+
+    root = scratch_root(spark, "daily_counts_stream")
+    streams.daily_offer_counts_stream(streams.table_stream(spark, data_dir, "listings"), root, f"{root}/_checkpoint")
+    return streams.read_daily_offer_counts(spark, root)
+
+
+def fact_offers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the listings into the offer fact, updating touched cells per batch."""
+    from carstar.streaming import jobs as streams
+
+    root = scratch_root(spark, "fact_offers_stream")
+    streams.fact_offers_stream(streams.table_stream(spark, data_dir, "listings"), root, f"{root}/_checkpoint")
+    return streams.read_fact_offers_stream(spark, root)
+
+
+def offer_files_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream delivered offer files through decoding, the column check and cleansing."""
+    from carstar.streaming import jobs as streams
+
+    root = scratch_root(spark, "offer_files_stream")
+    streams.offer_files_stream_ingest(streams.table_stream(spark, data_dir, "csv_files"), root, f"{root}/_checkpoint")
+    return streams.read_offer_file_rows(spark, root)
+
+
+def registrations_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream registry pages into clean registrations as their chains reach them."""
+    from carstar.streaming import jobs as streams
+
+    root = scratch_root(spark, "registrations_stream")
+    provinces = read_table(spark, data_dir, "province_codes")
+    streams.registrations_stream_ingest(
+        streams.table_stream(spark, data_dir, "registration_pages"), provinces, root, f"{root}/_checkpoint"
+    )
+    return streams.read_registrations(spark, root)
