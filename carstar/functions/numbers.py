@@ -85,3 +85,42 @@ def round_ratio(num, den, places: int) -> Column:
     scale = F.lit(10**places).cast(WIDE_INT)
     q = half_up_div(wide(num) * scale, den)
     return (wide(q) / scale).cast(f"decimal(38,{places})")
+
+
+# White space as the number rules see it (Unicode white space), for reference SQL.
+_SQL_WHITESPACE = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+
+def _sql_int(col: str) -> str:
+    run = f"regexp_extract({col}, '[0-9][0-9{_SQL_WHITESPACE[1:-1]}]*')"
+    return f"TRY_CAST(NULLIF(regexp_replace({run}, '{_SQL_WHITESPACE}', '', 'g'), '') AS INTEGER)"
+
+
+# Reference SQL (DuckDB, over the landed ``listings`` table): integers of the number fields.
+LISTING_INTEGERS_SQL = f"""
+SELECT source_file, line_no,
+       {_sql_int('mileage')} AS mileage,
+       {_sql_int('engine_capacity')} AS engine_capacity,
+       {_sql_int('year')} AS year
+FROM listings
+"""
+
+# Reference SQL (DuckDB, over ``listings``): prices in PLN. Half-up rounding to cents
+# depends only on the third decimal, so the fraction is cut to three digits before the cast.
+LISTING_PRICES_SQL = """
+WITH kept AS (
+    SELECT source_file, line_no, price_in_pln AS raw,
+           replace(regexp_replace(price_in_pln, '[^0-9,.]', '', 'g'), ',', '.') AS k
+    FROM listings
+),
+split AS (
+    SELECT *, CASE WHEN strpos(k, '.') > 0 THEN split_part(k, '.', 1) ELSE k END AS head,
+              CASE WHEN strpos(k, '.') > 0 THEN replace(substr(k, strpos(k, '.') + 1), '.', '') ELSE '' END AS tail
+    FROM kept
+)
+SELECT source_file, line_no,
+       CASE WHEN raw IS NULL OR (head = '' AND tail = '') THEN NULL
+            ELSE TRY_CAST(round(TRY_CAST(CASE WHEN head = '' THEN '0' ELSE head END || '.' || rpad(substr(tail, 1, 3), 3, '0')
+                                       AS DECIMAL(38, 3)), 2) AS DECIMAL(12, 2)) END AS price_in_pln
+FROM split
+"""

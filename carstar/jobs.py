@@ -220,6 +220,12 @@ def json_flatten_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("page_id", "item_index", *registry.REGISTRY_FIELDS, "source")
 
 
+def failed_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry crawls whose first page never had a usable fetch."""
+    _, failed = registry.paged_json_scan(_pages(spark, data_dir))
+    return failed
+
+
 def registry_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_refetch_list(_pages(spark, data_dir))
 
@@ -570,6 +576,16 @@ def offers_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def rejected_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing requests rejected for a limit outside 1..500 or a negative offset."""
+    _, rejected = dashboard.page_requests(_requests(spark, data_dir))
+    return rejected
+
+
+def offers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.offers_by_province(_facts(spark, data_dir)[0])
+
+
 def kpi_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top brand's share, registrations per thousand offers and non-PLN rate count."""
     fo, fr = _facts(spark, data_dir)

@@ -192,3 +192,39 @@ def rate_map(rates: dict[str, float]) -> Column:
 def rate_for(currency: Column, rates: dict[str, float]) -> Column:
     """Per-row display rate by the same rules as :func:`rate_used`."""
     return F.coalesce(F.try_element_at(rate_map(rates), currency), F.lit(1.0))
+
+
+# Reference SQL (DuckDB, over ``report_requests`` and ``rate_docs``): each exchange-rate
+# request's normalized codes resolved to the latest fresh rate. Staged rates come from
+# the same rate documents (offers are staged with both rates or with none), so they can
+# only stand in for EUR or USD when those are missing fresh, and then they are missing
+# too: the staged fallback never resolves a code here.
+def _resolved_rates_sql() -> str:
+    from carstar.sources.rates import LATEST_RATES_SQL
+
+    defaults = ", ".join(f"('{c}')" for c in DEFAULT_CODES)
+    return f"""
+WITH fx AS ({LATEST_RATES_SQL}),
+req AS (SELECT request_id, codes FROM report_requests WHERE route = '/reports/exchange-rates'),
+parts AS (SELECT request_id, upper(trim(unnest(string_split(coalesce(codes, ''), ',')))) AS code FROM req),
+named AS (SELECT DISTINCT request_id, code FROM parts WHERE regexp_full_match(code, '[A-Z]{{3}}')),
+wanted AS (
+    SELECT request_id, code FROM named
+    UNION ALL
+    SELECT r.request_id, d.code FROM req r CROSS JOIN (VALUES {defaults}) AS d(code)
+    WHERE r.request_id NOT IN (SELECT request_id FROM named)
+),
+hits AS (
+    SELECT w.request_id, w.code, CAST(f.rate AS DOUBLE) AS rate, f.effective_date
+    FROM wanted w JOIN fx f ON f.code = w.code
+)
+SELECT request_id, code, rate, effective_date, 'nbp_api' AS source, 'PLN' AS base_currency FROM hits
+UNION ALL
+SELECT r.request_id, d.code, 1.0 AS rate, CAST(NULL AS DATE) AS effective_date, 'default_fallback' AS source,
+       'PLN' AS base_currency
+FROM req r CROSS JOIN (VALUES ('EUR'), ('USD')) AS d(code)
+WHERE r.request_id NOT IN (SELECT request_id FROM hits)
+"""
+
+
+RESOLVED_RATES_SQL = _resolved_rates_sql()

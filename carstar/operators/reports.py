@@ -211,3 +211,11 @@ def offers_vs_registrations_pairs(fo: DataFrame, fr: DataFrame, limit: int = 15)
         .orderBy(F.desc("offers_count"), F.asc("brand"))
         .limit(limit)
     )
+
+
+def offers_by_province(fo: DataFrame) -> DataFrame:
+    """Offer counts and count-weighted mean cell price per province, largest first."""
+    return (
+        fo.groupBy("voivodeship").agg(F.sum(_n()).alias("offers_count"), _weighted_price())
+        .orderBy(F.desc("offers_count"), F.asc("voivodeship"))
+    )

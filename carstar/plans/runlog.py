@@ -104,3 +104,36 @@ def with_event_ids(closing: DataFrame, events: DataFrame) -> DataFrame:
     top = events.agg(F.max("event_id")).scalar()
     number = F.row_number().over(Window.orderBy("run_id"))
     return closing.select((F.coalesce(top, F.lit(0)) + number).cast("bigint").alias("event_id"), *closing.columns)
+
+
+# Reference SQL (DuckDB, over the landed ``run_events`` table): latest state per run.
+RUN_LOG_STATE_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_events),
+final AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_at DESC, event_id DESC) AS rn
+    FROM ev WHERE status IN ('SUCCESS', 'FAILED')
+),
+runs AS (
+    SELECT run_id, min(CASE WHEN status = 'RUNNING' THEN event_at END) AS started_at
+    FROM ev GROUP BY run_id
+)
+SELECT r.run_id, r.started_at, f.event_at AS finished_at, coalesce(f.status, 'RUNNING') AS status,
+       coalesce(f.csv_rows_raw, 0) AS csv_rows_raw, coalesce(f.csv_rows_clean, 0) AS csv_rows_clean,
+       coalesce(f.registry_rows_raw, 0) AS registry_rows_raw, coalesce(f.registry_rows_clean, 0) AS registry_rows_clean,
+       coalesce(f.registry_api_rows_raw, 0) AS registry_api_rows_raw, coalesce(f.fact_offers_rows, 0) AS fact_offers_rows,
+       coalesce(f.fact_registrations_rows, 0) AS fact_registrations_rows, f.notes
+FROM runs r LEFT JOIN final f ON f.run_id = r.run_id AND f.rn = 1
+"""
+
+# Reference SQL (DuckDB): closing events for runs still RUNNING six hours before the
+# latest event in the log.
+STOPPED_RUNS_SQL = f"""
+WITH state AS ({RUN_LOG_STATE_SQL}),
+clock AS (SELECT max(event_at) AS as_of FROM run_events)
+SELECT s.run_id, c.as_of AS event_at, 'FAILED' AS status,
+       0 AS csv_rows_raw, 0 AS csv_rows_clean, 0 AS registry_rows_raw, 0 AS registry_rows_clean,
+       0 AS registry_api_rows_raw, 0 AS fact_offers_rows, 0 AS fact_registrations_rows,
+       'stopped before finishing' AS notes
+FROM state s, clock c
+WHERE s.status = 'RUNNING' AND s.started_at < c.as_of - INTERVAL 6 HOURS
+"""

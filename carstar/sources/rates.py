@@ -68,3 +68,28 @@ def fx_rates_scan(rate_docs: DataFrame) -> DataFrame:
     return docs.groupBy("code").agg(latest).select(
         "code", "latest.rate", "latest.effective_date", "latest.doc_id"
     )
+
+
+# Reference SQL (DuckDB, over the landed ``rate_docs`` table): one latest usable rate per code.
+LATEST_RATES_SQL = """
+WITH docs AS (
+    SELECT doc_id, fetched_at, upper(trim(code)) AS code,
+           CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+                     AND json_type(body, '$.rates') = 'ARRAY' AND json_array_length(body, '$.rates') > 0
+                THEN json_extract(body, '$.rates[0]') END AS first_rate
+    FROM rate_docs
+),
+rates AS (
+    SELECT doc_id, fetched_at, code,
+           CASE WHEN json_type(first_rate, '$.mid') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'INTEGER')
+                THEN round(CAST(CAST(json_extract(first_rate, '$.mid') AS VARCHAR) AS DECIMAL(38, 18)), 4) END AS rate,
+           TRY_CAST(json_extract_string(first_rate, '$.effectiveDate') AS DATE) AS effective_date
+    FROM docs
+    WHERE first_rate IS NOT NULL AND regexp_full_match(code, '[A-Z]{3}')
+)
+SELECT code, CAST(rate AS DECIMAL(10, 4)) AS rate, effective_date, doc_id
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY effective_date DESC NULLS LAST, fetched_at DESC, doc_id DESC) AS rn
+    FROM rates WHERE rate > 0
+) WHERE rn = 1
+"""

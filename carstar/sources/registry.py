@@ -199,3 +199,52 @@ def json_flatten_aliases(pages: DataFrame) -> DataFrame:
     """Registry items of all reached pages, with the page's request code."""
     reached, _ = paged_json_scan(pages)
     return flatten_items(pages, reached)
+
+
+# Reference SQL (DuckDB, over ``registration_pages``): usable fetches, the kept fetch per
+# page, and a recursive walk from page 1 along links.next up to page 20.
+_WALK_SQL = """
+WITH RECURSIVE meta AS (
+    SELECT page_id, crawl_id, region_code, date_from, date_to, page_no,
+           CASE WHEN http_status = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS usable,
+           CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.links.next') NOT IN ('NULL'), false) ELSE false END AS has_next,
+           CASE WHEN json_valid(body) AND json_type(body, '$.data') = 'ARRAY'
+                THEN CAST(json_array_length(body, '$.data') AS INTEGER) ELSE 0 END AS item_count
+    FROM registration_pages
+),
+kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY page_id) AS rn
+        FROM meta WHERE usable AND page_no BETWEEN 1 AND 20
+    ) WHERE rn = 1
+),
+walk AS (
+    SELECT * FROM kept WHERE page_no = 1
+    UNION ALL
+    SELECT k.* FROM walk w JOIN kept k ON k.crawl_id = w.crawl_id AND k.page_no = w.page_no + 1
+    WHERE w.has_next AND w.page_no < 20
+)
+"""
+
+REACHED_PAGES_SQL = _WALK_SQL + """
+SELECT crawl_id, region_code, date_from, date_to, page_no, page_id, item_count, has_next FROM walk
+"""
+
+# Reference SQL (DuckDB): crawls whose walk stopped early, with the page to fetch again.
+REFETCH_PAGES_SQL = _WALK_SQL + """,
+crawls AS (
+    SELECT crawl_id, any_value(region_code) AS region_code, any_value(date_from) AS date_from,
+           any_value(date_to) AS date_to
+    FROM registration_pages GROUP BY crawl_id
+),
+last AS (SELECT crawl_id, max(page_no) AS last_page, arg_max(has_next, page_no) AS last_next FROM walk GROUP BY crawl_id),
+todo AS (
+    SELECT c.crawl_id, c.region_code, c.date_from, c.date_to,
+           CASE WHEN l.crawl_id IS NULL THEN 1 WHEN l.last_next AND l.last_page < 20 THEN l.last_page + 1 END AS page_no,
+           CASE WHEN l.crawl_id IS NULL THEN 'first_page_failed' ELSE 'chain_broken' END AS reason
+    FROM crawls c LEFT JOIN last l ON l.crawl_id = c.crawl_id
+)
+SELECT t.crawl_id, t.region_code, t.date_from, t.date_to, t.page_no, t.reason,
+       (SELECT count(*) FROM registration_pages p WHERE p.crawl_id = t.crawl_id AND p.page_no = t.page_no) AS attempts
+FROM todo t WHERE t.page_no IS NOT NULL
+"""
