@@ -172,9 +172,14 @@ def csv_scan_encodings(files: DataFrame) -> DataFrame:
 
 
 def missing_columns(header: Column, required=OFFER_FIELDS) -> Column:
-    """The required names absent from a header, in required order."""
+    """The required names absent from a header, in required order.
+
+    The header array is padded with NULLs to the widest header, and ``array_contains``
+    answers NULL rather than false when a NULL is present, so NULLs are dropped first.
+    """
     req = F.array(*[F.lit(r) for r in required])
-    return F.filter(req, lambda r: ~F.array_contains(header, r))
+    names = F.array_compact(header)
+    return F.filter(req, lambda r: ~F.array_contains(names, r))
 
 
 def csv_contract(files: DataFrame, required=OFFER_FIELDS) -> tuple[DataFrame, DataFrame]:
