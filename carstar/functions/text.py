@@ -52,7 +52,10 @@ def title_case(c) -> Column:
     """
     c = _col(c)
     runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    per_run = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    # ``initcap`` alone is right, and runs in generated code, unless some letter follows
+    # a character that is neither a letter nor a space (``+``, ``-``, a digit, ...).
+    return F.when(c.rlike(r"[^\p{L} ]\p{L}"), per_run).otherwise(F.initcap(c))
 
 
 def normalize_text(c, keep_case: bool = False) -> Column:
