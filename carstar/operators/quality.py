@@ -1,16 +1,16 @@
 """Constraint checks over staging, dimensions and facts.
 
 Parquet enforces no constraints, so a load checks them itself before it publishes.
-Row-level rules of one table are counted together in one aggregate pass; uniqueness
-rules are a grouped count per key; reference rules are anti joins. Every rule reports
-a row, with 0 when nothing violates it.
+All rules of one table are counted in one aggregate pass (uniqueness as rows minus
+distinct keys); the reference rules of a fact are one pass over the fact left-joined to
+each dimension's keys. Every rule reports a row, with 0 when nothing violates it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carstar.operators.star import DIMENSIONS, FACT_KEYS, FACT_OFFERS_KEY, FACT_REGISTRATIONS_KEY
@@ -48,7 +48,7 @@ def _fits(c, precision: int, scale: int):
     return (F.abs(c.cast("decimal(38,10)")) < bound) & exact
 
 
-def _row_rules(table: str, df: DataFrame, not_null) -> DataFrame | None:
+def _row_checks(df: DataFrame, not_null) -> list[tuple[str, Column]]:
     checks = []
     for c in not_null:
         if c in df.columns:
@@ -59,8 +59,16 @@ def _row_rules(table: str, df: DataFrame, not_null) -> DataFrame | None:
     for c, (p, s) in PRECISION.items():
         if c in df.columns:
             checks.append((f"precision:{c}", F.count_if(F.col(c).isNotNull() & ~_fits(F.col(c), p, s))))
-    if not checks:
-        return None
+    return checks
+
+
+def _unique_check(rule: str, cols) -> tuple[str, Column]:
+    """Rows beyond the first per key. Distinct structs compare NULLs as equal, as GROUP BY does."""
+    return rule, F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))
+
+
+def _table_rules(table: str, df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
+    """All of a table's rules in one aggregate pass, one output row per rule."""
     counts = df.agg(*[expr.alias(f"v{i}") for i, (_, expr) in enumerate(checks)])
     stack = F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.coalesce(F.col(f"v{i}"), F.lit(0)).cast("bigint").alias("violations"))
@@ -69,19 +77,15 @@ def _row_rules(table: str, df: DataFrame, not_null) -> DataFrame | None:
     return counts.select(stack.alias("r")).select(F.lit(table).alias("table_name"), "r.rule", "r.violations")
 
 
-def _unique_rule(table: str, df: DataFrame, cols, rule: str) -> DataFrame:
-    """Rows beyond the first per key; NULLs compare equal, as in ``GROUP BY``."""
-    extra = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations")
-    )
-    return extra.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-
-
-def _reference_rule(table: str, fact: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-    orphans = fact.select(key).join(dim.select(key), key, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(f"reference:{key}").alias("rule"), "violations"
-    )
+def _reference_rules(table: str, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows without a matching dimension row, for each dimension key, in one pass."""
+    keyed = fact
+    checks = []
+    for key, dim in dims.items():
+        marker = f"_has_{key}"
+        keyed = keyed.join(dim.select(key).distinct().withColumn(marker, F.lit(True)), key, "left")
+        checks.append((f"reference:{key}", F.count_if(F.col(marker).isNull())))
+    return _table_rules(table, keyed, checks)
 
 
 def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
@@ -89,32 +93,32 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in ("stg_offers", "stg_registrations"):
         if name in tables:
-            r = _row_rules(name, tables[name], STAGING_NOT_NULL)
-            if r is not None:
-                parts.append(r)
+            checks = _row_checks(tables[name], STAGING_NOT_NULL)
+            if checks:
+                parts.append(_table_rules(name, tables[name], checks))
     for name, (cols, key) in DIMENSIONS.items():
         if name not in tables:
             continue
         dim = tables[name]
         not_null = [c for c in (*cols, key) if c != "engine_capacity"]
-        r = _row_rules(name, dim, not_null)
-        if r is not None:
-            parts.append(r)
-        parts.append(_unique_rule(name, dim, cols, "unique:natural_key"))
-        parts.append(_unique_rule(name, dim, [key], f"unique:{key}"))
+        checks = _row_checks(dim, not_null)
+        checks.append(_unique_check("unique:natural_key", cols))
+        checks.append(_unique_check(f"unique:{key}", [key]))
+        parts.append(_table_rules(name, dim, checks))
     cell_keys = {"fact_offers": FACT_OFFERS_KEY, "fact_registrations": FACT_REGISTRATIONS_KEY}
     for name, keys in FACT_KEYS.items():
         if name not in tables:
             continue
         fact = tables[name]
-        r = _row_rules(name, fact, ())
-        if r is not None:
-            parts.append(r)
-        parts.append(_unique_rule(name, fact, cell_keys[name], "unique:cell_key"))
-        for key in keys:
-            dim_name = KEY_TO_DIMENSION[key]
-            if dim_name in tables and key in fact.columns:
-                parts.append(_reference_rule(name, fact, key, tables[dim_name]))
+        checks = _row_checks(fact, ())
+        if all(c in fact.columns for c in cell_keys[name]):
+            checks.append(_unique_check("unique:cell_key", cell_keys[name]))
+        if checks:
+            parts.append(_table_rules(name, fact, checks))
+        dims = {key: tables[KEY_TO_DIMENSION[key]] for key in keys
+                if KEY_TO_DIMENSION[key] in tables and key in fact.columns}
+        if dims:
+            parts.append(_reference_rules(name, fact, dims))
     return reduce(DataFrame.unionByName, parts)
 
 
