@@ -149,7 +149,7 @@ def scan_lines(split: DataFrame, width: int) -> DataFrame:
             _fields_map(F.col("header"), x["values"], width).alias("fields"),
         ),
     )
-    return split.select("file_name", "encoding", F.inline(per_line))
+    return split.select("file_name", "encoding", F.inline(per_line)).select("file_name", "line_no", "encoding", "fields")
 
 
 def _required_rows(required, width: int) -> Column:
