@@ -14,6 +14,7 @@ reporting service would.
 from __future__ import annotations
 
 import datetime
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ REGISTRATION_OUTPUT = ("page_id", "item_index") + cleanse.REGISTRATION_COLUMNS +
 ENRICHED_OUTPUT = ("source_file", "line_no") + currency.ENRICHED_COLUMNS
 
 _LOADED: dict[tuple[str, str], str] = {}
+_LOADING = threading.Lock()
 
 
 # -- shared inputs -------------------------------------------------------------
@@ -72,13 +74,14 @@ def remember_warehouse(spark: SparkSession, data_dir: str, root: str) -> None:
 def loaded_store(spark: SparkSession, data_dir: str) -> Store:
     """A warehouse loaded from ``data_dir`` with default settings, once per application."""
     key = (spark.sparkContext.applicationId, data_dir)
-    root = _LOADED.get(key)
-    if root is None:
-        root = scratch_root(spark, "warehouse")
-        result = load.WarehouseLoad(spark, root).run(load.Inputs.read(spark, data_dir))
-        if result.status != "SUCCESS":
-            raise RuntimeError(f"warehouse load failed: {result.notes}")
-        remember_warehouse(spark, data_dir, root)
+    with _LOADING:
+        root = _LOADED.get(key)
+        if root is None:
+            root = scratch_root(spark, "warehouse")
+            result = load.WarehouseLoad(spark, root).run(load.Inputs.read(spark, data_dir))
+            if result.status != "SUCCESS":
+                raise RuntimeError(f"warehouse load failed: {result.notes}")
+            remember_warehouse(spark, data_dir, root)
     return Store(spark, root)
 
 
