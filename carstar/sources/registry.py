@@ -248,3 +248,76 @@ SELECT t.crawl_id, t.region_code, t.date_from, t.date_to, t.page_no, t.reason,
        (SELECT count(*) FROM registration_pages p WHERE p.crawl_id = t.crawl_id AND p.page_no = t.page_no) AS attempts
 FROM todo t WHERE t.page_no IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB): crawls without a usable first page.
+FAILED_CRAWLS_SQL = _WALK_SQL + """
+SELECT crawl_id, any_value(region_code) AS region_code, any_value(date_from) AS date_from, any_value(date_to) AS date_to
+FROM registration_pages
+WHERE crawl_id NOT IN (SELECT crawl_id FROM walk WHERE page_no = 1)
+GROUP BY crawl_id
+"""
+
+
+def _alias_sql(keys) -> str:
+    """First alias whose value is present and not '': strings as text, other values as JSON text."""
+    picks = []
+    for k in keys:
+        v = f"json_extract(item, '$.attributes.\"{k}\"')"
+        picks.append(
+            f"NULLIF(CASE WHEN json_type({v}) = 'VARCHAR' THEN json_extract_string(item, '$.attributes.\"{k}\"') "
+            f"WHEN json_type({v}) = 'NULL' THEN NULL ELSE CAST({v} AS VARCHAR) END, '')"
+        )
+    return "coalesce(" + ", ".join(picks) + ")" if len(picks) > 1 else picks[0]
+
+
+# Reference SQL (DuckDB): one row per element of data on every reached page.
+FLATTENED_ITEMS_SQL = _WALK_SQL + """,
+elements AS (
+    SELECT p.page_id, p.region_code, CAST(e.i AS INTEGER) AS item_index,
+           json_extract(p.body, '$.data[' || e.i || ']') AS raw_item
+    FROM registration_pages p JOIN walk w ON w.page_id = p.page_id,
+         LATERAL (SELECT unnest(range(w.item_count)) AS i) e
+),
+items AS (
+    SELECT page_id, region_code, item_index,
+           CASE WHEN json_type(raw_item) = 'OBJECT' AND json_type(raw_item, '$.attributes') = 'OBJECT'
+                THEN raw_item END AS item
+    FROM elements
+)
+SELECT page_id, item_index, """ + ",\n       ".join(
+    f"{_alias_sql(keys)} AS {name}" for name, keys in FIELD_ALIASES.items()
+) + """, 'cepik_api' AS source
+FROM items
+"""
+
+# Reference SQL (DuckDB): registry rows per source, as a load takes them (all from the registry).
+SOURCE_COUNTS_SQL = _WALK_SQL + """
+SELECT 'cepik_api' AS source, CAST(sum(item_count) AS BIGINT) AS row_count FROM walk HAVING sum(item_count) > 0
+"""
+
+
+# Reference SQL (DuckDB): first registration dates of the flattened items, by the
+# accepted spellings (ISO date, ISO date with a time, day.month.year, compact).
+ITEM_DATES_SQL = """
+WITH flat AS (""" + FLATTENED_ITEMS_SQL + """),
+t AS (SELECT page_id, item_index, trim(first_registration_date) AS v FROM flat)
+SELECT page_id, item_index,
+       CASE WHEN regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(v AS DATE)
+            WHEN regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}.*') THEN TRY_CAST(substr(v, 1, 10) AS DATE)
+            WHEN regexp_full_match(v, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}') THEN CAST(try_strptime(v, '%d.%m.%Y') AS DATE)
+            WHEN regexp_full_match(v, '[0-9]{8}') THEN CAST(try_strptime(v, '%Y%m%d') AS DATE)
+       END AS first_registration_date
+FROM t
+"""
+
+# Reference SQL (DuckDB): provinces of the flattened items, filled from the requested code.
+FILLED_PROVINCES_SQL = """
+WITH flat AS (""" + FLATTENED_ITEMS_SQL.replace(
+    "SELECT page_id, item_index, ", "SELECT page_id, region_code, item_index, ", 1
+) + """)
+SELECT f.page_id, f.item_index, coalesce(f.voivodeship, pc.name) AS voivodeship
+FROM flat f
+LEFT JOIN province_codes pc
+  ON pc.code = CASE WHEN length(f.region_code) < 2 THEN lpad(f.region_code, 2, '0') ELSE f.region_code END
+"""

@@ -13,7 +13,16 @@ from carstar.functions.numbers import LISTING_INTEGERS_SQL, LISTING_PRICES_SQL
 from carstar.operators.currency import RESOLVED_RATES_SQL
 from carstar.plans.runlog import RUN_LOG_STATE_SQL, STOPPED_RUNS_SQL
 from carstar.sources.rates import LATEST_RATES_SQL
-from carstar.sources.registry import REACHED_PAGES_SQL, REFETCH_PAGES_SQL
+from carstar.operators.dashboard import REJECTED_PAGE_REQUESTS_SQL
+from carstar.sources.registry import (
+    FAILED_CRAWLS_SQL,
+    FILLED_PROVINCES_SQL,
+    FLATTENED_ITEMS_SQL,
+    ITEM_DATES_SQL,
+    REACHED_PAGES_SQL,
+    REFETCH_PAGES_SQL,
+    SOURCE_COUNTS_SQL,
+)
 from carstar.sources.tables import RAW_TABLES
 
 CASES = [
@@ -24,6 +33,12 @@ CASES = [
     ("parse_price_columns", jobs.parse_price_columns, LISTING_PRICES_SQL),
     ("paged_json_scan", jobs.paged_json_scan, REACHED_PAGES_SQL),
     ("registry_refetch_list", jobs.registry_refetch_list, REFETCH_PAGES_SQL),
+    ("json_flatten_aliases", jobs.json_flatten_aliases, FLATTENED_ITEMS_SQL),
+    ("parse_date_columns", jobs.parse_date_columns, ITEM_DATES_SQL),
+    ("fill_region_from_code", jobs.fill_region_from_code, FILLED_PROVINCES_SQL),
+    ("source_distribution", jobs.source_distribution, SOURCE_COUNTS_SQL),
+    ("failed_crawls", jobs.failed_crawls, FAILED_CRAWLS_SQL),
+    ("rejected_page_requests", jobs.rejected_page_requests, REJECTED_PAGE_REQUESTS_SQL),
 ]
 
 
