@@ -32,7 +32,13 @@ def repair_mojibake(c) -> Column:
     ``encode`` fails on characters outside the target charset.
     """
     c = _col(c)
-    repairable = c.rlike(f"[{MOJIBAKE_HINTS}]") & ~c.rlike(r"[^\x00-\xFF]")
+    # Hints above U+00FF can never pass the Latin-1 guard, so only the others are
+    # looked for, with plain substring tests before any regular expression.
+    latin1_hints = [h for h in MOJIBAKE_HINTS if ord(h) <= 0xFF]
+    has_hint = c.contains(latin1_hints[0])
+    for h in latin1_hints[1:]:
+        has_hint = has_hint | c.contains(h)
+    repairable = has_hint & ~c.rlike(r"[^\x00-\xFF]")
     decoded = F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string"))
     return F.when(repairable, F.coalesce(decoded, c)).otherwise(c)
 

@@ -149,9 +149,10 @@ def source_distribution(rows: DataFrame, require_api_rows: bool = True) -> DataF
     return counts
 
 
-def source_counts_note(counts: DataFrame) -> str:
-    """Per-source counts as a note, e.g. ``source_counts={'cepik_api': 120}``."""
-    rows = sorted(counts.collect(), key=lambda r: (r["source"] is None, r["source"] or ""))
+def source_counts_note(counts) -> str:
+    """Per-source counts (rows or a DataFrame) as a note, e.g. ``source_counts={'cepik_api': 120}``."""
+    rows = counts.collect() if isinstance(counts, DataFrame) else counts
+    rows = sorted(rows, key=lambda r: (r["source"] is None, r["source"] or ""))
     inner = ", ".join(f"{r['source']!r}: {r['row_count']}" for r in rows)
     return "source_counts={" + inner + "}"
 
@@ -235,10 +236,10 @@ class WarehouseLoad:
         chosen_path = self.store.path(STAGING, self.run_id, "_chosen_registrations")
         chosen.write.mode("errorifexists").parquet(chosen_path)
         chosen = self.spark.read.parquet(chosen_path)
-        counts = source_distribution(chosen, self.require_api_rows)
+        counts = source_distribution(chosen, self.require_api_rows).collect()
         note = source_counts_note(counts)
-        self.counters["registry_rows_raw"] = chosen.count()
-        self.counters["registry_api_rows_raw"] = chosen.where(F.col("source") == "cepik_api").count()
+        self.counters["registry_rows_raw"] = sum(r["row_count"] for r in counts)
+        self.counters["registry_api_rows_raw"] = sum(r["row_count"] for r in counts if r["source"] == "cepik_api")
         stg = staged_registrations(chosen, self.as_of_year, self.extracted_at)
         self.store.write(stg, STAGING, self.run_id, "stg_registrations")
         staged = self.store.read(STAGING, "stg_registrations", self.run_id)
@@ -248,15 +249,18 @@ class WarehouseLoad:
     def publish_staging(self) -> None:
         self.store.publish(STAGING, self.run_id)
 
-    def export(self, offers: DataFrame, registrations: DataFrame) -> DataFrame:
-        """Write both clean tables as headed CSV folders of this run and publish them."""
+    def export(self, offers: DataFrame, registrations: DataFrame, counts: tuple[int, int] | None = None) -> DataFrame:
+        """Write both clean tables as headed CSV folders of this run and publish them.
+
+        ``counts`` are the row counts of the two tables when already known.
+        """
         out = []
-        for folder, df, cols in (
+        for i, (folder, df, cols) in enumerate((
             ("offers_clean", offers, ENRICHED_COLUMNS),
             ("registrations_clean", registrations, RAW_REGISTRATION_COLUMNS),
-        ):
+        )):
             export_csv(df.select(*cols), self.store.path(EXPORT, self.run_id, folder))
-            out.append((folder, df.count(), len(cols)))
+            out.append((folder, counts[i] if counts else df.count(), len(cols)))
         self.store.publish(EXPORT, self.run_id)
         return self.spark.createDataFrame(out, "folder string, row_count bigint, column_count int")
 
@@ -288,7 +292,7 @@ class WarehouseLoad:
             offers = self.ingest_offers(inputs)
             registrations, note = self.ingest_registrations(inputs, offers)
             self.publish_staging()
-            self.export(offers, registrations)
+            self.export(offers, registrations, (self.counters["csv_rows_clean"], self.counters["registry_rows_clean"]))
             self.build_warehouse(offers, registrations)
         except Exception as exc:  # the run log records every failure, then the caller decides
             text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
