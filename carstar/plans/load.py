@@ -29,7 +29,7 @@ from carstar.operators.star import build_dimensions, fact_offers, fact_registrat
 from carstar.plans.runlog import COUNTERS, append_events, event_rows
 from carstar.plans.storage import EXPORT, STAGING, WAREHOUSE, Store, new_run_id, now
 from carstar.sources.rates import fx_rates_scan
-from carstar.sources.registry import flatten_items, page_meta, paged_json_scan, walk
+from carstar.sources.registry import flatten_items, flatten_parsed, paged_json_scan, parsed_pages, walk
 from carstar.sources.tables import read_table
 
 MODES = ("strict", "lenient", "fallback_only")
@@ -113,7 +113,8 @@ def source_failover(
     there is at least one and no crawl failed; otherwise strict mode fails and lenient
     mode uses stand-ins; fallback-only mode always uses stand-ins. With
     ``require_api_rows``, a choice without any registry row fails. ``meta`` may hold
-    already materialized page metadata of ``pages``.
+    the already materialized :func:`parsed_pages` of ``pages``; then no body is parsed
+    again.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -127,7 +128,8 @@ def source_failover(
         stats = reached.agg(F.coalesce(F.sum("item_count"), F.lit(0)).alias("items")).first()
         usable = stats["items"] > 0 and failed.isEmpty()
         if usable:
-            items = fill_region_from_code(flatten_items(pages, reached), provinces)
+            flat = flatten_parsed(meta, reached) if meta is not None else flatten_items(pages, reached)
+            items = fill_region_from_code(flat, provinces)
             chosen = items.select(*RAW_REGISTRATION_COLUMNS)
             has_api_rows = True
         elif mode == "strict":
@@ -227,8 +229,8 @@ class WarehouseLoad:
     def ingest_registrations(self, inputs: Inputs, staged_offers_df: DataFrame) -> tuple[DataFrame, str]:
         """Stage registrations chosen by the failover rules; record counts and sources."""
         offers_for_fallback = staged_offers_df.select("brand", "model", "year", "fuel_type", "voivodeship", "engine_capacity")
-        meta_path = self.store.path(STAGING, self.run_id, "_page_meta")
-        page_meta(inputs.pages).write.mode("errorifexists").parquet(meta_path)
+        meta_path = self.store.path(STAGING, self.run_id, "_parsed_pages")
+        parsed_pages(inputs.pages).write.mode("errorifexists").parquet(meta_path)
         meta = self.spark.read.parquet(meta_path)
         chosen = source_failover(
             inputs.pages, inputs.provinces, offers_for_fallback, self.mode, self.require_api_rows, meta

@@ -81,6 +81,51 @@ def page_meta(pages: DataFrame) -> DataFrame:
     )
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Page metadata plus every item's attributes, parsed once.
+
+    ``attrs`` holds one struct of alias fields per element of ``data`` (NULL for
+    elements that are not objects), so a load can walk the chains on the metadata
+    columns and unnest the items of reached pages without parsing bodies again.
+    """
+    env = _envelope()
+    items = F.from_json(env["data"], "array<string>")
+    parsed = env.isNotNull() & env["_corrupt"].isNull()
+    usable = (F.col("http_status") == 200) & F.coalesce(parsed, F.lit(False))
+    attrs = F.transform(items, lambda it: F.from_json(it, _ITEM_SCHEMA)["attributes"])
+    return pages.select(
+        "page_id",
+        "crawl_id",
+        "region_code",
+        "date_from",
+        "date_to",
+        "page_no",
+        usable.alias("usable"),
+        F.get_json_object(env["links"], "$.next").isNotNull().alias("has_next"),
+        F.when(items.isNull(), F.lit(0)).otherwise(F.size(items)).alias("item_count"),
+        F.when(usable, attrs).alias("attrs"),
+    )
+
+
+def _item_rows(exploded: DataFrame) -> DataFrame:
+    attrs = F.col("attrs")
+    return exploded.select(
+        "page_id",
+        F.col("item_index").cast("int"),
+        *[_pick(attrs, keys).alias(name) for name, keys in FIELD_ALIASES.items()],
+        F.lit("cepik_api").alias("source"),
+        "crawl_id",
+        "region_code",
+    )
+
+
+def flatten_parsed(parsed: DataFrame, reached: DataFrame) -> DataFrame:
+    """Items of reached pages from :func:`parsed_pages` output, as :func:`flatten_items` gives them."""
+    kept = parsed.select("page_id", "attrs").join(reached.select("page_id", "crawl_id", "region_code"), "page_id")
+    exploded = kept.select("page_id", "crawl_id", "region_code", F.posexplode("attrs").alias("item_index", "attrs"))
+    return _item_rows(exploded)
+
+
 def kept_fetches(meta: DataFrame) -> DataFrame:
     """Per crawl and page number, the usable fetch with the smallest ``page_id``."""
     best = F.min(F.struct("page_id", "has_next", "item_count")).alias("k")
@@ -184,15 +229,7 @@ def flatten_items(pages: DataFrame, reached: DataFrame) -> DataFrame:
     exploded = bodies.select(
         "page_id", "crawl_id", "region_code", F.posexplode(parsed).alias("item_index", "attrs")
     )
-    attrs = F.col("attrs")
-    return exploded.select(
-        "page_id",
-        F.col("item_index").cast("int"),
-        *[_pick(attrs, keys).alias(name) for name, keys in FIELD_ALIASES.items()],
-        F.lit("cepik_api").alias("source"),
-        "crawl_id",
-        "region_code",
-    )
+    return _item_rows(exploded)
 
 
 def json_flatten_aliases(pages: DataFrame) -> DataFrame:
