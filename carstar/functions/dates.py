@@ -32,7 +32,3 @@ def parse_date(c) -> Column:
 def calendar_date(first_registration_date, year) -> Column:
     """The registration date, or 1 January of the production year when it is missing."""
     return F.coalesce(_col(first_registration_date), F.make_date(_col(year), F.lit(1), F.lit(1)))
-
-
-def quarter_of_month(month) -> Column:
-    return ((_col(month) + 2) / 3).cast("int")

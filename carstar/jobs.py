@@ -132,23 +132,28 @@ def expand_fallback_registrations(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listing values without a brand, model, year, fuel type or province are dropped."""
     return cleanse.drop_incomplete(_offer_values(spark, data_dir)).select(*OFFER_OUTPUT)
 
 
 def filter_positive_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listing values whose price is present and above zero."""
     return cleanse.filter_positive_price(_offer_values(spark, data_dir)).select(*OFFER_OUTPUT)
 
 
 def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listing values whose production year is 1950 to the current year."""
     return cleanse.filter_year_range(_offer_values(spark, data_dir)).select(*OFFER_OUTPUT)
 
 
 def repair_mojibake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer text fields with UTF-8 read as Latin-1 repaired; other text unchanged."""
     cols = ("brand", "model", "gearbox", "fuel_type", "city", "voivodeship")
     return _listings(spark, data_dir).select("source_file", "line_no", *[text.repair_mojibake(c).alias(c) for c in cols])
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer text fields with white space collapsed, blanks as NULL, title case where labels need it."""
     norm = text.normalize_text
     return _listings(spark, data_dir).select(
         "source_file", "line_no",
@@ -159,21 +164,25 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer brands title-cased with hyphens turned into spaces."""
     return _listings(spark, data_dir).select("source_file", "line_no", text.normalize_brand("brand").alias("brand"))
 
 
 def parse_int_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mileage, engine capacity and year of every listing as integers."""
     cols = ("mileage", "engine_capacity", "year")
     return _listings(spark, data_dir).select("source_file", "line_no", *[numbers.parse_int(c).alias(c) for c in cols])
 
 
 def parse_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price of every listing in PLN with two decimals."""
     return _listings(spark, data_dir).select(
         "source_file", "line_no", numbers.parse_price("price_in_pln").alias("price_in_pln")
     )
 
 
 def parse_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First registration dates of every reached registry item."""
     items = registry.json_flatten_aliases(_pages(spark, data_dir))
     return items.select(
         "page_id", "item_index", dates.parse_date("first_registration_date").alias("first_registration_date")
@@ -181,10 +190,12 @@ def parse_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_region_from_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provinces of registry items, filled from the requested region code when missing."""
     return _filled_items(spark, data_dir).select("page_id", "item_index", "voivodeship")
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year, month and quarter of every clean registration."""
     regs = cleanse.calendar_parts(_clean_registrations(spark, data_dir))
     return regs.select("page_id", "item_index", "year", "first_registration_date", "calendar_year", "month", "quarter")
 
@@ -192,10 +203,12 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- sources -------------------------------------------------------------------
 
 def csv_scan_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered offer file decoded with its own encoding, split into named fields per line."""
     return offer_files.csv_scan_encodings(read_table(spark, data_dir, "csv_files", spread_out=True))
 
 
 def csv_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of delivered offer files that carry all required columns, as text fields."""
     rows, _ = offer_files.csv_contract(read_table(spark, data_dir, "csv_files", spread_out=True))
     return rows
 
@@ -214,11 +227,13 @@ def offer_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry pages reached by walking each crawl's chain of pages."""
     reached, _ = registry.paged_json_scan(_pages(spark, data_dir))
     return reached
 
 
 def json_flatten_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of registration fields per element of every reached registry page."""
     items = registry.json_flatten_aliases(_pages(spark, data_dir))
     return items.select("page_id", "item_index", *registry.REGISTRY_FIELDS, "source")
 
@@ -230,10 +245,12 @@ def failed_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry pages to fetch again: failed first pages and broken chains."""
     return registry.registry_refetch_list(_pages(spark, data_dir))
 
 
 def fx_rates_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest usable exchange rate per currency code from the landed rate documents."""
     return _fx(spark, data_dir)
 
 
@@ -245,6 +262,7 @@ def source_failover(spark: SparkSession, data_dir: str, mode: str = "strict", re
 
 
 def source_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registration rows a load takes, counted per source."""
     return load.source_distribution(source_failover(spark, data_dir), True)
 
 
@@ -256,10 +274,12 @@ def currency_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean staged EUR and USD rates and the latest staging time."""
     return _staged_rates(spark, data_dir)
 
 
 def resolve_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exchange-rate request answered with rates per requested code."""
     return currency.resolve_exchange_rates(_requests(spark, data_dir), _fx(spark, data_dir), _staged_rates(spark, data_dir))
 
 
@@ -353,6 +373,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state of every load run from the run-log events."""
     return runlog.etl_run_log(read_table(spark, data_dir, "run_events"))
 
 
@@ -410,34 +431,42 @@ def _dim(spark, data_dir, name) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension of the loaded warehouse."""
     return _dim(spark, data_dir, "dim_time")
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension (city, province) of the loaded warehouse."""
     return _dim(spark, data_dir, "dim_location")
 
 
 def dim_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fuel dimension of the loaded warehouse."""
     return _dim(spark, data_dir, "dim_fuel")
 
 
 def dim_gearbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gearbox dimension of the loaded warehouse."""
     return _dim(spark, data_dir, "dim_gearbox")
 
 
 def dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle dimension (brand, model, year, capacity) of the loaded warehouse."""
     return _dim(spark, data_dir, "dim_vehicle")
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dimension row's natural key and its surrogate key."""
     return star.surrogate_keys(_tables(spark, data_dir))
 
 
 def fact_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offer fact: cells with rounded mean price, mileage and capacity and a count."""
     return _facts(spark, data_dir)[0].select(*star.FACT_OFFERS_COLUMNS)
 
 
 def fact_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registration fact: counts per calendar time, province, vehicle and fuel."""
     return _facts(spark, data_dir)[1].select(*star.FACT_REGISTRATIONS_COLUMNS)
 
 
@@ -499,82 +528,102 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports -------------------------------------------------------------------
 
 def kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row market summary with count-weighted means and the leading brand and fuel."""
     return reports.kpi(*_facts(spark, data_dir))
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten brands with the most offers."""
     return reports.top_brands(_facts(spark, data_dir)[0])
 
 
 def avg_price_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty brands with the highest count-weighted mean price."""
     return reports.avg_price_by_brand(_facts(spark, data_dir)[0])
 
 
 def fuel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer counts and percentage share per fuel type."""
     return reports.fuel_share(_facts(spark, data_dir)[0])
 
 
 def price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-weighted mean price per production year."""
     return reports.price_by_year(_facts(spark, data_dir)[0])
 
 
 def offers_vs_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers, registrations and shares per brand with offers; top fifteen."""
     return reports.offers_vs_registrations(*_facts(spark, data_dir))
 
 
 def offers_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of fact cells in listing order."""
     return dashboard.offers_page(_cells(spark, data_dir))
 
 
 def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers against registrations per year, province, brand, model and fuel."""
     return reports.market_comparison(*_facts(spark, data_dir))
 
 
 def kpi_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total offers and plain means of cell price and mileage."""
     return reports.kpi_unweighted(_facts(spark, data_dir)[0])
 
 
 def avg_price_by_brand_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain mean of cell prices per brand."""
     return reports.avg_price_by_brand_unweighted(_facts(spark, data_dir)[0])
 
 
 def price_by_year_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain mean of cell prices per production year."""
     return reports.price_by_year_unweighted(_facts(spark, data_dir)[0])
 
 
 def avg_mileage_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain mean of cell mileage per brand."""
     return reports.avg_mileage_by_brand(_facts(spark, data_dir)[0])
 
 
 def offers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer counts per city, the empty city included."""
     return reports.offers_by_city(_facts(spark, data_dir)[0])
 
 
 def offers_vs_registrations_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair-inflated brand comparison of offer and registration cells; top fifteen."""
     return reports.offers_vs_registrations_pairs(*_facts(spark, data_dir))
 
 
 def filter_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact cells after the dashboard filters (none given: all cells)."""
     return dashboard.filter_offers(_cells(spark, data_dir))
 
 
 def top_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer counts of the top eight cities, blank as 'Brak'."""
     return dashboard.top_by(_cells(spark, data_dir))
 
 
 def engine_capacity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer counts per engine-capacity band."""
     return dashboard.engine_capacity_buckets(_cells(spark, data_dir))
 
 
 def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct brands and fuel types offered as filter choices."""
     return dashboard.filter_facets(_cells(spark, data_dir))
 
 
 def top_filtered_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard request answered with its forty largest matching cells."""
     return dashboard.top_filtered_offers(_requests(spark, data_dir), _cells(spark, data_dir), _default_rates(spark, data_dir))
 
 
 def offers_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing request answered with its page of cells."""
     rows, _ = dashboard.offers_page_requests(_requests(spark, data_dir), _cells(spark, data_dir))
     return rows
 
@@ -586,6 +635,7 @@ def rejected_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer counts and weighted mean price per province."""
     return reports.offers_by_province(_facts(spark, data_dir)[0])
 
 
@@ -608,14 +658,17 @@ def kpi_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- estimates -----------------------------------------------------------------
 
 def price_quantiles_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th price percentiles per brand."""
     return estimates.price_quantiles_by_brand(_clean_offers(spark, data_dir))
 
 
 def distinct_models_by_brand_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct models and cities per brand."""
     return estimates.distinct_models_by_brand_approx(_clean_offers(spark, data_dir))
 
 
 def price_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of later offers predicted from earlier offers."""
     offers = cleanse.clean_offers(_listings(spark, data_dir), carry=("scraped_at",))
     return estimates.price_estimate_model(offers)
 

@@ -163,3 +163,21 @@ def test_strict_mode_fails_without_registry_rows_and_keeps_version(spark, loaded
     assert load.store.current("warehouse") == current
     lenient = WarehouseLoad(spark, load.store.root, as_of_year=2026, mode="lenient", require_api_rows=False)
     assert lenient.run(inputs).status == "SUCCESS"
+
+
+def test_csv_export_round_trip(spark, loaded):
+    from carstar.operators.currency import ENRICHED_COLUMNS
+    from carstar.plans.load import RAW_REGISTRATION_COLUMNS, read_export
+
+    load, _ = loaded
+    store = load.store
+    run = store.current("export")
+    for folder, table, cols in (
+        ("offers_clean", "stg_offers", ENRICHED_COLUMNS),
+        ("registrations_clean", "stg_registrations", RAW_REGISTRATION_COLUMNS),
+    ):
+        staged = store.read("staging", table, run).select(*cols)
+        back = read_export(spark, store.path("export", run, folder), staged.schema)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, staged.collect()), key=repr)
+        header = spark.read.text(store.path("export", run, folder)).first()[0]
+        assert header == ",".join(cols)
