@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +126,10 @@ def source_failover(
         chosen = fallback_rows_as_text(offers)
     else:
         reached, failed = walk(meta) if meta is not None else paged_json_scan(pages)
-        stats = reached.agg(F.coalesce(F.sum("item_count"), F.lit(0)).alias("items")).first()
-        usable = stats["items"] > 0 and failed.isEmpty()
+        stats = reached.agg(F.coalesce(F.sum("item_count"), F.lit(0)).alias("items")).select(
+            "items", failed.agg(F.count(F.lit(1))).scalar().alias("failed")
+        ).first()
+        usable = stats["items"] > 0 and stats["failed"] == 0
         if usable:
             flat = flatten_parsed(meta, reached) if meta is not None else flatten_items(pages, reached)
             items = fill_region_from_code(flat, provinces)
@@ -180,6 +183,19 @@ def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
+def run_concurrently(tasks: dict):
+    """Run independent Spark actions as concurrent jobs; returns their results by name.
+
+    Independent writes (the dimensions, the two facts, the two exports) share the
+    cluster instead of queueing one after another; the first error is raised.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 @dataclass
 class RunResult:
     run_id: int
@@ -238,7 +254,9 @@ class WarehouseLoad:
         chosen_path = self.store.path(STAGING, self.run_id, "_chosen_registrations")
         chosen.write.mode("errorifexists").parquet(chosen_path)
         chosen = self.spark.read.parquet(chosen_path)
-        counts = source_distribution(chosen, self.require_api_rows).collect()
+        counts = source_distribution(chosen, require_api_rows=False).collect()
+        if self.require_api_rows and not any(r["source"] == "cepik_api" and r["row_count"] > 0 for r in counts):
+            raise ProvenanceError("registry rows are required but none were loaded")
         note = source_counts_note(counts)
         self.counters["registry_rows_raw"] = sum(r["row_count"] for r in counts)
         self.counters["registry_api_rows_raw"] = sum(r["row_count"] for r in counts if r["source"] == "cepik_api")
@@ -256,26 +274,36 @@ class WarehouseLoad:
 
         ``counts`` are the row counts of the two tables when already known.
         """
-        out = []
-        for i, (folder, df, cols) in enumerate((
+        targets = (
             ("offers_clean", offers, ENRICHED_COLUMNS),
             ("registrations_clean", registrations, RAW_REGISTRATION_COLUMNS),
-        )):
-            export_csv(df.select(*cols), self.store.path(EXPORT, self.run_id, folder))
-            out.append((folder, counts[i] if counts else df.count(), len(cols)))
+        )
+        run_concurrently({
+            folder: (lambda df=df, cols=cols, folder=folder:
+                     export_csv(df.select(*cols), self.store.path(EXPORT, self.run_id, folder)))
+            for folder, df, cols in targets
+        })
+        out = [(folder, counts[i] if counts else df.count(), len(cols)) for i, (folder, df, cols) in enumerate(targets)]
         self.store.publish(EXPORT, self.run_id)
         return self.spark.createDataFrame(out, "folder string, row_count bigint, column_count int")
 
     def build_warehouse(self, offers: DataFrame, registrations: DataFrame) -> dict[str, DataFrame]:
         """Write dimensions and facts of this run; check them; publish on success."""
         dims = build_dimensions(offers, registrations)
-        written = {}
-        for name, df in dims.items():
-            self.store.write(df, WAREHOUSE, self.run_id, name)
-            written[name] = self.store.read(WAREHOUSE, name, self.run_id)
-        self.store.write(fact_offers(offers, written), WAREHOUSE, self.run_id, "fact_offers")
-        self.store.write(fact_registrations(registrations, written), WAREHOUSE, self.run_id, "fact_registrations")
-        for name in ("fact_offers", "fact_registrations"):
+        run_concurrently({
+            name: (lambda df=df, name=name: self.store.write(df, WAREHOUSE, self.run_id, name))
+            for name, df in dims.items()
+        })
+        written = {name: self.store.read(WAREHOUSE, name, self.run_id) for name in dims}
+        facts = {
+            "fact_offers": fact_offers(offers, written),
+            "fact_registrations": fact_registrations(registrations, written),
+        }
+        run_concurrently({
+            name: (lambda df=df, name=name: self.store.write(df, WAREHOUSE, self.run_id, name))
+            for name, df in facts.items()
+        })
+        for name in facts:
             written[name] = self.store.read(WAREHOUSE, name, self.run_id)
         report = constraint_check({"stg_offers": offers, "stg_registrations": registrations, **written})
         violations = total_violations(report)
