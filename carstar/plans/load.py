@@ -242,9 +242,15 @@ class WarehouseLoad:
         self.counters["csv_rows_clean"] = staged.count()
         return staged
 
-    def ingest_registrations(self, inputs: Inputs, staged_offers_df: DataFrame) -> tuple[DataFrame, str]:
-        """Stage registrations chosen by the failover rules; record counts and sources."""
-        offers_for_fallback = staged_offers_df.select("brand", "model", "year", "fuel_type", "voivodeship", "engine_capacity")
+    def ingest_registrations(self, inputs: Inputs, offers: DataFrame | None = None) -> tuple[DataFrame, str]:
+        """Stage registrations chosen by the failover rules; record counts and sources.
+
+        ``offers`` are the clean offers stand-in rows come from; by default they are
+        cleaned from the listings (only when stand-ins are actually used).
+        """
+        if offers is None:
+            offers = clean_offers(inputs.listings, self.as_of_year)
+        offers_for_fallback = offers.select("brand", "model", "year", "fuel_type", "voivodeship", "engine_capacity")
         meta_path = self.store.path(STAGING, self.run_id, "_parsed_pages")
         parsed_pages(inputs.pages).write.mode("errorifexists").parquet(meta_path)
         meta = self.spark.read.parquet(meta_path)
@@ -319,8 +325,12 @@ class WarehouseLoad:
         """Log, stage, export, rebuild and publish; the result carries the final log state."""
         self.log("RUNNING")
         try:
-            offers = self.ingest_offers(inputs)
-            registrations, note = self.ingest_registrations(inputs, offers)
+            staged = run_concurrently({
+                "offers": lambda: self.ingest_offers(inputs),
+                "registrations": lambda: self.ingest_registrations(inputs),
+            })
+            offers = staged["offers"]
+            registrations, note = staged["registrations"]
             self.publish_staging()
             self.export(offers, registrations, (self.counters["csv_rows_clean"], self.counters["registry_rows_clean"]))
             self.build_warehouse(offers, registrations)
