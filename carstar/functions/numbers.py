@@ -91,6 +91,11 @@ def round_ratio(num, den, places: int) -> Column:
 _SQL_WHITESPACE = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
 
 
+def sql_int(col: str) -> str:
+    """Integer of the first run of digits and white space, as DuckDB SQL."""
+    return _sql_int(col)
+
+
 def _sql_int(col: str) -> str:
     run = f"regexp_extract({col}, '[0-9][0-9{_SQL_WHITESPACE[1:-1]}]*')"
     return f"TRY_CAST(NULLIF(regexp_replace({run}, '{_SQL_WHITESPACE}', '', 'g'), '') AS INTEGER)"

@@ -76,3 +76,37 @@ def normalize_brand(c) -> Column:
     Spaces are not collapsed again, so a leading hyphen leaves a leading space.
     """
     return F.translate(normalize_text(c), "-", " ")
+
+
+# -- the same rules as reference SQL (DuckDB), for tests --------------------------
+
+# Unicode white space plus U+001C..U+001F, as an RE2 character class.
+SQL_WHITESPACE = (
+    r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+)
+
+
+def sql_repair(col: str) -> str:
+    """Mojibake repair of a text column, as DuckDB SQL."""
+    hints = " OR ".join(f"contains({col}, '{h}')" for h in MOJIBAKE_HINTS)
+    latin1_bytes = (
+        f"from_hex(array_to_string(list_transform(string_split({col}, ''), "
+        f"lambda ch: printf('%02X', unicode(ch))), ''))"
+    )
+    return (
+        f"CASE WHEN ({hints}) AND NOT regexp_matches({col}, '[^\\x{{00}}-\\x{{FF}}]') "
+        f"THEN coalesce(try(decode({latin1_bytes})), {col}) ELSE {col} END"
+    )
+
+
+def sql_collapse(col: str) -> str:
+    """White-space runs to one space, ends trimmed, blank to NULL, as DuckDB SQL."""
+    return f"nullif(trim(regexp_replace({col}, '{SQL_WHITESPACE}+', ' ', 'g'), ' '), '')"
+
+
+def sql_title(col: str) -> str:
+    """First letter of each run of letters upper-cased, the rest lower-cased, as DuckDB SQL."""
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({col}, '(\\p{{L}}+|\\P{{L}}+)'), "
+        f"lambda r: CASE WHEN regexp_matches(r, '^\\p{{L}}') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '')"
+    )

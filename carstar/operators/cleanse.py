@@ -205,3 +205,82 @@ def expand_fallback_registrations(offers: DataFrame) -> DataFrame:
         F.make_date(F.col("year"), month, day).alias("first_registration_date"),
         F.lit("cepik_fallback").alias("source"),
     )
+
+
+# -- reference SQL (DuckDB, over ``listings``) for the offer rules ---------------------
+
+def _offer_values_sql() -> str:
+    from carstar.functions.numbers import sql_int
+    from carstar.functions.text import sql_collapse, sql_repair, sql_title
+
+    texts = ("brand", "model", "gearbox", "fuel_type", "city", "voivodeship")
+    repaired = ", ".join(f"{sql_repair(c)} AS {c}" for c in texts)
+    collapsed = ", ".join(f"{sql_collapse(c)} AS {c}" for c in texts)
+    price = (
+        "CASE WHEN raw_price IS NULL OR (head = '' AND tail = '') THEN NULL "
+        "ELSE TRY_CAST(round(TRY_CAST(CASE WHEN head = '' THEN '0' ELSE head END || '.' || "
+        "rpad(substr(tail, 1, 3), 3, '0') AS DECIMAL(38, 3)), 2) AS DECIMAL(12, 2)) END"
+    )
+    return f"""
+WITH repaired AS (
+    SELECT source_file, line_no, {repaired}, price_in_pln AS raw_price,
+           replace(regexp_replace(price_in_pln, '[^0-9,.]', '', 'g'), ',', '.') AS k,
+           mileage, engine_capacity, year
+    FROM listings
+),
+collapsed AS (
+    SELECT source_file, line_no, {collapsed}, raw_price,
+           CASE WHEN strpos(k, '.') > 0 THEN split_part(k, '.', 1) ELSE k END AS head,
+           CASE WHEN strpos(k, '.') > 0 THEN replace(substr(k, strpos(k, '.') + 1), '.', '') ELSE '' END AS tail,
+           mileage, engine_capacity, year
+    FROM repaired
+)
+SELECT source_file, line_no, replace({sql_title('brand')}, '-', ' ') AS brand, model, {price} AS price_in_pln,
+       {sql_int('mileage')} AS mileage, {sql_title('gearbox')} AS gearbox,
+       {sql_int('engine_capacity')} AS engine_capacity, {sql_title('fuel_type')} AS fuel_type, city,
+       {sql_title('voivodeship')} AS voivodeship, {sql_int('year')} AS year, 'csv_offers' AS source
+FROM collapsed
+"""
+
+
+def _text_rules_sql():
+    from carstar.functions.text import sql_collapse, sql_repair, sql_title
+
+    texts = ("brand", "model", "gearbox", "fuel_type", "city", "voivodeship")
+    repaired = ", ".join(f"{sql_repair(c)} AS {c}" for c in texts)
+    collapsed = ", ".join(f"{sql_collapse(c)} AS {c}" for c in ("brand", *texts[1:]))
+    base = f"""
+WITH repaired AS (SELECT source_file, line_no, {repaired} FROM listings),
+collapsed AS (SELECT source_file, line_no, {collapsed} FROM repaired)
+"""
+    repaired_sql = f"SELECT source_file, line_no, {repaired} FROM listings"
+    normalized_sql = base + (
+        f"SELECT source_file, line_no, {sql_title('gearbox')} AS gearbox, {sql_title('fuel_type')} AS fuel_type, "
+        f"{sql_title('voivodeship')} AS voivodeship, model, city FROM collapsed"
+    )
+    brands_sql = base + f"SELECT source_file, line_no, replace({sql_title('brand')}, '-', ' ') AS brand FROM collapsed"
+    return repaired_sql, normalized_sql, brands_sql
+
+
+# Offer text with mojibake repaired, every listing row.
+REPAIRED_TEXT_SQL, NORMALIZED_TEXT_SQL, NORMALIZED_BRANDS_SQL = _text_rules_sql()
+
+# Cleaned values of every listing row, before any filter.
+OFFER_VALUES_SQL = _offer_values_sql()
+
+# Listing rows with every required field present.
+COMPLETE_OFFERS_SQL = f"""
+SELECT * FROM ({OFFER_VALUES_SQL})
+WHERE brand IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL AND fuel_type IS NOT NULL AND voivodeship IS NOT NULL
+"""
+
+# Listing rows with a price above zero.
+PRICED_OFFERS_SQL = f"SELECT * FROM ({OFFER_VALUES_SQL}) WHERE price_in_pln > 0"
+
+# Listing rows with a production year from 1950 to the current year.
+OFFERS_IN_YEAR_RANGE_SQL = f"SELECT * FROM ({OFFER_VALUES_SQL}) WHERE year BETWEEN 1950 AND year(current_date)"
+
+# Clean offers: complete, priced and in the year range.
+CLEAN_OFFERS_SQL = f"""
+SELECT * FROM ({COMPLETE_OFFERS_SQL}) WHERE price_in_pln > 0 AND year BETWEEN 1950 AND year(current_date)
+"""

@@ -13,6 +13,15 @@ from carstar.functions.numbers import LISTING_INTEGERS_SQL, LISTING_PRICES_SQL
 from carstar.operators.currency import RESOLVED_RATES_SQL
 from carstar.plans.runlog import RUN_LOG_STATE_SQL, STOPPED_RUNS_SQL
 from carstar.sources.rates import LATEST_RATES_SQL
+from carstar.operators.cleanse import (
+    CLEAN_OFFERS_SQL,
+    COMPLETE_OFFERS_SQL,
+    NORMALIZED_BRANDS_SQL,
+    NORMALIZED_TEXT_SQL,
+    OFFERS_IN_YEAR_RANGE_SQL,
+    PRICED_OFFERS_SQL,
+    REPAIRED_TEXT_SQL,
+)
 from carstar.operators.dashboard import REJECTED_PAGE_REQUESTS_SQL
 from carstar.sources.registry import (
     FAILED_CRAWLS_SQL,
@@ -39,6 +48,13 @@ CASES = [
     ("source_distribution", jobs.source_distribution, SOURCE_COUNTS_SQL),
     ("failed_crawls", jobs.failed_crawls, FAILED_CRAWLS_SQL),
     ("rejected_page_requests", jobs.rejected_page_requests, REJECTED_PAGE_REQUESTS_SQL),
+    ("clean_offers", jobs.clean_offers, CLEAN_OFFERS_SQL),
+    ("drop_incomplete", jobs.drop_incomplete, COMPLETE_OFFERS_SQL),
+    ("filter_positive_price", jobs.filter_positive_price, PRICED_OFFERS_SQL),
+    ("filter_year_range", jobs.filter_year_range, OFFERS_IN_YEAR_RANGE_SQL),
+    ("repair_mojibake", jobs.repair_mojibake, REPAIRED_TEXT_SQL),
+    ("normalize_text", jobs.normalize_text, NORMALIZED_TEXT_SQL),
+    ("normalize_brand", jobs.normalize_brand, NORMALIZED_BRANDS_SQL),
 ]
 
 
