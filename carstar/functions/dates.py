@@ -32,3 +32,15 @@ def parse_date(c) -> Column:
 def calendar_date(first_registration_date, year) -> Column:
     """The registration date, or 1 January of the production year when it is missing."""
     return F.coalesce(_col(first_registration_date), F.make_date(_col(year), F.lit(1), F.lit(1)))
+
+
+def sql_parse_date(col: str) -> str:
+    """The accepted date spellings of a trimmed text column, as DuckDB SQL."""
+    v = f"trim({col})"
+    return (
+        f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({v} AS DATE) "
+        f"WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}.*') "
+        f"THEN TRY_CAST(substr({v}, 1, 10) AS DATE) "
+        f"WHEN regexp_full_match({v}, '[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}') THEN CAST(try_strptime({v}, '%d.%m.%Y') AS DATE) "
+        f"WHEN regexp_full_match({v}, '[0-9]{{8}}') THEN CAST(try_strptime({v}, '%Y%m%d') AS DATE) END"
+    )

@@ -284,3 +284,54 @@ OFFERS_IN_YEAR_RANGE_SQL = f"SELECT * FROM ({OFFER_VALUES_SQL}) WHERE year BETWE
 CLEAN_OFFERS_SQL = f"""
 SELECT * FROM ({COMPLETE_OFFERS_SQL}) WHERE price_in_pln > 0 AND year BETWEEN 1950 AND year(current_date)
 """
+
+
+def _clean_registrations_sql() -> str:
+    from carstar.functions.dates import sql_parse_date
+    from carstar.functions.numbers import sql_int
+    from carstar.functions.text import sql_collapse, sql_repair, sql_title
+    from carstar.sources.registry import FLATTENED_ITEMS_SQL
+
+    flat = FLATTENED_ITEMS_SQL.replace("SELECT page_id, item_index, ", "SELECT page_id, region_code, item_index, ", 1)
+    texts = ("brand", "model", "fuel_type", "voivodeship")
+    return f"""
+WITH flat AS ({flat}),
+filled AS (
+    SELECT f.page_id, f.item_index, f.brand, f.model, f.year, f.fuel_type, f.engine_capacity,
+           coalesce(f.voivodeship, pc.name) AS voivodeship, f.first_registration_date, f.source
+    FROM flat f LEFT JOIN province_codes pc
+      ON pc.code = CASE WHEN length(f.region_code) < 2 THEN lpad(f.region_code, 2, '0') ELSE f.region_code END
+),
+repaired AS (
+    SELECT page_id, item_index, {", ".join(f"{sql_repair(c)} AS {c}" for c in texts)},
+           year, engine_capacity, first_registration_date, source
+    FROM filled
+),
+collapsed AS (
+    SELECT page_id, item_index, {", ".join(f"{sql_collapse(c)} AS {c}" for c in texts)},
+           year, engine_capacity, first_registration_date, source
+    FROM repaired
+),
+vals AS (
+    SELECT page_id, item_index, replace({sql_title('brand')}, '-', ' ') AS brand, model,
+           {sql_int('year')} AS year, {sql_title('fuel_type')} AS fuel_type,
+           {sql_int('engine_capacity')} AS engine_capacity, {sql_title('voivodeship')} AS voivodeship,
+           {sql_parse_date('first_registration_date')} AS first_registration_date,
+           coalesce(source, 'cepik_api') AS source
+    FROM collapsed
+)
+SELECT * FROM vals
+WHERE brand IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL AND fuel_type IS NOT NULL
+  AND voivodeship IS NOT NULL AND year BETWEEN 1950 AND year(current_date)
+"""
+
+
+# Clean registrations of every reached registry item.
+CLEAN_REGISTRATIONS_SQL = _clean_registrations_sql()
+
+# Calendar parts of clean registrations (1 January of the production year without a date).
+REGISTRATION_CALENDAR_SQL = f"""
+SELECT page_id, item_index, year, first_registration_date,
+       CAST(year(d) AS INTEGER) AS calendar_year, CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter
+FROM (SELECT *, coalesce(first_registration_date, make_date(year, 1, 1)) AS d FROM ({CLEAN_REGISTRATIONS_SQL}))
+"""

@@ -228,3 +228,34 @@ WHERE r.request_id NOT IN (SELECT request_id FROM hits)
 
 
 RESOLVED_RATES_SQL = _resolved_rates_sql()
+
+
+
+def _enriched_offers_sql() -> str:
+    from carstar.operators.cleanse import CLEAN_OFFERS_SQL
+    from carstar.sources.rates import LATEST_RATES_SQL
+
+    def convert(rate: str) -> str:
+        units = f"CAST({rate} * 10000 AS HUGEINT)"
+        cents = "CAST(o.price_in_pln * 100 AS HUGEINT)"
+        q = f"(2 * {cents} * 10000 + {units}) // (2 * {units})"
+        return f"CASE WHEN both_rates THEN CAST(CAST({q} AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(12, 2)) END"
+
+    return f"""
+WITH o AS ({CLEAN_OFFERS_SQL}),
+fx AS ({LATEST_RATES_SQL}),
+r AS (
+    SELECT max(CASE WHEN code = 'EUR' THEN rate END) AS eur, max(CASE WHEN code = 'USD' THEN rate END) AS usd,
+           max(CASE WHEN code = 'EUR' THEN rate END) IS NOT NULL AND max(CASE WHEN code = 'USD' THEN rate END) IS NOT NULL AS both_rates
+    FROM fx
+)
+SELECT o.source_file, o.line_no, o.brand, o.model, o.price_in_pln,
+       CASE WHEN both_rates THEN r.eur END AS exchange_rate_eur, CASE WHEN both_rates THEN r.usd END AS exchange_rate_usd,
+       {convert('r.eur')} AS price_in_eur, {convert('r.usd')} AS price_in_usd,
+       o.mileage, o.gearbox, o.engine_capacity, o.fuel_type, o.city, o.voivodeship, o.year, o.source
+FROM o CROSS JOIN r
+"""
+
+
+# Clean offers with EUR and USD rates and converted prices (empty when either rate is missing).
+ENRICHED_OFFERS_SQL = _enriched_offers_sql()

@@ -219,3 +219,77 @@ def offers_by_province(fo: DataFrame) -> DataFrame:
         fo.groupBy("voivodeship").agg(F.sum(_n()).alias("offers_count"), _weighted_price())
         .orderBy(F.desc("offers_count"), F.asc("voivodeship"))
     )
+
+
+
+# -- reference SQL (DuckDB, over the landed tables) for the reports ---------------------
+
+def _half_up(num: str, den: str, places: int) -> str:
+    """``num / den`` rounded half away from zero (non-negative operands), as a DOUBLE."""
+    scale = 10**places
+    return (f"CASE WHEN ({den}) = 0 THEN NULL ELSE "
+            f"CAST((2 * CAST({num} AS HUGEINT) * {scale} + ({den})) // (2 * ({den})) AS DOUBLE) / {scale} END")
+
+
+def _report_sql() -> dict[str, str]:
+    from carstar.operators.star import FACT_OFFERS_SQL, FACT_REGISTRATIONS_SQL
+
+    base = f"WITH fo AS ({FACT_OFFERS_SQL}), fr AS ({FACT_REGISTRATIONS_SQL})\n"
+    cents = "CAST(avg_price_pln * 100 AS HUGEINT)"
+    weighted = _half_up(f"sum({cents} * offers_count)", "sum(offers_count) * 100", 2)
+    plain = _half_up(f"sum({cents})", "count(avg_price_pln) * 100", 2)
+    plain_mileage = _half_up("sum(avg_mileage)", "count(avg_mileage)", 0)
+    leader = "(SELECT {c} FROM fo GROUP BY {c} ORDER BY sum(offers_count) DESC, {c} LIMIT 1)"
+    return {
+        "kpi": base + f"""
+SELECT coalesce(sum(offers_count), 0) AS total_offers,
+       coalesce((SELECT sum(registrations_count) FROM fr), 0) AS total_registrations,
+       coalesce({_half_up("coalesce(sum(offers_count), 0)", "coalesce((SELECT sum(registrations_count) FROM fr), 0)", 2)}, 0.0),
+       coalesce({_half_up(f"sum({cents} * offers_count)", "coalesce(sum(offers_count), 0) * 100", 2)}, 0.0),
+       coalesce({_half_up("sum(coalesce(avg_mileage, 0) * offers_count)", "coalesce(sum(offers_count), 0)", 2)}, 0.0),
+       coalesce({leader.format(c="brand")}, 'N/A'), coalesce({leader.format(c="fuel_type")}, 'N/A')
+FROM fo""",
+        "top_brands": base + "SELECT brand, sum(offers_count) FROM fo GROUP BY brand ORDER BY 2 DESC, brand LIMIT 10",
+        "avg_price_by_brand": base + f"SELECT brand, {weighted} AS p FROM fo GROUP BY brand ORDER BY p DESC, brand LIMIT 20",
+        "fuel_share": base + f"""
+SELECT fuel_type, sum(offers_count) AS n, {_half_up("sum(offers_count) * 100", "(SELECT sum(offers_count) FROM fo)", 2)}
+FROM fo GROUP BY fuel_type""",
+        "price_by_year": base + f"SELECT year, {weighted} FROM fo GROUP BY year",
+        "offers_vs_registrations": base + f"""
+, cand AS (
+    SELECT o.brand, o.n AS offers_count, coalesce(r.n, 0) AS registrations_count
+    FROM (SELECT brand, sum(offers_count) AS n FROM fo GROUP BY brand) o
+    LEFT JOIN (SELECT brand, sum(registrations_count) AS n FROM fr GROUP BY brand) r ON r.brand = o.brand
+)
+SELECT brand, offers_count, registrations_count,
+       {_half_up("offers_count * 100", "(SELECT sum(offers_count) FROM cand)", 2)},
+       {_half_up("registrations_count * 100", "(SELECT sum(registrations_count) FROM cand)", 2)},
+       {_half_up("registrations_count * 1000", "offers_count", 2)}
+FROM cand ORDER BY offers_count DESC, brand LIMIT 15""",
+        "market_comparison": base + f"""
+, o AS (SELECT year AS calendar_year, voivodeship, brand, model, fuel_type, sum(offers_count) AS n FROM fo GROUP BY ALL),
+r AS (SELECT calendar_year, voivodeship, brand, model, fuel_type, sum(registrations_count) AS n FROM fr GROUP BY ALL)
+SELECT coalesce(o.calendar_year, r.calendar_year), coalesce(o.voivodeship, r.voivodeship), coalesce(o.brand, r.brand),
+       coalesce(o.model, r.model), coalesce(o.fuel_type, r.fuel_type), coalesce(o.n, 0), coalesce(r.n, 0),
+       CASE WHEN coalesce(r.n, 0) = 0 THEN NULL ELSE {_half_up("coalesce(o.n, 0)", "r.n", 2)} END
+FROM o FULL JOIN r ON o.calendar_year = r.calendar_year AND o.voivodeship = r.voivodeship AND o.brand = r.brand
+                  AND o.model = r.model AND o.fuel_type = r.fuel_type""",
+        "kpi_unweighted": base + f"SELECT sum(offers_count), {plain}, {plain_mileage} FROM fo",
+        "avg_price_by_brand_unweighted": base + f"SELECT brand, {plain} FROM fo GROUP BY brand",
+        "price_by_year_unweighted": base + f"SELECT year, {plain} FROM fo GROUP BY year",
+        "avg_mileage_by_brand": base + f"SELECT brand, {plain_mileage} FROM fo GROUP BY brand",
+        "offers_by_city": base + "SELECT city, sum(offers_count) FROM fo GROUP BY city",
+        "offers_vs_registrations_pairs": base + """
+, pairs AS (
+    SELECT o.brand, o.offers_count AS o_n, coalesce(r.registrations_count, 0) AS r_n
+    FROM fo o LEFT JOIN fr r ON r.brand = o.brand AND r.model = o.model AND r.year = o.year
+         AND r.engine_capacity IS NOT DISTINCT FROM o.engine_capacity AND r.fuel_type = o.fuel_type
+)
+SELECT brand, sum(o_n) AS n, sum(r_n) FROM pairs GROUP BY brand ORDER BY n DESC, brand LIMIT 15""",
+        "fact_offers": FACT_OFFERS_SQL,
+        "fact_registrations": FACT_REGISTRATIONS_SQL,
+    }
+
+
+# Reference SQL of each report, by query name.
+REPORT_SQL = _report_sql()

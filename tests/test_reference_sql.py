@@ -10,11 +10,14 @@ import pytest
 
 from carstar import jobs
 from carstar.functions.numbers import LISTING_INTEGERS_SQL, LISTING_PRICES_SQL
-from carstar.operators.currency import RESOLVED_RATES_SQL
+from carstar.operators.currency import ENRICHED_OFFERS_SQL, RESOLVED_RATES_SQL
+from carstar.operators.reports import REPORT_SQL
 from carstar.plans.runlog import RUN_LOG_STATE_SQL, STOPPED_RUNS_SQL
 from carstar.sources.rates import LATEST_RATES_SQL
 from carstar.operators.cleanse import (
     CLEAN_OFFERS_SQL,
+    CLEAN_REGISTRATIONS_SQL,
+    REGISTRATION_CALENDAR_SQL,
     COMPLETE_OFFERS_SQL,
     NORMALIZED_BRANDS_SQL,
     NORMALIZED_TEXT_SQL,
@@ -55,7 +58,10 @@ CASES = [
     ("repair_mojibake", jobs.repair_mojibake, REPAIRED_TEXT_SQL),
     ("normalize_text", jobs.normalize_text, NORMALIZED_TEXT_SQL),
     ("normalize_brand", jobs.normalize_brand, NORMALIZED_BRANDS_SQL),
-]
+    ("clean_registrations", jobs.clean_registrations, CLEAN_REGISTRATIONS_SQL),
+    ("calendar_parts", jobs.calendar_parts, REGISTRATION_CALENDAR_SQL),
+    ("currency_enrich", jobs.currency_enrich, ENRICHED_OFFERS_SQL),
+] + [(name, getattr(jobs, name), sql) for name, sql in REPORT_SQL.items()]
 
 
 def _norm(v):
