@@ -25,7 +25,7 @@ from carstar.operators.cleanse import (
     PRICED_OFFERS_SQL,
     REPAIRED_TEXT_SQL,
 )
-from carstar.operators.dashboard import REJECTED_PAGE_REQUESTS_SQL
+from carstar.operators.dashboard import DASHBOARD_SQL, REJECTED_PAGE_REQUESTS_SQL
 from carstar.sources.registry import (
     FAILED_CRAWLS_SQL,
     FILLED_PROVINCES_SQL,
@@ -61,7 +61,7 @@ CASES = [
     ("clean_registrations", jobs.clean_registrations, CLEAN_REGISTRATIONS_SQL),
     ("calendar_parts", jobs.calendar_parts, REGISTRATION_CALENDAR_SQL),
     ("currency_enrich", jobs.currency_enrich, ENRICHED_OFFERS_SQL),
-] + [(name, getattr(jobs, name), sql) for name, sql in REPORT_SQL.items()]
+] + [(name, getattr(jobs, name), sql) for name, sql in {**REPORT_SQL, **DASHBOARD_SQL}.items()]
 
 
 def _norm(v):
