@@ -291,5 +291,43 @@ SELECT brand, sum(o_n) AS n, sum(r_n) FROM pairs GROUP BY brand ORDER BY n DESC,
     }
 
 
+def _derived_sql(reports_sql: dict[str, str]) -> dict[str, str]:
+    from carstar.operators.cleanse import CLEAN_OFFERS_SQL, CLEAN_REGISTRATIONS_SQL
+    from carstar.operators.currency import DEFAULT_CODES
+    from carstar.operators.star import FACT_OFFERS_SQL, FACT_REGISTRATIONS_SQL
+    from carstar.sources.rates import LATEST_RATES_SQL
+    from carstar.sources.registry import FLATTENED_ITEMS_SQL
+
+    cents = "CAST(avg_price_pln * 100 AS HUGEINT)"
+    weighted = _half_up(f"sum({cents} * offers_count)", "sum(offers_count) * 100", 2)
+    defaults = ", ".join(f"('{c}')" for c in DEFAULT_CODES)
+    base = f"WITH fo AS ({FACT_OFFERS_SQL}), fr AS ({FACT_REGISTRATIONS_SQL})\n"
+    return {
+        "report_in_currency": base + f"""
+, k AS (SELECT coalesce({_half_up(f"sum({cents} * offers_count)", "coalesce(sum(offers_count), 0) * 100", 2)}, 0.0) AS p FROM fo),
+b AS (SELECT brand, {weighted} AS p FROM fo GROUP BY brand ORDER BY p DESC, brand LIMIT 20),
+y AS (SELECT year, {weighted} AS p FROM fo GROUP BY year)
+SELECT 'kpi', 'avg_price', p, 'PLN', CAST(1.0 AS DOUBLE), p FROM k
+UNION ALL SELECT 'avg_price_by_brand', brand, p, 'PLN', CAST(1.0 AS DOUBLE), p FROM b
+UNION ALL SELECT 'price_by_year', CAST(year AS VARCHAR), p, 'PLN', CAST(1.0 AS DOUBLE), p FROM y""",
+        "kpi_derived": base + f"""
+, fx AS ({LATEST_RATES_SQL}),
+resolved AS (SELECT d.code FROM (VALUES {defaults}) AS d(code) JOIN fx f ON f.code = d.code),
+t AS (SELECT sum(offers_count) AS total, (SELECT sum(registrations_count) FROM fr) AS regs,
+             (SELECT max(n) FROM (SELECT sum(offers_count) AS n FROM fo GROUP BY brand)) AS top FROM fo)
+SELECT coalesce({_half_up("top * 100", "total", 2)}, 0.0), coalesce({_half_up("coalesce(regs, 0) * 1000", "total", 2)}, 0.0),
+       CASE WHEN (SELECT count(*) FROM resolved) = 0 THEN 2 ELSE (SELECT count(*) FROM resolved) END
+FROM t""",
+        "etl_row_metrics": f"""
+WITH o AS ({CLEAN_OFFERS_SQL}), r AS ({CLEAN_REGISTRATIONS_SQL}), flat AS ({FLATTENED_ITEMS_SQL}),
+fo AS ({FACT_OFFERS_SQL}), fr AS ({FACT_REGISTRATIONS_SQL})
+SELECT (SELECT count(*) FROM listings), (SELECT count(*) FROM o), (SELECT count(*) FROM flat), (SELECT count(*) FROM r),
+       (SELECT count(*) FROM flat WHERE source = 'cepik_api'), (SELECT count(*) FROM fo), (SELECT count(*) FROM fr),
+       (SELECT count(*) FROM o) - (SELECT sum(offers_count) FROM fo),
+       (SELECT count(*) FROM r) - (SELECT sum(registrations_count) FROM fr)""",
+    }
+
+
 # Reference SQL of each report, by query name.
 REPORT_SQL = _report_sql()
+REPORT_SQL.update(_derived_sql(REPORT_SQL))

@@ -358,3 +358,16 @@ FROM flat f
 LEFT JOIN province_codes pc
   ON pc.code = CASE WHEN length(f.region_code) < 2 THEN lpad(f.region_code, 2, '0') ELSE f.region_code END
 """
+
+
+# Reference SQL (DuckDB): registry rows a strict load takes, as text, provinces filled.
+CHOSEN_REGISTRY_ROWS_SQL = """
+WITH flat AS (""" + FLATTENED_ITEMS_SQL.replace(
+    "SELECT page_id, item_index, ", "SELECT page_id, region_code, item_index, ", 1
+) + """)
+SELECT f.brand, f.model, f.year, f.fuel_type, f.engine_capacity, coalesce(f.voivodeship, pc.name) AS voivodeship,
+       f.first_registration_date, f.source
+FROM flat f
+LEFT JOIN province_codes pc
+  ON pc.code = CASE WHEN length(f.region_code) < 2 THEN lpad(f.region_code, 2, '0') ELSE f.region_code END
+"""

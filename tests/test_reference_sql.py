@@ -29,6 +29,7 @@ from carstar.operators.dashboard import DASHBOARD_SQL, REJECTED_PAGE_REQUESTS_SQ
 from carstar.sources.registry import (
     FAILED_CRAWLS_SQL,
     FILLED_PROVINCES_SQL,
+    CHOSEN_REGISTRY_ROWS_SQL,
     FLATTENED_ITEMS_SQL,
     ITEM_DATES_SQL,
     REACHED_PAGES_SQL,
@@ -61,6 +62,7 @@ CASES = [
     ("clean_registrations", jobs.clean_registrations, CLEAN_REGISTRATIONS_SQL),
     ("calendar_parts", jobs.calendar_parts, REGISTRATION_CALENDAR_SQL),
     ("currency_enrich", jobs.currency_enrich, ENRICHED_OFFERS_SQL),
+    ("source_failover", jobs.source_failover, CHOSEN_REGISTRY_ROWS_SQL),
 ] + [(name, getattr(jobs, name), sql) for name, sql in {**REPORT_SQL, **DASHBOARD_SQL}.items()]
 
 
