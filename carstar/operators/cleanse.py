@@ -209,7 +209,7 @@ def expand_fallback_registrations(offers: DataFrame) -> DataFrame:
 
 # -- reference SQL (DuckDB, over ``listings``) for the offer rules ---------------------
 
-def _offer_values_sql() -> str:
+def _offer_values_sql(carry: tuple[str, ...] = ()) -> str:
     from carstar.functions.numbers import sql_int
     from carstar.functions.text import sql_collapse, sql_repair, sql_title
 
@@ -225,20 +225,20 @@ def _offer_values_sql() -> str:
 WITH repaired AS (
     SELECT source_file, line_no, {repaired}, price_in_pln AS raw_price,
            replace(regexp_replace(price_in_pln, '[^0-9,.]', '', 'g'), ',', '.') AS k,
-           mileage, engine_capacity, year
+           mileage, engine_capacity, year{"".join(", " + c for c in carry)}
     FROM listings
 ),
 collapsed AS (
     SELECT source_file, line_no, {collapsed}, raw_price,
            CASE WHEN strpos(k, '.') > 0 THEN split_part(k, '.', 1) ELSE k END AS head,
            CASE WHEN strpos(k, '.') > 0 THEN replace(substr(k, strpos(k, '.') + 1), '.', '') ELSE '' END AS tail,
-           mileage, engine_capacity, year
+           mileage, engine_capacity, year{"".join(", " + c for c in carry)}
     FROM repaired
 )
 SELECT source_file, line_no, replace({sql_title('brand')}, '-', ' ') AS brand, model, {price} AS price_in_pln,
        {sql_int('mileage')} AS mileage, {sql_title('gearbox')} AS gearbox,
        {sql_int('engine_capacity')} AS engine_capacity, {sql_title('fuel_type')} AS fuel_type, city,
-       {sql_title('voivodeship')} AS voivodeship, {sql_int('year')} AS year, 'csv_offers' AS source
+       {sql_title('voivodeship')} AS voivodeship, {sql_int('year')} AS year, 'csv_offers' AS source{"".join(", " + c for c in carry)}
 FROM collapsed
 """
 
@@ -335,3 +335,23 @@ SELECT page_id, item_index, year, first_registration_date,
        CAST(year(d) AS INTEGER) AS calendar_year, CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter
 FROM (SELECT *, coalesce(first_registration_date, make_date(year, 1, 1)) AS d FROM ({CLEAN_REGISTRATIONS_SQL}))
 """
+
+
+# Clean offers with their capture and landing times.
+TIMED_CLEAN_OFFERS_SQL = f"""
+SELECT * FROM ({_offer_values_sql(("scraped_at", "landed_at"))})
+WHERE brand IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL AND fuel_type IS NOT NULL AND voivodeship IS NOT NULL
+  AND price_in_pln > 0 AND year BETWEEN 1950 AND year(current_date)
+"""
+
+# Clean offers per capture day and brand: kept rows, their mean price, and rows that
+# landed more than seven days after capture.
+DAILY_OFFER_COUNTS_SQL = f"""
+WITH o AS (SELECT *, landed_at > scraped_at + INTERVAL 7 DAYS AS late FROM ({TIMED_CLEAN_OFFERS_SQL}))
+SELECT CAST(scraped_at AS DATE) AS day, brand, count(*) FILTER (WHERE NOT late) AS offers_count,
+       CASE WHEN count(*) FILTER (WHERE NOT late) = 0 THEN NULL ELSE
+            CAST(CAST((2 * sum(CAST(price_in_pln * 100 AS HUGEINT)) FILTER (WHERE NOT late) + count(*) FILTER (WHERE NOT late))
+                      // (2 * count(*) FILTER (WHERE NOT late)) AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(12, 2)) END AS mean_price,
+       count(*) FILTER (WHERE late) AS late_rows
+FROM o GROUP BY ALL
+"""
