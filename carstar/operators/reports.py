@@ -318,6 +318,7 @@ t AS (SELECT sum(offers_count) AS total, (SELECT sum(registrations_count) FROM f
 SELECT coalesce({_half_up("top * 100", "total", 2)}, 0.0), coalesce({_half_up("coalesce(regs, 0) * 1000", "total", 2)}, 0.0),
        CASE WHEN (SELECT count(*) FROM resolved) = 0 THEN 2 ELSE (SELECT count(*) FROM resolved) END
 FROM t""",
+        "offers_by_province": base + f"SELECT voivodeship, sum(offers_count), {weighted} FROM fo GROUP BY voivodeship",
         "etl_row_metrics": f"""
 WITH o AS ({CLEAN_OFFERS_SQL}), r AS ({CLEAN_REGISTRATIONS_SQL}), flat AS ({FLATTENED_ITEMS_SQL}),
 fo AS ({FACT_OFFERS_SQL}), fr AS ({FACT_REGISTRATIONS_SQL})

@@ -252,10 +252,10 @@ def dim_insert_missing(existing: DataFrame, candidates: DataFrame, dimension: st
 
 # -- reference SQL (DuckDB, over the landed tables): the star schema's facts ------------
 
-def _star_sql() -> tuple[str, str]:
+def _star_ctes() -> str:
     from carstar.operators.cleanse import CLEAN_OFFERS_SQL, CLEAN_REGISTRATIONS_SQL
 
-    ctes = f"""
+    return f"""
 WITH o AS ({CLEAN_OFFERS_SQL}),
 r AS (SELECT *, coalesce(first_registration_date, make_date(year, 1, 1)) AS d FROM ({CLEAN_REGISTRATIONS_SQL})),
 dim_time AS (
@@ -279,6 +279,10 @@ dim_fuel AS (
 dim_gearbox AS (SELECT DISTINCT trim(gearbox) AS gearbox FROM o WHERE coalesce(trim(gearbox), '') <> '')
 """
 
+
+def _star_sql() -> tuple[str, str]:
+    ctes = _star_ctes()
+
     def mean(col: str) -> str:
         n = f"count({col})"
         return f"CAST(CASE WHEN {n} > 0 THEN (2 * sum(CAST({col} AS HUGEINT)) + {n}) // (2 * {n}) END AS INTEGER)"
@@ -319,3 +323,19 @@ GROUP BY ALL
 
 # The offer fact and the registration fact, from the cleaned landed tables.
 FACT_OFFERS_SQL, FACT_REGISTRATIONS_SQL = _star_sql()
+
+
+# Row counts of every table a default load publishes: staging, exports and the warehouse.
+STAR_TABLE_COUNTS_SQL = _star_ctes() + f""",
+fo AS ({FACT_OFFERS_SQL}),
+fr AS ({FACT_REGISTRATIONS_SQL})
+SELECT 'dim_time' AS table_name, count(*) AS row_count FROM dim_time
+UNION ALL SELECT 'dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'dim_vehicle', count(*) FROM dim_vehicle
+UNION ALL SELECT 'dim_fuel', count(*) FROM dim_fuel
+UNION ALL SELECT 'dim_gearbox', count(*) FROM dim_gearbox
+UNION ALL SELECT 'fact_offers', count(*) FROM fo
+UNION ALL SELECT 'fact_registrations', count(*) FROM fr
+UNION ALL SELECT 'stg_offers', count(*) FROM o
+UNION ALL SELECT 'stg_registrations', count(*) FROM r
+"""

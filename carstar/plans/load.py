@@ -357,3 +357,29 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     """(table_name, row_count) of each table; Parquet counts come from file footers."""
     rows = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+
+def _load_sql() -> dict[str, str]:
+    from carstar.operators.star import STAR_TABLE_COUNTS_SQL
+    from carstar.sources.registry import FLATTENED_ITEMS_SQL
+
+    counts = f"WITH c AS ({STAR_TABLE_COUNTS_SQL})\n"
+    return {
+        "staging_overwrite": counts + "SELECT table_name, row_count FROM c WHERE table_name LIKE 'stg_%'",
+        "warehouse_full_refresh": counts + "SELECT table_name, row_count FROM c WHERE table_name NOT LIKE 'stg_%'",
+        "csv_sink": counts + f"""
+SELECT 'offers_clean', row_count, {len(ENRICHED_COLUMNS)} FROM c WHERE table_name = 'stg_offers'
+UNION ALL SELECT 'registrations_clean', row_count, {len(RAW_REGISTRATION_COLUMNS)} FROM c WHERE table_name = 'stg_registrations'""",
+        "etl_full_load": counts + f"""
+, flat AS ({FLATTENED_ITEMS_SQL})
+SELECT 'SUCCESS', (SELECT count(*) FROM listings), (SELECT row_count FROM c WHERE table_name = 'stg_offers'),
+       (SELECT count(*) FROM flat), (SELECT row_count FROM c WHERE table_name = 'stg_registrations'),
+       (SELECT count(*) FROM flat), (SELECT row_count FROM c WHERE table_name = 'fact_offers'),
+       (SELECT row_count FROM c WHERE table_name = 'fact_registrations'),
+       'source_counts={{''cepik_api'': ' || (SELECT count(*) FROM flat) || '}}'""",
+    }
+
+
+# Reference SQL (DuckDB, over the landed tables) of the load steps' returned counts.
+LOAD_SQL = _load_sql()
