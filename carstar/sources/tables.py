@@ -43,7 +43,11 @@ def spread(df: DataFrame) -> DataFrame:
     split into that many partitions, as any large input is, is left as it is, so no
     shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
