@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+FILTER_BITS = 1 << 22
 
 
 def spare_name(df: DataFrame, name: str) -> str:
@@ -11,3 +14,21 @@ def spare_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def may_be_in(key: Column, keys: DataFrame) -> Column:
+    """False for most values of ``key`` that the only column of ``keys`` doesn't have, else true.
+
+    It keeps rows that a join would drop from being shuffled. The filter is a literal of half a
+    megabyte for any number of keys; with very many it lets more rows through, and the join
+    itself still decides.
+    """
+    place = F.pmod(F.xxhash64(F.col(keys.columns[0]).cast("long")), F.lit(FILTER_BITS))
+    words = (
+        keys.select(place.alias("place")).groupBy(F.expr("cast(place div 64 as int)").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).collect()
+    )
+    of_word = {row["word"]: row["bits"] for row in words}
+    filled = F.split(F.lit(",".join(str(of_word.get(i, 0)) for i in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
+    own = F.pmod(F.xxhash64(key.cast("long")), F.lit(FILTER_BITS))
+    return F.getbit(F.element_at(filled, (F.floor(own / 64) + 1).cast("int")), F.pmod(own, F.lit(64)).cast("int")) == 1

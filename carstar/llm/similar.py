@@ -16,10 +16,13 @@ It allots its entries to the segments that fewest documents share: those with th
 shingles come first, in one order for all documents. A passage that thousands of documents have
 in common therefore brings no two of them together, and still no similar pair is lost.
 
-All documents under an entry are compared with its first one, not with each other. That settles
-large groups of near copies in one step each. Where a comparison fails, those documents may still
-be similar to each other. So they are compared too, unless they are already connected or their
-distances to the first document rule it out (Jaccard distance obeys the triangle inequality).
+Documents under an entry are compared with one of them, its head, not with each other. Groups of
+near copies share most entries, and those entries pick their heads from ``LANES`` candidates, so a
+large group is settled with a few comparisons for each document. Where a comparison fails, two
+documents under the entry may still be similar to each other. They are compared too, unless they
+are already connected or can be told apart without their texts. Two things tell: their distances
+to the head (Jaccard distance obeys the triangle inequality), and a fixed number of parity bits
+per set. Each shingle flips one bit, so two sets differ in at least as many shingles as bits.
 
 Equal sets are one node of the graph. Null and empty texts have no shingles and link with
 nothing; texts of fewer than five words have one shingle, the whole text. A row without an id is
@@ -32,11 +35,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carstar.llm.components import connected_components
-from carstar.llm.frames import spare_name
+from carstar.llm.frames import may_be_in, spare_name
 from carstar.llm.words import SPACED, Slab, find_words, mix, slabs, window_hashes
 from carstar.session import checkpoint_dir
 from carstar.sources.tables import read_table
@@ -46,6 +49,10 @@ SHINGLE_WORDS = 5
 COMMON_SHINGLES = 200_000
 #: Similar documents compared with one copy of their partner's text.
 PARTNERS_PER_TEXT = 256
+#: Numbers of 64 parity bits kept for each set.
+PARITY_WORDS = 16
+#: Heads that a group of documents with the same entries is compared with.
+LANES = 8
 
 _SMALLEST, _ONE_SEGMENT = 3, 6  # sets below differ in no shingle; sets up to here in one
 _NEVER = np.int64(2**62)
@@ -81,6 +88,19 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles + mix(place)).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit per group of shingle hashes: whether the set has an odd number of the group."""
+    group = (shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(group, minlength=64 * PARITY_WORDS).astype(np.uint8) & 1).view(np.int64)
+
+
+def _may_be_similar(left: str, right: str) -> Column:
+    """Whether parity and sizes allow a similarity of 0.75; the columns end in the given suffixes."""
+    bits = " + ".join(f"bit_count(parity{left}[{i}] ^ parity{right}[{i}])" for i in range(PARITY_WORDS))
+    sizes = f"size{left}", f"size{right}"
+    return F.expr(f"3 * greatest({', '.join(sizes)}) <= 4 * least({', '.join(sizes)}) and 7 * ({bits}) <= {' + '.join(sizes)}")
+
+
 def _entries(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Hashes that a set is filed under."""
     size = len(shingles)
@@ -123,22 +143,22 @@ def _describe(documents: DataFrame) -> DataFrame:
     """One row per document (id, set size, set id), and rows with how common a shingle is."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_hash", "n_shingles", "set_id", "shingle", "texts"]
+        names = ["doc_id", "text_hash", "n_shingles", "set_id", "parity", "shingle", "texts"]
         for batch in batches:
             for slab in slabs(batch["text"]):
                 sets = shingle_sets(slab)
                 ids = [set_id(s) if len(s) else None for s in sets]
                 keys = [batch[k].slice(slab.first, len(slab)) for k in ("doc_id", "text_hash")]
                 nothing = pa.nulls(len(slab), pa.int64())
-                yield pa.RecordBatch.from_arrays([*keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), nothing, nothing], names=names)
+                yield pa.RecordBatch.from_arrays([*keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), pa.array([parity_bits(x) for x in sets], pa.list_(pa.int64())), nothing, nothing], names=names)
                 once = list(dict(zip(ids, sets, strict=True)).values())
                 shingle, count = np.unique(np.concatenate(once), return_counts=True)
                 often = count >= 3
                 nothing = pa.nulls(int(often.sum()), pa.int64())
-                yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, nothing, pa.array(shingle[often].view(np.int64)), pa.array(count[often].astype(np.int64))], names=names)
+                yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, nothing, pa.nulls(len(nothing), pa.list_(pa.int64())), pa.array(shingle[often].view(np.int64)), pa.array(count[often].astype(np.int64))], names=names)
 
     return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        describe, "doc_id long, text_hash long, n_shingles long, set_id long, shingle long, texts long"
+        describe, "doc_id long, text_hash long, n_shingles long, set_id long, parity array<long>, shingle long, texts long"
     )
 
 
@@ -152,7 +172,10 @@ def _from_planes(data: bytes, dtype: type) -> np.ndarray:
 
 
 def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Pairs of documents that share an entry: the first one filed there, and each other one."""
+    """Pairs of documents that share an entry: its head, and each other one.
+
+    ``entries`` has a bit for each entry that brought them together, by a hash of the entry.
+    """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast((common, counts))
     drawers = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -189,13 +212,20 @@ def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) ->
             owner = np.concatenate([_from_planes(o, np.int64) for _, o in waiting])
             waiting, size = [], 0
             every, heads = np.append(known, entry), np.append(first, owner)
-            order = np.argsort(every, kind="stable")  # entries known before stay in front
+            lane = mix(entry % np.uint64(LANES) + np.uint64(31))
+            priority = np.append(np.zeros(len(known), np.uint64), mix(owner.view(np.uint64) ^ lane) | np.uint64(1))
+            order = np.lexsort((priority, every))  # entries known before keep their head
             every, heads = every[order], heads[order]
             edge = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
             head = np.repeat(heads[edge], np.diff(np.append(edge, len(every))))
             known, first = every[edge], heads[edge]
-            pairs = np.unique(np.stack([head, heads], 1)[head != heads], axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["head", "other"])
+            other = head != heads
+            head, heads, bits = head[other], heads[other], np.uint64(1) << (mix(every[other]) & np.uint64(63))
+            order = np.lexsort((heads, head))
+            head, heads, bits = head[order], heads[order], bits[order]
+            edge = np.flatnonzero((np.diff(head, prepend=-1) != 0) | (np.diff(heads, prepend=-1) != 0) | (np.arange(len(head)) == 0))
+            bits = np.bitwise_or.reduceat(bits, edge) if len(edge) else bits
+            return pa.RecordBatch.from_arrays([pa.array(head[edge]), pa.array(heads[edge]), pa.array(bits.view(np.int64))], names=["head", "other", "entries"])
 
         for batch in batches:
             for drawer, entries, owners in zip(batch["drawer"].to_pylist(), batch["entries"].to_pylist(), batch["owners"].to_pylist(), strict=True):
@@ -211,7 +241,7 @@ def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) ->
     filed = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         file, "drawer long, entries binary, owners binary"
     )
-    return filed.repartition("drawer").sortWithinPartitions("drawer").mapInArrow(pair, "head long, other long").distinct()
+    return filed.repartition("drawer").sortWithinPartitions("drawer").mapInArrow(pair, "head long, other long, entries long")
 
 
 def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -224,7 +254,8 @@ def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFr
     others = pairs.join(parts, "head").select("head", F.pmod(F.xxhash64("other"), "parts").alias("part"), F.col("other").alias("set_id"))
     heads = parts.select("head", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("head").alias("set_id"))
     wanted = others.union(heads).join(sets.select("set_id", F.col("doc_id").alias("of_doc")), "set_id")
-    texts = wanted.join(documents.select(F.col("doc_id").cast("long").alias("of_doc"), "text"), "of_doc")
+    named = documents.select(F.col("doc_id").cast("long").alias("of_doc"), "text")
+    texts = wanted.join(named.where(may_be_in(F.col("of_doc"), wanted.select("of_doc"))), "of_doc")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, own = None, np.zeros(0, np.uint64)
@@ -268,22 +299,21 @@ def similar_components(documents: DataFrame) -> DataFrame:
     order = np.argsort(shingle)
     counts = np.array([r[1] for r in common], np.int64)[order]
     del common
-    sets = (
-        rows.where("set_id is not null and doc_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    )
-    of_document = rows.where("set_id is not null and doc_id is not null").select("doc_id", "set_id", "n_shingles").distinct()
-    head = of_document.toDF("head", "head_set", "head_size")
-    other = of_document.toDF("other", "other_set", "size")
+    named = described.where("shingle is null and set_id is not null and doc_id is not null")
+    sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity")).checkpoint()
+    of_document = named.select("doc_id", "set_id").distinct()
     pairs = (
-        _candidates(documents, shingle[order], counts).join(head, "head").join(other, "other")
-        .where("head_set <> other_set and 3 * greatest(head_size, size) <= 4 * least(head_size, size)")
-        .select(F.col("head_set").alias("head"), F.col("other_set").alias("other")).distinct().checkpoint()
+        _candidates(documents, shingle[order], counts)
+        .join(of_document.toDF("head", "head_set"), "head").join(of_document.toDF("other", "other_set"), "other").where("head_set <> other_set")
+        .groupBy(F.col("head_set").alias("head"), F.col("other_set").alias("other")).agg(F.bit_or("entries").alias("entries"))
+        .join(sets.select(F.col("set_id").alias("head"), F.col("size").alias("size_head"), F.col("parity").alias("parity_head")), "head")
+        .join(sets.select(F.col("set_id").alias("other"), "size", "parity"), "other")
+        .select("head", "other", "entries", "size", "parity", _may_be_similar("", "_head").alias("possible")).checkpoint()
     )
-    compared = _compared(documents, sets, pairs).checkpoint()
+    compared = _compared(documents, sets, pairs.where("possible").select("head", "other")).checkpoint()
     links = compared.where("linked").select(F.col("head").alias("a"), F.col("other").alias("b"))
     component = connected_components(links).checkpoint()
-    rest = _still_possible(compared, component).checkpoint()
+    rest = _still_possible(pairs, compared, component).checkpoint()
     if not rest.isEmpty():
         more = _compared(documents, sets, rest).where("linked").select(F.col("head").alias("a"), F.col("other").alias("b"))
         component = connected_components(component.select(F.col("root").alias("a"), F.col("node").alias("b")).union(more)).checkpoint()
@@ -299,16 +329,20 @@ def similar_components(documents: DataFrame) -> DataFrame:
     )
 
 
-def _still_possible(compared: DataFrame, component: DataFrame) -> DataFrame:
+def _still_possible(pairs: DataFrame, compared: DataFrame, component: DataFrame) -> DataFrame:
     """Pairs that were filed with the same head, may be similar, and are not yet connected."""
-    root = component.select(F.col("node").alias("other"), "root")
-    near = compared.join(root, "other", "left").select("head", "other", "similarity", "linked", "size", F.coalesce("root", "other").alias("root"))
-    failed = near.where("not linked").toDF("head", "left", "left_similarity", "_", "left_size", "left_root").drop("_")
+    near = (
+        pairs.join(compared.select("head", "other", "similarity", "linked"), ["head", "other"], "left")
+        .join(component.select(F.col("node").alias("other"), "root"), "other", "left")
+        .select("head", "other", "entries", "size", "parity", "similarity", F.coalesce("linked", F.lit(False)).alias("linked"), F.coalesce("root", "other").alias("root"))
+    )
+    failed = near.where("not linked").drop("linked")
+    failed = failed.toDF(*(c if c == "head" else f"{c}_left" for c in failed.columns))
     return (
         near.join(failed, "head")
-        .where("root <> left_root and (linked or other < left) and abs(similarity - left_similarity) <= 0.25 + 1e-9")
-        .where("3 * greatest(size, left_size) <= 4 * least(size, left_size)")
-        .select(F.least("left", "other").alias("head"), F.greatest("left", "other").alias("other")).distinct()
+        .where("root <> root_left and entries & entries_left <> 0 and (linked or other < other_left)")
+        .where("coalesce(abs(similarity - similarity_left) <= 0.25 + 1e-9, true)").where(_may_be_similar("", "_left"))
+        .select(F.least("other", "other_left").alias("head"), F.greatest("other", "other_left").alias("other")).distinct()
     )
 
 
