@@ -174,7 +174,7 @@ def score_documents(documents: DataFrame, training: Column, model_file: str) ->
                 at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
                 hit = keys[at] == hashes if len(keys) else np.zeros(0, bool)
                 at, own = at[hit], text[hit]
-                sums = [np.bincount(own, w, len(slab)) for w in (counts[at] > 0, np.log10(counts[at] + 1.0), logs[at])]
+                sums = [np.bincount(own, w, len(slab)).astype(float) for w in (counts[at] > 0, np.log10(counts[at] + 1.0), logs[at])]
                 own_rows, nothing = rows[slab.first : slab.first + len(slab)], pa.nulls(len(slab), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own_rows), batch["doc_id"].slice(slab.first, len(slab)), pa.array(n_words + 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), nothing, nothing],
