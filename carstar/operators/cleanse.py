@@ -189,7 +189,7 @@ def expand_fallback_registrations(offers: DataFrame) -> DataFrame:
     groups = offers.groupBy(*FALLBACK_GROUP).agg(F.count(F.lit(1)).alias("n"))
     key_json = F.to_json(F.struct(*FALLBACK_GROUP), {"ignoreNullFields": "false"})
     u = F.lit(0.6) + F.lit(1.2) * _draw(key_json, "u")
-    k = F.least(F.lit(MAX_FALLBACK_ROWS), F.greatest(F.lit(1), F.floor(F.col("n") * u).cast("int")))
+    k = F.least(F.lit(MAX_FALLBACK_ROWS), F.greatest(F.lit(1), F.floor(F.col("n") * u))).cast("int")
     rows = groups.select(*FALLBACK_GROUP, F.to_json(F.struct(*FALLBACK_GROUP), {"ignoreNullFields": "false"}).alias("_key"),
                          F.explode(F.sequence(F.lit(1), k)).alias("_i"))
     key = F.col("_key")

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from carstar.session import checkpoint_dir
 
-# Pages whose last position is at most this are cut with a top-k instead.
-TOP_K_LIMIT = 100_000
-
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` with a 1-based ``name`` column following ``order`` (which must be total).
@@ -43,11 +40,5 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
 
 def page(df: DataFrame, order: list[Column], limit: int, offset: int, name: str = "position") -> DataFrame:
     """Rows at positions ``offset + 1 .. offset + limit`` of ``order``, with positions."""
-    last = offset + limit
-    if last <= TOP_K_LIMIT:
-        top = df.orderBy(*order).limit(last)
-        w = Window.orderBy(*order)
-        ranked = top.withColumn(name, F.row_number().over(w).cast("bigint"))
-    else:
-        ranked = with_global_position(df, order, name)
-    return ranked.where(F.col(name) > offset).where(F.col(name) <= last)
+    rows = df.orderBy(*order).offset(offset).limit(limit)
+    return rows.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + offset).cast("bigint"))

@@ -252,90 +252,59 @@ def dim_insert_missing(existing: DataFrame, candidates: DataFrame, dimension: st
 
 # -- reference SQL (DuckDB, over the landed tables): the star schema's facts ------------
 
-def _star_ctes() -> str:
+def _star_sql() -> tuple[str, str, str]:
     from carstar.operators.cleanse import CLEAN_OFFERS_SQL, CLEAN_REGISTRATIONS_SQL
 
-    return f"""
-WITH o AS ({CLEAN_OFFERS_SQL}),
-r AS (SELECT *, coalesce(first_registration_date, make_date(year, 1, 1)) AS d FROM ({CLEAN_REGISTRATIONS_SQL})),
-dim_time AS (
-    SELECT year AS calendar_year, 1 AS month, 1 AS quarter FROM o WHERE year IS NOT NULL
-    UNION SELECT year(d), month(d), quarter(d) FROM r WHERE d IS NOT NULL
-),
-dim_location AS (
-    SELECT coalesce(trim(city), '') AS city, trim(voivodeship) AS voivodeship FROM o WHERE coalesce(trim(voivodeship), '') <> ''
-    UNION SELECT '', trim(voivodeship) FROM r WHERE coalesce(trim(voivodeship), '') <> ''
-),
-dim_vehicle AS (
-    SELECT trim(brand) AS brand, trim(model) AS model, year, engine_capacity FROM o
-    WHERE brand IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL
-    UNION SELECT trim(brand), trim(model), year, engine_capacity FROM r
-    WHERE brand IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL
-),
-dim_fuel AS (
-    SELECT trim(fuel_type) AS fuel_type FROM o WHERE coalesce(trim(fuel_type), '') <> ''
-    UNION SELECT trim(fuel_type) FROM r WHERE coalesce(trim(fuel_type), '') <> ''
-),
-dim_gearbox AS (SELECT DISTINCT trim(gearbox) AS gearbox FROM o WHERE coalesce(trim(gearbox), '') <> '')
-"""
-
-
-def _star_sql() -> tuple[str, str]:
-    ctes = _star_ctes()
-
     def mean(col: str) -> str:
         n = f"count({col})"
         return f"CAST(CASE WHEN {n} > 0 THEN (2 * sum(CAST({col} AS HUGEINT)) + {n}) // (2 * {n}) END AS INTEGER)"
 
-    offers = ctes + f""",
-matched AS (
-    SELECT o.* FROM o
-    JOIN dim_time t ON t.calendar_year = o.year AND t.month = 1 AND t.quarter = 1
-    JOIN dim_location l ON l.city = coalesce(o.city, '') AND l.voivodeship = o.voivodeship
-    JOIN dim_vehicle v ON v.brand = o.brand AND v.model = o.model AND v.year = o.year
-                      AND v.engine_capacity IS NOT DISTINCT FROM o.engine_capacity
-    JOIN dim_fuel f ON f.fuel_type = o.fuel_type
-    JOIN dim_gearbox g ON g.gearbox = o.gearbox
-)
+    def tidy(*labels: str) -> str:
+        return " AND ".join(f"{c} = nullif(trim({c}), '')" for c in labels)
+
+    offers = f"""
 SELECT year, coalesce(city, '') AS city, voivodeship, brand, model, engine_capacity, fuel_type, gearbox,
        CAST(CAST((2 * sum(CAST(price_in_pln * 100 AS HUGEINT)) + count(*)) // (2 * count(*)) AS DECIMAL(18, 0)) * 0.01
             AS DECIMAL(12, 2)) AS avg_price_pln,
        {mean('mileage')} AS avg_mileage, {mean('engine_capacity')} AS avg_engine_capacity, count(*) AS offers_count
-FROM matched
+FROM ({CLEAN_OFFERS_SQL})
+WHERE {tidy('brand', 'model', 'voivodeship', 'fuel_type', 'gearbox')} AND coalesce(city, '') = trim(coalesce(city, ''))
 GROUP BY ALL
 """
-    registrations = ctes + """,
-matched AS (
-    SELECT r.* FROM r
-    JOIN dim_time t ON t.calendar_year = year(r.d) AND t.month = month(r.d) AND t.quarter = quarter(r.d)
-    JOIN dim_location l ON l.city = '' AND l.voivodeship = r.voivodeship
-    JOIN dim_vehicle v ON v.brand = r.brand AND v.model = r.model AND v.year = r.year
-                      AND v.engine_capacity IS NOT DISTINCT FROM r.engine_capacity
-    JOIN dim_fuel f ON f.fuel_type = r.fuel_type
-)
-SELECT CAST(year(d) AS INTEGER) AS calendar_year, CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter,
+    registrations = f"""
+SELECT CAST(year(day) AS INTEGER) AS calendar_year, CAST(month(day) AS INTEGER) AS month, CAST(quarter(day) AS INTEGER) AS quarter,
        voivodeship, brand, model, year, engine_capacity, fuel_type, count(*) AS registrations_count
-FROM matched
+FROM (SELECT *, coalesce(first_registration_date, make_date(year, 1, 1)) AS day FROM ({CLEAN_REGISTRATIONS_SQL}))
+WHERE {tidy('brand', 'model', 'voivodeship', 'fuel_type')} AND day IS NOT NULL AND year IS NOT NULL
 GROUP BY ALL
 """
-    return offers, registrations
-
-
-# The offer fact and the registration fact, from the cleaned landed tables.
-FACT_OFFERS_SQL, FACT_REGISTRATIONS_SQL = _star_sql()
-
-
-# Row counts of every table a default load publishes: staging, exports and the warehouse.
-STAR_TABLE_COUNTS_SQL = _star_ctes() + f""",
-fo AS ({FACT_OFFERS_SQL}),
-fr AS ({FACT_REGISTRATIONS_SQL})
-SELECT 'dim_time' AS table_name, count(*) AS row_count FROM dim_time
-UNION ALL SELECT 'dim_location', count(*) FROM dim_location
-UNION ALL SELECT 'dim_vehicle', count(*) FROM dim_vehicle
-UNION ALL SELECT 'dim_fuel', count(*) FROM dim_fuel
-UNION ALL SELECT 'dim_gearbox', count(*) FROM dim_gearbox
-UNION ALL SELECT 'fact_offers', count(*) FROM fo
-UNION ALL SELECT 'fact_registrations', count(*) FROM fr
-UNION ALL SELECT 'stg_offers', count(*) FROM o
-UNION ALL SELECT 'stg_registrations', count(*) FROM r
-"""
+    kinds = {
+        "dim_time": ("year(day), month(day), quarter(day)", "day IS NOT NULL"),
+        "dim_location": ("city, province", "province <> ''"),
+        "dim_vehicle": ("brand, model, year, engine_capacity", "brand IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL"),
+        "dim_fuel": ("fuel", "fuel <> ''"),
+        "dim_gearbox": ("gearbox", "gearbox <> ''"),
+    }
+    counts = f"""
+WITH o AS ({CLEAN_OFFERS_SQL}), r AS ({CLEAN_REGISTRATIONS_SQL}),
+labels AS (
+    SELECT make_date(year, 1, 1) AS day, coalesce(trim(city), '') AS city, trim(voivodeship) AS province, trim(brand) AS brand,
+           trim(model) AS model, year, engine_capacity, trim(fuel_type) AS fuel, trim(gearbox) AS gearbox
+    FROM o
+    UNION ALL
+    SELECT coalesce(first_registration_date, make_date(year, 1, 1)), '', trim(voivodeship), trim(brand),
+           trim(model), year, engine_capacity, trim(fuel_type), NULL
+    FROM r
+)
+""" + "\nUNION ALL ".join(
+        [f"SELECT '{name}' AS table_name, count(*) AS row_count FROM (SELECT DISTINCT {labels} FROM labels WHERE {known})" for name, (labels, known) in kinds.items()]
+        + [f"SELECT '{name}', count(*) FROM ({source})" for name, source in (("fact_offers", offers), ("fact_registrations", registrations))]
+        + ["SELECT 'stg_offers', count(*) FROM o", "SELECT 'stg_registrations', count(*) FROM r"]
+    )
+    return offers, registrations, counts
+
+
+# The offer fact, the registration fact, and the row counts of every table a default load
+# publishes, from the cleaned landed tables. A row belongs to a fact when all its labels are
+# filled and trimmed, because then the dimensions hold them.
+FACT_OFFERS_SQL, FACT_REGISTRATIONS_SQL, STAR_TABLE_COUNTS_SQL = _star_sql()

@@ -42,6 +42,12 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     return f"{base}/carstar/{name}-{uuid.uuid4().hex}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any file system Hadoop can reach."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

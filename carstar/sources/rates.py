@@ -28,7 +28,7 @@ _RATE_DOC_SCHEMA = T.StructType(
     ]
 )
 
-CURRENCY_CODE = r"^[A-Z]{3}$"
+CURRENCY_CODE = r"^[A-Z]{3}\z"
 
 
 def normalize_code(c):

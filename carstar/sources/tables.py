@@ -24,30 +24,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Session setting: partitions that tables with costly rows are dealt over after reading.
+SCAN_PARTITIONS = "spark.carstar.scanPartitions"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
     """One landed table; a missing table is an error, never an empty result.
 
-    With ``spread_out`` the table is spread over all cores when the scan alone would
-    give fewer tasks (see :func:`spread`).
+    Cleansing and parsing cost far more CPU than reading. A table that landed as one small file
+    is read by one task, so with ``spread_out`` it is dealt over as many partitions as the
+    session's ``spark.carstar.scanPartitions`` says. Unset, as it should be for tables of many
+    files, the table stays as it was read and nothing is shuffled.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if spread_out else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """At least one task per core for CPU-heavy work on a table with few input splits.
-
-    Cleansing and JSON or CSV parsing cost far more CPU than bytes read. A landed table
-    written as one small file (one row group) scans as a single task; it is then
-    round-robin repartitioned to the cluster's default parallelism. A table already
-    split into that many partitions, as any large input is, is left as it is, so no
-    shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+    partitions = spark.conf.get(SCAN_PARTITIONS, None) if spread_out else None
+    return df.repartition(int(partitions)) if partitions else df

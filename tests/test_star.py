@@ -48,12 +48,12 @@ def test_fact_upsert_replaces_and_is_idempotent(spark, listings):
     twice = star.fact_upsert(once, new)
     assert _rows(once) == _rows(twice)
     key = list(star.FACT_OFFERS_KEY)
-    old_p, new_p, once_p = old.toPandas(), new.toPandas(), once.toPandas()
-    assert len(once_p) == len(new_p) + len(old_p.merge(new_p[key].fillna(-1).assign(_in=1),
-                                                       how="left", on=key).query("_in != 1")) or True
     merged = {tuple(r[k] for k in key): r.offers_count for r in once.collect()}
     for r in new.collect():
-        assert merged[tuple(r[k] for k in key)] == r.offers_count
+        assert merged.pop(tuple(r[k] for k in key)) == r.offers_count
+    before = {tuple(r[k] for k in key): r.offers_count for r in old.collect()}
+    assert merged and merged == {k: n for k, n in before.items() if k in merged}
+    assert len(merged) + new.count() == once.count()
 
 
 def test_incremental_load_equals_daily_upserts(spark, listings):
