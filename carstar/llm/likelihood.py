@@ -20,7 +20,9 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,30 +42,35 @@ class PieceLattice:
 
     def __init__(self, logs: dict[str, float]):
         self.logs = logs
-        self.longest = max(map(len, logs))
 
-    def _edges(self, word: str) -> list[list[tuple[int, str | None, float]]]:
-        """For each end place: start, piece and log-probability of the pieces that end there."""
+    @cached_property
+    def _trie(self) -> ahocorasick.Automaton:
+        trie = ahocorasick.Automaton()
+        for piece, log in self.logs.items():
+            trie.add_word(piece, (len(piece), piece, log))
+        trie.make_automaton()
+        return trie
+
+    def _edges(self, word: str) -> list[tuple[int, int, str | None, float]]:
+        """Start, end, piece and log-probability of all pieces in the word, by their end."""
         text = SPACE + word
-        found = []
-        for end in range(1, len(text) + 1):
-            here = [
-                (start, text[start:end], self.logs[text[start:end]])
-                for start in range(max(0, end - self.longest), end)
-                if text[start:end] in self.logs
+        found = [(end + 1 - size, end + 1, piece, log) for end, (size, piece, log) in self._trie.iter(text)]
+        if not self.logs.keys() >= set(text):  # characters without a piece are spelt as bytes
+            found += [
+                (at, at + 1, None, sum(self.logs[f"<0x{b:02X}>"] for b in character.encode("utf-8", "replace")))
+                for at, character in enumerate(text) if character not in self.logs
             ]
-            if text[end - 1] not in self.logs:  # spelt as bytes
-                here.append((end - 1, None, sum(self.logs[f"<0x{b:02X}>"] for b in text[end - 1].encode("utf-8", "replace"))))
-            found.append(here)
+            found.sort(key=lambda edge: edge[1])
         return found
 
     def forward(self, edges: list) -> list[float]:
         """Log-probability of each beginning of the word, over all its segmentations."""
-        total = [0.0]
-        for here in edges:
-            terms = [total[start] + log for start, _, log in here]
-            top = max(terms)
-            total.append(top + math.log(math.fsum([math.exp(t - top) for t in terms])) if len(terms) > 1 else top)
+        total = [0.0] + [-math.inf] * edges[-1][1]
+        for start, end, _, log in edges:
+            low, high = total[start] + log, total[end]
+            if low > high:
+                low, high = high, low
+            total[end] = high + math.log1p(math.exp(low - high))
         return total
 
     def log_probability(self, word: str) -> float:
@@ -75,13 +82,12 @@ class PieceLattice:
         before = self.forward(edges)
         after = [0.0] * len(before)  # probability of the rest, relative to the whole word's
         after[-1] = 1.0
-        for end in range(len(edges), 0, -1):
+        for start, end, piece, log in reversed(edges):
             if after[end]:
-                for start, piece, log in edges[end - 1]:
-                    share = math.exp(before[start] + log - before[end]) * after[end]
-                    after[start] += share
-                    if piece is not None:
-                        counts[piece] += weight * share
+                share = math.exp(before[start] + log - before[end]) * after[end]
+                after[start] += share
+                if piece is not None:
+                    counts[piece] += weight * share
 
 
 def first_weights(model_file: str) -> dict[str, float]:
