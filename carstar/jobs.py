@@ -110,6 +110,11 @@ def _default_rates(spark, data_dir) -> dict[str, float]:
     return currency.default_rates(spark, _fx(spark, data_dir), _staged_rates(spark, data_dir))
 
 
+def _store_report(rows: DataFrame, name: str, report_dir: str | None) -> None:
+    """Keep what a job rejected, as table ``name`` of ``report_dir`` or of a new scratch folder."""
+    rows.write.mode("errorifexists").parquet(f"{report_dir or scratch_root(rows.sparkSession, 'reports')}/{name}")
+
+
 def _requests(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "report_requests")
 
@@ -207,9 +212,10 @@ def csv_scan_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_files.csv_scan_encodings(read_table(spark, data_dir, "csv_files", spread_out=True))
 
 
-def csv_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of delivered offer files that carry all required columns, as text fields."""
-    rows, _ = offer_files.csv_contract(read_table(spark, data_dir, "csv_files", spread_out=True))
+def csv_contract(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Lines of delivered offer files that carry all required columns; stores the list of rejected files."""
+    rows, rejected = offer_files.csv_contract(read_table(spark, data_dir, "csv_files", spread_out=True))
+    _store_report(rejected, "rejected_files", report_dir)
     return rows
 
 
@@ -219,16 +225,17 @@ def csv_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
-def offer_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean offers of every accepted delivered file."""
-    rows, _ = offer_files.csv_contract(read_table(spark, data_dir, "csv_files", spread_out=True))
+def offer_file_ingest(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Clean offers of every accepted delivered file; stores the list of rejected files."""
+    rows = csv_contract(spark, data_dir, report_dir)
     clean = cleanse.clean_offers(rows, keys=("file_name", "line_no"))
     return clean.select("file_name", "line_no", *cleanse.OFFER_COLUMNS, "source")
 
 
-def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry pages reached by walking each crawl's chain of pages."""
-    reached, _ = registry.paged_json_scan(_pages(spark, data_dir))
+def paged_json_scan(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Registry pages reached by walking each crawl's chain of pages; stores the list of failed crawls."""
+    reached, failed = registry.paged_json_scan(_pages(spark, data_dir))
+    _store_report(failed, "failed_crawls", report_dir)
     return reached
 
 
@@ -476,41 +483,38 @@ def _cutoff(listings: DataFrame) -> datetime.datetime:
     return row["lo"] + (row["hi"] - row["lo"]) / 2
 
 
-def _fact_over(listings: DataFrame) -> DataFrame:
-    offers = cleanse.clean_offers(listings, keys=())
-    empty_regs = listings.sparkSession.createDataFrame(
-        [], "brand string, model string, year int, fuel_type string, engine_capacity int, "
-            "voivodeship string, first_registration_date date, source string"
-    )
-    return star.fact_offers(offers, star.build_dimensions(offers, empty_regs)).select(*star.FACT_OFFERS_COLUMNS)
-
-
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer cells of listings landed from the midpoint on, merged into the earlier fact."""
     listings = _listings(spark, data_dir)
-    cutoff = _cutoff(listings)
-    existing = _fact_over(listings.where(F.col("landed_at") < F.lit(cutoff)))
-    new = _fact_over(listings.where(F.col("landed_at") >= F.lit(cutoff)))
+    late = F.col("landed_at") >= F.lit(_cutoff(listings))
+    offers = cleanse.clean_offers(listings, keys=(), carry=("landed_at",)).withColumn("is_late", late)
     root = scratch_root(spark, "fact_upsert")
-    star.fact_upsert(existing, new).write.parquet(f"{root}/fact_offers")
+    batches = star.fact_offers(star.offer_cells(offers, ("is_late",)), ("is_late",))
+    batches.select("is_late", *star.FACT_OFFERS_COLUMNS).write.parquet(f"{root}/batches")
+    batches = spark.read.parquet(f"{root}/batches")
+    merged = star.fact_upsert(batches.where("not is_late").drop("is_late"), batches.where("is_late").drop("is_late"))
+    merged.write.parquet(f"{root}/fact_offers")
     return spark.read.parquet(f"{root}/fact_offers")
 
 
 def dim_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles of rows landed or fetched from the midpoint on, added to the earlier dimension."""
-    listings = _listings(spark, data_dir)
-    cutoff = _cutoff(listings)
-    pages = _pages(spark, data_dir)
-    provinces = read_table(spark, data_dir, "province_codes")
-
-    def vehicles(lst, pgs):
-        offers = cleanse.clean_offers(lst, keys=())
-        items, _ = load.registry_rows(pgs, provinces)
-        regs = cleanse.clean_registrations(items, keys=())
-        return star.dim_vehicle(offers, regs)
-
-    before = vehicles(listings.where(F.col("landed_at") < F.lit(cutoff)), pages.where(F.col("fetched_at") < F.lit(cutoff)))
-    after = vehicles(listings.where(F.col("landed_at") >= F.lit(cutoff)), pages.where(F.col("fetched_at") >= F.lit(cutoff)))
+    """Vehicles of rows landed or fetched from the midpoint on, added to the earlier dimension.
+
+    Page chains are walked over all fetches first, so a chain that crosses the midpoint stays whole.
+    """
+    listings, pages = _listings(spark, data_dir), _pages(spark, data_dir)
+    cutoff = F.lit(_cutoff(listings))
+    labels = star.DIMENSIONS["dim_vehicle"][0]
+    offers = cleanse.clean_offers(listings, keys=(), carry=("landed_at",)).withColumnRenamed("landed_at", "seen_at")
+    fetched = pages.select("page_id", F.col("fetched_at").alias("seen_at"))
+    regs = cleanse.clean_registrations(_filled_items(spark, data_dir), keys=("page_id",)).join(fetched, "page_id")
+    seen = offers.select(*labels, "seen_at").unionByName(regs.select(*labels, "seen_at")).groupBy(*labels)
+    root = scratch_root(spark, "dim_insert_missing")
+    seen.agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")).write.parquet(f"{root}/vehicles")
+    vehicles = spark.read.parquet(f"{root}/vehicles")
+    none = vehicles.where("false")
+    before = star.dim_vehicle(vehicles.where(F.col("first_seen") < cutoff), none)
+    after = star.dim_vehicle(vehicles.where(F.col("last_seen") >= cutoff), none)
     return star.dim_insert_missing(before, after)
 
 
@@ -622,9 +626,10 @@ def top_filtered_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_filtered_offers(_requests(spark, data_dir), _cells(spark, data_dir), _default_rates(spark, data_dir))
 
 
-def offers_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing request answered with its page of cells."""
-    rows, _ = dashboard.offers_page_requests(_requests(spark, data_dir), _cells(spark, data_dir))
+def offers_page_requests(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Every listing request answered with its page of cells; stores the list of rejected requests."""
+    rows, rejected = dashboard.offers_page_requests(_requests(spark, data_dir), _cells(spark, data_dir))
+    _store_report(rejected, "rejected_requests", report_dir)
     return rows
 
 
@@ -639,6 +644,17 @@ def offers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.offers_by_province(_facts(spark, data_dir)[0])
 
 
+def price_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer counts and weighted mean price per capture month and brand."""
+    offers = cleanse.clean_offers(_listings(spark, data_dir), keys=(), carry=("scraped_at",))
+    return reports.price_trend_by_month(offers)
+
+
+def registrations_by_province_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per province and registration month."""
+    return reports.registrations_by_province_month(_facts(spark, data_dir)[1])
+
+
 def kpi_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top brand's share, registrations per thousand offers and non-PLN rate count."""
     fo, fr = _facts(spark, data_dir)

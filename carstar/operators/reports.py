@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carstar.functions.numbers import cents, half_up_div, round_ratio, wide
+from carstar.operators.star import fact_offers, offer_cells
 
 
 def _n() -> Column:
@@ -221,6 +222,23 @@ def offers_by_province(fo: DataFrame) -> DataFrame:
     )
 
 
+def price_trend_by_month(offers: DataFrame) -> DataFrame:
+    """Offer counts and count-weighted mean cell price per capture month and brand.
+
+    ``offers`` are clean offers with their ``scraped_at``. The offers of each month form
+    cells of their own, as if each month had its own offer fact.
+    """
+    by_month = ("capture_month",)
+    dated = offers.withColumn("capture_month", F.trunc(F.to_date("scraped_at"), "month"))
+    cells = fact_offers(offer_cells(dated, by_month), by_month)
+    return cells.groupBy("capture_month", "brand").agg(F.sum(_n()).alias("offers_count"), _weighted_price())
+
+
+def registrations_by_province_month(fr: DataFrame) -> DataFrame:
+    """Registrations per province and registration month; months without any give no row."""
+    return fr.groupBy("voivodeship", "calendar_year", "month").agg(F.sum("registrations_count").alias("registrations_count"))
+
+
 
 # -- reference SQL (DuckDB, over the landed tables) for the reports ---------------------
 

@@ -1,10 +1,9 @@
 """Dimensional load: five shared dimensions, surrogate keys, two aggregate facts.
 
-Facts are pre-aggregated to cells *before* they meet the dimensions: every cell label
-is part of a dimension's natural key, so aggregating first and matching afterwards gives
-the same cells while the joins see one row per cell instead of one per offer. The
-dimension matches are inner joins on natural keys (null-safe for engine capacity);
-Spark broadcasts a dimension when its measured size allows and otherwise shuffles.
+Facts are aggregated to cells of natural labels. A surrogate key is a hash of the labels, so
+a cell's keys follow from the cell itself and no dimension is joined to find them. Dimensions
+hold trimmed labels only: a cell with a blank label, or one with an edge space, is in no
+dimension and is left out of the fact.
 """
 
 from __future__ import annotations
@@ -133,15 +132,15 @@ def surrogate_keys(dims: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _match(cells: DataFrame, dim: DataFrame, on: dict[str, str], key: str, null_safe=()) -> DataFrame:
-    """Inner join of cells to a dimension on natural labels, adding its surrogate key."""
-    d = dim.select(*[F.col(dc).alias(f"_d_{dc}") for dc in on.values()], F.col(key))
-    cond = []
-    for cc, dc in on.items():
-        left, right = F.col(cc), F.col(f"_d_{dc}")
-        cond.append(left.eqNullSafe(right) if cc in null_safe else left == right)
-    joined = cells.join(d, reduce(lambda a, b: a & b, cond), "inner")
-    return joined.drop(*[f"_d_{dc}" for dc in on.values()])
+def _in_dimensions(*labels: str) -> Column:
+    """Whether the dimensions hold a cell's labels: filled, and without spaces at the edges."""
+    return reduce(lambda a, b: a & b, [~_blank(F.col(c)) & (F.col(c) == F.trim(c)) for c in labels])
+
+
+def _cell_key(dimension: str, **labels: Column) -> Column:
+    """The surrogate key of the dimension row with these natural labels; the cell's own by default."""
+    cols, key = DIMENSIONS[dimension]
+    return surrogate_key(dimension, [labels.get(c, F.col(c)).alias(c) for c in cols]).alias(key)
 
 
 def offer_cells(stg_offers: DataFrame, extra_keys=()) -> DataFrame:
@@ -168,35 +167,25 @@ def offer_cells(stg_offers: DataFrame, extra_keys=()) -> DataFrame:
     )
 
 
-def fact_offers(stg_offers: DataFrame, dims: dict[str, DataFrame], extra_keys=()) -> DataFrame:
-    """Offer cells matched to all five dimensions, with rounded means and a count.
+def fact_offers(cells: DataFrame, extra_keys=()) -> DataFrame:
+    """The offer fact from :func:`offer_cells`: rounded means, a count and the surrogate keys.
 
-    An offer failing any match is dropped: no gearbox, or a brand with an edge space.
-    Returns the natural labels, the measures and the five surrogate keys.
+    Offers without a gearbox, or with a label that has an edge space, are left out.
     """
-    cells = offer_cells(stg_offers, extra_keys)
-    cells = cells.withColumns({"_m": F.lit(1), "_q": F.lit(1)})
-    cells = _match(cells, dims["dim_time"], {"year": "calendar_year", "_m": "month", "_q": "quarter"}, "time_key")
-    cells = _match(cells, dims["dim_location"], {"city": "city", "voivodeship": "voivodeship"}, "location_key")
-    cells = _match(
-        cells, dims["dim_vehicle"],
-        {"brand": "brand", "model": "model", "year": "year", "engine_capacity": "engine_capacity"},
-        "vehicle_key", null_safe=("engine_capacity",),
-    )
-    cells = _match(cells, dims["dim_fuel"], {"fuel_type": "fuel_type"}, "fuel_key")
-    cells = _match(cells, dims["dim_gearbox"], {"gearbox": "gearbox"}, "gearbox_key")
-    return cells.select(
+    known = _in_dimensions("voivodeship", "brand", "model", "fuel_type", "gearbox")
+    return cells.where(known & F.col("year").isNotNull() & (F.col("city") == F.trim("city"))).select(
         *extra_keys,
         *FACT_OFFERS_KEY,
         round_ratio(F.col("_price_cents"), F.col("_price_n") * 100, 2).cast(PRICE_TYPE).alias("avg_price_pln"),
         half_up_div(F.col("_mileage_sum"), F.col("_mileage_n")).cast("int").alias("avg_mileage"),
         half_up_div(F.col("_capacity_sum"), F.col("_capacity_n")).cast("int").alias("avg_engine_capacity"),
         F.col("offers_count").cast("bigint"),
-        *FACT_KEYS["fact_offers"],
+        _cell_key("dim_time", calendar_year=F.col("year"), month=F.lit(1), quarter=F.lit(1)),
+        *[_cell_key(d) for d in ("dim_location", "dim_vehicle", "dim_fuel", "dim_gearbox")],
     )
 
 
-def fact_registrations(stg_registrations: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_registrations(stg_registrations: DataFrame) -> DataFrame:
     """Registration counts per cell of calendar time, province, vehicle and fuel."""
     d = calendar_date("first_registration_date", "year")
     r = stg_registrations.select(
@@ -204,19 +193,14 @@ def fact_registrations(stg_registrations: DataFrame, dims: dict[str, DataFrame])
         "voivodeship", "brand", "model", "year", "engine_capacity", "fuel_type",
     )
     cells = r.groupBy(*FACT_REGISTRATIONS_KEY).agg(F.count(F.lit(1)).alias("registrations_count"))
-    cells = cells.withColumn("_city", F.lit(""))
-    cells = _match(cells, dims["dim_time"], {"calendar_year": "calendar_year", "month": "month", "quarter": "quarter"}, "time_key")
-    cells = _match(cells, dims["dim_location"], {"_city": "city", "voivodeship": "voivodeship"}, "location_key")
-    cells = _match(
-        cells, dims["dim_vehicle"],
-        {"brand": "brand", "model": "model", "year": "year", "engine_capacity": "engine_capacity"},
-        "vehicle_key", null_safe=("engine_capacity",),
-    )
-    cells = _match(cells, dims["dim_fuel"], {"fuel_type": "fuel_type"}, "fuel_key")
-    return cells.select(
+    known = _in_dimensions("voivodeship", "brand", "model", "fuel_type")
+    return cells.where(known & F.col("calendar_year").isNotNull() & F.col("year").isNotNull()).select(
         *FACT_REGISTRATIONS_KEY,
         F.col("registrations_count").cast("bigint"),
-        *FACT_KEYS["fact_registrations"],
+        _cell_key("dim_time"),
+        _cell_key("dim_location", city=F.lit("")),
+        _cell_key("dim_vehicle"),
+        _cell_key("dim_fuel"),
     )
 
 

@@ -26,7 +26,7 @@ from carstar.operators.cleanse import (
 )
 from carstar.operators.currency import ENRICHED_COLUMNS, currency_enrich
 from carstar.operators.quality import constraint_check, total_violations
-from carstar.operators.star import build_dimensions, fact_offers, fact_registrations
+from carstar.operators.star import build_dimensions, fact_offers, fact_registrations, offer_cells
 from carstar.plans.runlog import COUNTERS, append_events, event_rows
 from carstar.plans.storage import EXPORT, STAGING, WAREHOUSE, Store, new_run_id, now
 from carstar.sources.rates import fx_rates_scan
@@ -295,22 +295,18 @@ class WarehouseLoad:
 
     def build_warehouse(self, offers: DataFrame, registrations: DataFrame) -> dict[str, DataFrame]:
         """Write dimensions and facts of this run; check them; publish on success."""
-        dims = build_dimensions(offers, registrations)
-        run_concurrently({
-            name: (lambda df=df, name=name: self.store.write(df, WAREHOUSE, self.run_id, name))
-            for name, df in dims.items()
-        })
-        written = {name: self.store.read(WAREHOUSE, name, self.run_id) for name in dims}
-        facts = {
-            "fact_offers": fact_offers(offers, written),
-            "fact_registrations": fact_registrations(registrations, written),
+        self.store.write(offer_cells(offers), WAREHOUSE, self.run_id, "_offer_cells")
+        cells = self.store.read(WAREHOUSE, "_offer_cells", self.run_id)
+        tables = {
+            **build_dimensions(cells, registrations),
+            "fact_offers": fact_offers(cells),
+            "fact_registrations": fact_registrations(registrations),
         }
         run_concurrently({
             name: (lambda df=df, name=name: self.store.write(df, WAREHOUSE, self.run_id, name))
-            for name, df in facts.items()
+            for name, df in tables.items()
         })
-        for name in facts:
-            written[name] = self.store.read(WAREHOUSE, name, self.run_id)
+        written = {name: self.store.read(WAREHOUSE, name, self.run_id) for name in tables}
         report = constraint_check({"stg_offers": offers, "stg_registrations": registrations, **written})
         violations = total_violations(report)
         if violations:

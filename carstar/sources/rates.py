@@ -48,8 +48,10 @@ def fx_rates_scan(rate_docs: DataFrame) -> DataFrame:
     first = F.try_element_at(doc["rates"], F.lit(1))
     code = normalize_code(F.col("code"))
     rate = F.round(first["mid"], 4).try_cast(RATE_TYPE)
+    mid = F.try_variant_get(F.try_parse_json("body"), "$.rates[0].mid", "variant")
     usable = (
         (F.col("http_status") == 200)
+        & F.schema_of_variant(mid).rlike("^(BIGINT|DECIMAL|DOUBLE)")  # a number, not text that looks like one
         & doc.isNotNull()
         & doc["_corrupt"].isNull()
         & (first["mid"] > 0)

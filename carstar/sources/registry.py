@@ -34,12 +34,11 @@ FIELD_ALIASES = {
 REGISTRY_FIELDS = tuple(FIELD_ALIASES)
 
 # The page envelope: every member is read as raw JSON text, so no member can make the
-# body unreadable; a body that is not a JSON object lands in the corrupt-record column.
+# body unreadable.
 _PAGE_SCHEMA = T.StructType(
     [
         T.StructField("data", T.StringType()),
         T.StructField("links", T.StringType()),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
@@ -56,7 +55,13 @@ _ITEM_SCHEMA = T.StructType(
 
 
 def _envelope() -> Column:
-    return F.from_json(F.col("body"), _PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    """The body's members, or NULL if the body is anything but one JSON object.
+
+    It is parsed as the only element of an array, because text after an object would
+    otherwise go unnoticed.
+    """
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(_PAGE_SCHEMA))
+    return F.when(F.size(whole) == 1, whole[0])
 
 
 def page_meta(pages: DataFrame) -> DataFrame:
@@ -66,8 +71,7 @@ def page_meta(pages: DataFrame) -> DataFrame:
     """
     env = _envelope()
     items = F.from_json(env["data"], "array<string>")
-    parsed = env.isNotNull() & env["_corrupt"].isNull()
-    usable = (F.col("http_status") == 200) & F.coalesce(parsed, F.lit(False))
+    usable = F.coalesce((F.col("http_status") == 200) & env.isNotNull(), F.lit(False))
     return pages.select(
         "page_id",
         "crawl_id",
@@ -90,8 +94,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     """
     env = _envelope()
     items = F.from_json(env["data"], "array<string>")
-    parsed = env.isNotNull() & env["_corrupt"].isNull()
-    usable = (F.col("http_status") == 200) & F.coalesce(parsed, F.lit(False))
+    usable = F.coalesce((F.col("http_status") == 200) & env.isNotNull(), F.lit(False))
     attrs = F.transform(items, lambda it: F.from_json(it, _ITEM_SCHEMA)["attributes"])
     return pages.select(
         "page_id",

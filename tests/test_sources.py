@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime
 import json
+import os
 
 import pytest
 
-from carstar.sources import offer_files, registry
+from carstar import jobs
+from carstar.sources import offer_files, rates, registry
 from tests import fixtures
 
 T0 = datetime.datetime(2025, 1, 1)
@@ -157,3 +159,32 @@ def test_flatten_aliases_and_non_objects(spark):
     assert (first.brand, first.model, first.year, first.engine_capacity) == ("gruna", "M", "2021", "1598.0")
     assert (first.first_registration_date, first.voivodeship, first.source) == ("2025-01-02", "Slaskie", "cepik_api")
     assert all(r.brand is None and r.model is None for r in out[1:])
+
+
+def test_jobs_store_what_they_reject(spark, tmp_path):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    jobs.csv_contract(spark, data, str(tmp_path))
+    jobs.paged_json_scan(spark, data, str(tmp_path))
+    for name, listed in (("rejected_files", jobs.csv_rejected_files), ("failed_crawls", jobs.failed_crawls)):
+        want = listed(spark, data)
+        got = spark.read.parquet(str(tmp_path / name))
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_rate_written_as_text_does_not_count(spark):
+    # Made-up rate documents.
+    docs = spark.createDataFrame(
+        [(i, "EUR", 200, f'{{"rates": [{{"effectiveDate": "2025-01-0{i}", "mid": {mid}}}]}}', None) for i, mid in ((1, "4.25"), (2, '"3.9"'), (3, "null"))],
+        "doc_id long, code string, http_status int, body string, fetched_at timestamp_ntz",
+    )
+    assert [(r.doc_id, str(r.rate)) for r in rates.fx_rates_scan(docs).collect()] == [(1, "4.2500")]
+
+
+def test_only_a_body_that_is_one_json_object_is_usable(spark):
+    bodies = ['{"data": []}', "{}", '{"data": []} trailing', '{"data": []}, {"data": []}', "[{}]", "5", '"{}"', "null", "", "{", None]
+    pages = spark.createDataFrame(
+        [(i, "c", "02", None, None, i, 200, b) for i, b in enumerate(bodies)],
+        "page_id long, crawl_id string, region_code string, date_from date, date_to date, page_no int, http_status int, body string",
+    )
+    assert [r.page_id for r in registry.page_meta(pages).where("usable").orderBy("page_id").collect()] == [0, 1]

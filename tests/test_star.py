@@ -10,13 +10,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from carstar.operators import cleanse, estimates, quality, star
+from carstar.operators import cleanse, estimates, quality, reports, star
 from carstar.plans import incremental
 from carstar.sources.tables import read_table
 
-EMPTY_REGS = ("brand string, model string, year int, fuel_type string, engine_capacity int, "
-              "voivodeship string, first_registration_date date, source string")
-
 
 @pytest.fixture(scope="module")
 def listings(spark):
@@ -25,8 +22,7 @@ def listings(spark):
 
 def _fact(spark, listings_df):
     offers = cleanse.clean_offers(listings_df, keys=())
-    regs = spark.createDataFrame([], EMPTY_REGS)
-    return star.fact_offers(offers, star.build_dimensions(offers, regs)).select(*star.FACT_OFFERS_COLUMNS)
+    return star.fact_offers(star.offer_cells(offers)).select(*star.FACT_OFFERS_COLUMNS)
 
 
 def _rows(df):
@@ -157,3 +153,41 @@ def test_price_model_beats_threshold(spark):
     base_ape = [abs(base(r) - float(r.price_in_pln)) / float(r.price_in_pln) for r in test.itertuples()]
     assert statistics.median(ape) <= 0.30
     assert statistics.median(ape) <= statistics.median(base_ape) + 0.02
+
+
+def test_price_trend_adds_up_to_the_offer_fact(spark, listings):
+    offers = cleanse.clean_offers(listings, keys=(), carry=("scraped_at",))
+    trend = reports.price_trend_by_month(offers).toPandas()
+    assert not trend.duplicated(["capture_month", "brand"]).any()
+    assert trend.offers_count.sum() == _fact(spark, listings).agg(F.sum("offers_count")).first()[0]
+    month, brand = trend.capture_month[0], trend.brand[0]
+    own = listings.where(F.date_format("scraped_at", "yyyy-MM") == f"{month:%Y-%m}")
+    cells = [r for r in _fact(spark, own).collect() if r.brand == brand]
+    n = sum(r.offers_count for r in cells)
+    assert n == trend.offers_count[0]
+    assert float(trend.avg_price[0]) == pytest.approx(float(sum(r.avg_price_pln * r.offers_count for r in cells)) / n, abs=0.0051)
+
+
+def test_registrations_by_province_month(spark):
+    # Made-up cells: two of one month, and one of a province that differs by an accent only.
+    cells = [("Śląskie", 2020, 1, 2), ("Śląskie", 2020, 1, 3), ("Slaskie", 2020, 1, 4), ("Śląskie", 2021, 1, 5)]
+    fact = spark.createDataFrame(cells, "voivodeship string, calendar_year int, month int, registrations_count bigint")
+    got = set(map(tuple, reports.registrations_by_province_month(fact).collect()))
+    assert got == {("Śląskie", 2020, 1, 5), ("Slaskie", 2020, 1, 4), ("Śląskie", 2021, 1, 5)}
+
+
+def test_cells_with_untidy_labels_stay_out_of_the_fact_and_keys_match_the_dimensions(spark):
+    # Made-up offers: the second has no gearbox, the third a brand with an edge space.
+    rows = [("A", "m", "manual"), ("A", "m", None), (" A", "m", "manual")]
+    offers = spark.createDataFrame(rows, "brand string, model string, gearbox string").selectExpr(
+        "*", "2020 as year", "cast(null as string) as city", "'P' as voivodeship", "cast(null as int) as engine_capacity",
+        "'Diesel' as fuel_type", "cast(10 as decimal(12,2)) as price_in_pln", "5 as mileage",
+    )
+    cells = star.offer_cells(offers)
+    fact = star.fact_offers(cells).collect()
+    assert [(r.brand, r.offers_count) for r in fact] == [("A", 1)]
+    regs = spark.createDataFrame([], "brand string, model string, year int, fuel_type string, engine_capacity int, "
+                                     "voivodeship string, first_registration_date date")
+    for name, dim in star.build_dimensions(cells, regs).items():
+        key = star.DIMENSIONS[name][1]
+        assert fact[0][key] in {r[key] for r in dim.collect()}
