@@ -68,7 +68,8 @@ def _propagate(state: DataFrame, quota: int, number: int) -> DataFrame:
         .groupBy("target").agg(F.max("bucket").alias("last"))
     )
     moves = wanted.join(F.broadcast(open_until), "target").where("bucket <= last").select("unit", "target")
-    return state.join(moves, "unit", "left").select("doc_id", "size", "text_crc32", "unit", F.coalesce("target", "shard").alias("shard"))
+    moved = state.where("unit is not null").join(moves, "unit", "left").select("doc_id", "size", "text_crc32", "unit", F.coalesce("target", "shard").alias("shard"))
+    return moved.union(state.where("unit is null"))  # unlinked documents stay out of the join: their null would be one key
 
 
 def _levelled(state: DataFrame, total: int, shards: int) -> DataFrame:
