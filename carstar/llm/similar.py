@@ -18,11 +18,13 @@ in common therefore brings no two of them together, and still no similar pair is
 
 Documents under an entry are compared with one of them, its head, not with each other. Groups of
 near copies share most entries, and those entries pick their heads from ``LANES`` candidates, so a
-large group is settled with a few comparisons for each document. Where a comparison fails, two
-documents under the entry may still be similar to each other. They are compared too, unless they
-are already connected or can be told apart without their texts. Two things tell: their distances
-to the head (Jaccard distance obeys the triangle inequality), and a fixed number of parity bits
-per set. Each shingle flips one bit, so two sets differ in at least as many shingles as bits.
+large group has few of them. Each document is first compared with the head it shares most entries
+with, then with those of its other heads that it is not connected to by then; mostly none is left.
+Where a document stays apart from a head, it may still be similar to others under the same entry.
+They are compared too, unless they are already connected or can be told apart without their texts.
+Two things tell: their distances to the head (Jaccard distance obeys the triangle inequality), and a
+fixed number of parity bits per set. Each shingle flips one bit, so two sets differ in at least as
+many shingles as bits.
 
 Equal sets are one node of the graph. Null and empty texts have no shingles and link with
 nothing; texts of fewer than five words have one shingle, the whole text. A row without an id is
@@ -53,6 +55,8 @@ PARTNERS_PER_TEXT = 256
 PARITY_WORDS = 16
 #: Heads that a group of documents with the same entries is compared with.
 LANES = 8
+#: Bytes kept of an entry's hash. Two entries with equal bytes cost a comparison, no result.
+ENTRY_BYTES = 5
 
 _SMALLEST, _ONE_SEGMENT = 3, 6  # sets below differ in no shingle; sets up to here in one
 _NEVER = np.int64(2**62)
@@ -162,13 +166,16 @@ def _describe(documents: DataFrame) -> DataFrame:
     )
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second bytes; these compress."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(values: np.ndarray, width: int = 8) -> bytes:
+    """The low ``width`` bytes of 64-bit values: all first bytes, then all second bytes; these compress."""
+    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _from_planes(data: bytes, dtype: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(dtype).ravel()
+def _from_planes(data: bytes, dtype: type, width: int = 8) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :width] = planes.T
+    return values.view(dtype).ravel()
 
 
 def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -194,11 +201,11 @@ def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) ->
                 entry, owner = np.concatenate(entries), np.concatenate(owners)
                 drawer = entry % np.uint64(drawers)
                 order = np.argsort(drawer, kind="stable")
-                entry, owner, drawer = entry[order], owner[order], drawer[order]
+                entry, owner, drawer = mix(entry[order]), owner[order], drawer[order]  # bits that the drawer doesn't tell
                 edges = np.append(np.flatnonzero(np.diff(drawer, prepend=np.uint64(drawers))), len(drawer)).tolist()
                 spans = list(zip(edges[:-1], edges[1:], strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(drawer[a]) for a, _ in spans], pa.int64()), pa.array([_planes(entry[a:b]) for a, b in spans], pa.binary()), pa.array([_planes(owner[a:b]) for a, b in spans], pa.binary())],
+                    [pa.array([int(drawer[a]) for a, _ in spans], pa.int64()), pa.array([_planes(entry[a:b], ENTRY_BYTES) for a, b in spans], pa.binary()), pa.array([_planes(owner[a:b]) for a, b in spans], pa.binary())],
                     names=["drawer", "entries", "owners"],
                 )
 
@@ -208,11 +215,11 @@ def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) ->
 
         def settle() -> pa.RecordBatch:
             nonlocal known, first, waiting, size
-            entry = np.concatenate([_from_planes(e, np.uint64) for e, _ in waiting])
+            entry = np.concatenate([_from_planes(e, np.uint64, ENTRY_BYTES) for e, _ in waiting])
             owner = np.concatenate([_from_planes(o, np.int64) for _, o in waiting])
             waiting, size = [], 0
             every, heads = np.append(known, entry), np.append(first, owner)
-            lane = mix(entry % np.uint64(LANES) + np.uint64(31))
+            lane = mix(np.array([current % LANES + 31], np.uint64))
             priority = np.append(np.zeros(len(known), np.uint64), mix(owner.view(np.uint64) ^ lane) | np.uint64(1))
             order = np.lexsort((priority, every))  # entries known before keep their head
             every, heads = every[order], heads[order]
@@ -310,13 +317,16 @@ def similar_components(documents: DataFrame) -> DataFrame:
         .join(sets.select(F.col("set_id").alias("other"), "size", "parity"), "other")
         .select("head", "other", "entries", "size", "parity", _may_be_similar("", "_head").alias("possible")).checkpoint()
     )
-    compared = _compared(documents, sets, pairs.where("possible").select("head", "other")).checkpoint()
-    links = compared.where("linked").select(F.col("head").alias("a"), F.col("other").alias("b"))
-    component = connected_components(links).checkpoint()
-    rest = _still_possible(pairs, compared, component).checkpoint()
+    possible = pairs.where("possible")
+    nearest = possible.groupBy("other").agg(F.max_by("head", F.struct(F.bit_count("entries"), "head")).alias("head"))
+    compared = _compared(documents, sets, nearest.select("head", "other")).checkpoint()
+    component = _joined(compared).checkpoint()
+    apart = _with_roots(possible.join(compared, ["head", "other"], "left_anti"), component).where("root <> head_root")
+    others = _compared(documents, sets, apart.select("head", "other").checkpoint()).checkpoint()
+    component = _joined(others, component).checkpoint()
+    rest = _still_possible(pairs, compared.union(others), component).checkpoint()
     if not rest.isEmpty():
-        more = _compared(documents, sets, rest).where("linked").select(F.col("head").alias("a"), F.col("other").alias("b"))
-        component = connected_components(component.select(F.col("root").alias("a"), F.col("node").alias("b")).union(more)).checkpoint()
+        component = _joined(_compared(documents, sets, rest), component).checkpoint()
     smallest = (
         component.join(sets, F.col("node") == F.col("set_id")).groupBy("root").agg(F.min("doc_id").alias("component_id"))
     )
@@ -329,18 +339,32 @@ def similar_components(documents: DataFrame) -> DataFrame:
     )
 
 
+def _joined(compared: DataFrame, component: DataFrame | None = None) -> DataFrame:
+    """Components (``node``, ``root``) of the links found, and of those known before."""
+    links = compared.where("linked").select(F.col("head").alias("a"), F.col("other").alias("b"))
+    return connected_components(links if component is None else links.union(component.select("root", "node")))
+
+
+def _with_roots(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """``pairs`` with the components of both sets (``root`` and ``head_root``); a set without links is its own."""
+    return (
+        pairs.join(component.select(F.col("node").alias("other"), "root"), "other", "left")
+        .join(component.select(F.col("node").alias("head"), F.col("root").alias("head_root")), "head", "left")
+        .withColumns({"root": F.coalesce("root", "other"), "head_root": F.coalesce("head_root", "head")})
+    )
+
+
 def _still_possible(pairs: DataFrame, compared: DataFrame, component: DataFrame) -> DataFrame:
     """Pairs that were filed with the same head, may be similar, and are not yet connected."""
     near = (
-        pairs.join(compared.select("head", "other", "similarity", "linked"), ["head", "other"], "left")
-        .join(component.select(F.col("node").alias("other"), "root"), "other", "left")
-        .select("head", "other", "entries", "size", "parity", "similarity", F.coalesce("linked", F.lit(False)).alias("linked"), F.coalesce("root", "other").alias("root"))
+        _with_roots(pairs, component).join(compared.select("head", "other", "similarity"), ["head", "other"], "left")
+        .select("head", "other", "entries", "size", "parity", "similarity", "root", (F.col("root") == F.col("head_root")).alias("joined"))
     )
-    failed = near.where("not linked").drop("linked")
+    failed = near.where("not joined").drop("joined")
     failed = failed.toDF(*(c if c == "head" else f"{c}_left" for c in failed.columns))
     return (
         near.join(failed, "head")
-        .where("root <> root_left and entries & entries_left <> 0 and (linked or other < other_left)")
+        .where("root <> root_left and entries & entries_left <> 0 and (joined or other < other_left)")
         .where("coalesce(abs(similarity - similarity_left) <= 0.25 + 1e-9, true)").where(_may_be_similar("", "_left"))
         .select(F.least("other", "other_left").alias("head"), F.greatest("other", "other_left").alias("other")).distinct()
     )
