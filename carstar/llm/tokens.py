@@ -38,7 +38,7 @@ from carstar.llm.words import hash_ranges, slabs
 from carstar.sources.tables import read_table
 
 SPACE = "▁"
-REMEMBERED_PARTS = 150_000
+REMEMBERED_PARTS = 40_000
 REMEMBERED_PAIRS = 600_000
 
 
