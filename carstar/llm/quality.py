@@ -1,16 +1,17 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
 A rule rejects a document when one of its measures (:data:`RULES`) lies above a cutoff. The
-cutoffs are not set by hand. For each stratum (by default the language) and each rule, cutoffs
-are tried from lenient to strict on labelled documents. A cutoff is accepted while an exact
-binomial test rejects the claim that it would discard more than its share of the good
-documents. Testing in that fixed order needs no correction along a rule; across rules and
-strata the error level is divided by the number of tests that run side by side (Bonferroni).
-So with probability ``1 - error`` every stratum loses at most ``max_rejected`` of its good
-documents to the rules.
-
-A stratum with too few labelled good documents to prove anything gets no cutoff, and then the
-rules reject nothing there. A null stratum is a stratum of its own. A null text has no words.
+cutoffs are not set by hand. For each stratum (by default the language) all rules are tightened
+together along one fixed path (:data:`PATH`), from lenient to strict. A step is accepted while an
+exact binomial test on labelled documents rejects the claim that the rules, taken together, would
+discard more than ``max_rejected`` of the good documents. Testing in that fixed order needs no
+correction along the path; across strata the error level is divided by the number of strata
+(Bonferroni). So with probability ``1 - error`` every stratum loses at most ``max_rejected`` of its
+good documents to the rules.
+
+With the default levels a stratum needs about 150 labelled good documents if it is the only one,
+and about 220 beside three others. With fewer nothing can be proven, so it gets no cutoff and only
+the fixed floor rejects documents there. Such strata take no share of the error level. A null stratum is a stratum of its own. A null text has no words.
 Documents whose labels disagree or are null take no part in the tests. Repeated rows are judged
 like any other row; an empty label table leaves only the fixed floor (:func:`fails_floor`).
 """
@@ -48,8 +49,13 @@ RULES = (
     ("characters per word", "word_chars", "n_words"),
 )
 
-#: Cutoffs tried for every rule, strict to lenient: 40 steps a factor 1.15 apart, from 0.1 up.
-CUTOFFS = np.round(0.1 * 1.15 ** np.arange(40), 4)
+#: Cutoffs of every rule (rows) at each step of the path (columns), strict to lenient. Halfway are
+#: limits that are common for prose; the factor says how far a rule moves from there to either end.
+#: Symbols move most: prose has next to none, so their limit is tight before the others bind.
+PATH = np.round([
+    limit * factor ** np.linspace(-1, 1, 41)
+    for limit, factor in ((0.1, 10.0), (0.15, 3.0), (0.3, 3.0), (0.2, 5.0), (10.0, 1.8))
+], 4)
 
 
 def measure_texts(texts: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
@@ -108,7 +114,7 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def accepted_cutoff(above: list[int], n: int, share: float, level: float) -> int | None:
-    """Index of the strictest accepted cutoff; ``above[i]`` good documents exceed cutoff ``i``."""
+    """The strictest accepted step; ``above[i]`` good documents exceed a cutoff of step ``i``."""
     best = None
     for i in range(len(above) - 1, -1, -1):
         if above[i] > n * share or binomial_tail(above[i], n, share) > level:
@@ -126,40 +132,34 @@ def fit_cutoffs(
 ) -> dict[tuple[str | None, str], float]:
     """Cutoffs by stratum and rule, from every labelled document.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good). Only counts by stratum, rule and cutoff
-    step reach the driver, so ``stratum`` must be a column of few values.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good). Only counts by stratum and step of the path
+    reach the driver, so ``stratum`` must be a column of few values.
     """
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             measures = measure_texts(batch["text"])
             kept = ~fails_floor(measures)
-            columns = [batch["doc_id"].filter(pa.array(kept)), batch["stratum"].filter(pa.array(kept))]
-            for _, over, under in RULES:  # how many cutoffs the ratio exceeds
-                columns.append(pa.array(np.searchsorted(CUTOFFS, _ratio(measures, over, under))[kept].astype(np.int32)))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "stratum", *(f"rule{i}" for i in range(len(RULES)))])
+            exceeded = [np.searchsorted(cutoffs, _ratio(measures, over, under)) for cutoffs, (_, over, under) in zip(PATH, RULES, strict=True)]
+            columns = [batch["doc_id"], batch["stratum"], pa.array(np.max(exceeded, 0).astype(np.int32))]  # steps that reject it
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(kept)) for c in columns], names=["doc_id", "stratum", "step"])
 
     good = (
         labels.where("doc_id is not null").groupBy("doc_id")
         .agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
         .where("low = 1 and high = 1").select("doc_id")
     )
-    schema = "doc_id long, stratum string, " + ", ".join(f"rule{i} int" for i in range(len(RULES)))
-    measured = documents.select(F.col("doc_id").cast("long"), F.col(stratum).cast("string").alias("stratum"), "text").mapInArrow(steps, schema)
-    rules = F.explode(F.array(*(F.struct(F.lit(i).alias("rule"), F.col(f"rule{i}").alias("step")) for i in range(len(RULES)))))
-    counted = (
-        measured.join(good, "doc_id").select("stratum", rules.alias("r"))
-        .groupBy("stratum", "r.rule", "r.step").count().collect()
-    )
-    histogram: dict = defaultdict(lambda: [0] * (len(CUTOFFS) + 1))
-    for row in counted:
-        histogram[row["stratum"], row["rule"]][row["step"]] += row["count"]
+    measured = documents.select(F.col("doc_id").cast("long"), F.col(stratum).cast("string").alias("stratum"), "text").mapInArrow(steps, "doc_id long, stratum string, step int")
+    histogram: dict = defaultdict(lambda: [0] * (PATH.shape[1] + 1))
+    for row in measured.join(good, "doc_id").groupBy("stratum", "step").count().collect():
+        histogram[row["stratum"]][row["step"]] += row["count"]
+    provable = {value: by_step for value, by_step in histogram.items() if binomial_tail(0, sum(by_step), max_rejected) <= error}
     cutoffs = {}
-    for (value, rule), by_step in histogram.items():
-        above = [sum(by_step[i + 1 :]) for i in range(len(CUTOFFS))]
-        best = accepted_cutoff(above, sum(by_step), max_rejected / len(RULES), error / len(histogram))
+    for value, by_step in provable.items():
+        above = [sum(by_step[i + 1 :]) for i in range(PATH.shape[1])]
+        best = accepted_cutoff(above, sum(by_step), max_rejected, error / len(provable))
         if best is not None:
-            cutoffs[value, RULES[rule][0]] = float(CUTOFFS[best])
+            cutoffs |= {(value, name): float(limits[best]) for (name, _, _), limits in zip(RULES, PATH, strict=True)}
     return cutoffs
 
 

@@ -49,15 +49,24 @@ def test_measures_match_a_plain_count():
 
 def test_accepted_cutoffs_keep_the_promised_share():
     """Over many draws, the true rejection rate exceeds the limit rarely enough."""
-    rng, broken = np.random.default_rng(3), 0
+    rng, broken, cutoffs = np.random.default_rng(3), 0, np.round(0.1 * 1.15 ** np.arange(40), 4)
     for _ in range(300):
         ratio = rng.exponential(0.3, 1500)
-        above = [int((ratio > c).sum()) for c in quality.CUTOFFS]
+        above = [int((ratio > c).sum()) for c in cutoffs]
         best = quality.accepted_cutoff(above, len(ratio), 0.02, 0.05)
-        broken += best is not None and np.exp(-quality.CUTOFFS[best] / 0.3) > 0.02
+        broken += best is not None and np.exp(-cutoffs[best] / 0.3) > 0.02
     assert broken <= 0.09 * 300
 
 
+def test_a_few_hundred_labels_a_language_suffice_to_reject_junk(spark):
+    """Made-up texts: every tenth is labelled bad and has a symbol after each word."""
+    rows = [(i, (" | " if i % 10 == 0 else " ").join(f"word{i}x{j}" for j in range(30)), "abcd"[i % 4]) for i in range(1, 1200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], int(r[0] % 10 > 0)) for r in rows], "doc_id long, quality int")
+    cutoffs = quality.fit_cutoffs(documents, labels)
+    assert {r.doc_id for r in quality.keep_good_documents(documents, cutoffs).collect()} == {r[0] for r in rows if r[0] % 10}
+
+
 def test_binomial_tail():
     assert abs(quality.binomial_tail(1, 3, 0.5) - 0.5) < 1e-12
     assert quality.binomial_tail(3, 3, 0.5) == 1.0
