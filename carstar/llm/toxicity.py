@@ -2,7 +2,8 @@
 
 Training documents carry one label each, so token labels are derived first. Words, and word
 beginnings of 4 to 6 bytes, that are far more common in toxic documents form a lexicon with
-their log-odds. In toxic documents the words it covers count as toxic tokens; all other tokens
+their log-odds. A few documents suffice to admit a word if a likelihood-ratio test rules out
+chance, so the words of a rare language are learnt beside those of a common one. In toxic documents the words it covers count as toxic tokens; all other tokens
 count as clean. A two-tag chain (clean, toxic) is fitted to these token labels. Its
 forward-backward marginals give the probability that a word is toxic in its context, so a word
 that clean documents also use weighs less. A logistic curve over the expected toxic words,
@@ -33,9 +34,9 @@ from carstar.llm.words import ALPHANUMERIC, Slab, find_words, hash_ranges, mix,
 from carstar.sources.tables import read_table
 
 MAX_LABELLED = 20_000
-LEXICON_SIZE = 5_000
-#: A lexicon entry occurs in this share of toxic documents at least, with these log-odds.
-LEAST_SHARE, LEAST_ODDS = 0.02, 2.5
+#: A lexicon entry occurs in so many toxic documents at least, with these log-odds. Chance alone
+#: would give it a likelihood ratio of 15 once in 10,000 words.
+LEAST_TOXIC, LEAST_ODDS, LEAST_RATIO = 3, 2.5, 15.0
 TOXIC_FROM = 0.7
 
 _BEGINNINGS = (4, 5, 6)
@@ -210,11 +211,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     if len(size) < 2:
         return model
     odds = F.log((F.col("toxic") + 0.5) / (size[1] + 1.0)) - F.log((F.col("clean") + 0.5) / (size[0] + 1.0))
+    share = size[1] / (size[0] + size[1])  # of toxic documents among those with a word that says nothing
+    expected = (F.col("toxic") + F.col("clean")) * share, (F.col("toxic") + F.col("clean")) * (1 - share)
+    ratio = 2 * (F.col("toxic") * F.log(F.col("toxic") / expected[0]) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / expected[1])).otherwise(0.0))
     lexicon = (
         labelled.mapInArrow(count_keys, "key long, toxic long, clean long")
         .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(2.0, LEAST_SHARE * size[1])).withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
-        .orderBy(F.desc("toxic"), "key").limit(LEXICON_SIZE).select("key", "odds").collect()
+        .where(F.col("toxic") >= LEAST_TOXIC).where(ratio >= LEAST_RATIO).withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
+        .select("key", "odds").collect()
     )
     key = np.array([row["key"] for row in lexicon], np.int64).view(np.uint64)
     order = np.argsort(key)

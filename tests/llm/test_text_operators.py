@@ -84,6 +84,20 @@ def test_toxic_words_are_learnt_and_located(spark):
     assert next(r.score for r in scored if r.doc_id == 1000) < 0.7
 
 
+def test_toxic_words_of_a_rare_language_are_learnt(spark):
+    rng = random.Random(9)
+    rows, rare = [], {i for i in range(0, 2000, 4) if i // 4 % 55 == 0}
+    for i in range(2000):
+        words = [f"w{rng.randrange(200)}" for _ in range(30)]
+        if i % 4 == 0:
+            words[rng.randrange(30)] = "caramba" if i in rare else "zounds"  # made-up slurs of two languages
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(documents.drop("toxic"), documents.drop("text"))
+    left = {r.doc_id for r in toxicity.drop_toxic_documents(documents.where(toxicity.held_out(F.col("doc_id"))), model).collect()}
+    assert left and all(i % 4 for i in left)
+
+
 def test_without_labels_scores_are_even(spark):
     documents = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     model = toxicity.fit_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
