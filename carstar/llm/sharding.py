@@ -1,8 +1,10 @@
 """Deals documents over shards of equal size and keeps linked documents together.
 
 Balanced label propagation: every document starts in a shard given by a hash. In each round the
-documents of a linked group move to the shard that holds most of the group, as far as that shard's
-quota allows. Afterwards surplus documents, unlinked ones first, fill the shards that are short, so
+documents of a linked group move to the shard that holds most of the group, among those with room
+for the rest of it, or else to any shard with room for all of it. Groups that come too late choose
+again in the next round, until none can move. Unlinked documents give way, so room is what linked
+ones leave of a shard's even share; only groups that find none may go beyond it. Afterwards surplus documents, unlinked ones first, fill the shards that are short, so
 that shard sizes differ by one row at most.
 
 Documents are linked when their texts are equal. A group that is large beside a shard is split
@@ -23,13 +25,12 @@ from carstar.session import checkpoint_dir
 from carstar.sources.tables import read_table
 
 SHARDS = 40
-ROUNDS = 4
 BUCKETS = 1024
-#: How far a shard may grow beyond its even share while documents still move.
+#: How far linked documents may exceed a shard's even share if their group fits nowhere else.
 SLACK = 0.5
 
 
-def assign_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` (0, 1, ... in its shard)."""
     checkpoint_dir(documents.sparkSession)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -44,32 +45,64 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUN
         F.when(F.col("members") > 1, F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), parts))).alias("unit"),
         F.pmod(F.xxhash64("doc_id", "group"), F.lit(shards)).cast("int").alias("shard"),
     ).checkpoint()
-    for number in range(rounds):
-        state = _propagate(state, int(total / shards * (1 + SLACK)) + 1, number).checkpoint()
-    return _levelled(state, total, shards)
-
-
-def _propagate(state: DataFrame, quota: int, number: int) -> DataFrame:
-    """One round: units move to the shard where most of their documents are, within its quota."""
-    held = state.where("unit is not null").groupBy("unit", "shard").agg(F.count("*").alias("held"))
-    wanted = held.groupBy("unit").agg(
-        F.max_by("shard", F.struct("held", F.xxhash64("unit", "shard"))).alias("target"),
-        (F.sum("held") - F.max("held")).alias("moving"),
-    ).where("moving > 0").withColumn("bucket", F.pmod(F.xxhash64("unit", F.lit(number)), F.lit(BUCKETS)))
-    leaving = held.join(wanted, "unit").where("shard <> target").groupBy("shard").agg(F.sum("held").alias("leaving"))
-    load = (
-        state.groupBy("shard").agg(F.count("*").alias("load")).join(F.broadcast(leaving), "shard", "left")
-        .select(F.col("shard").alias("target"), (F.col("load") - F.coalesce("leaving", F.lit(0))).alias("load"))
+    linked = state.where("unit is not null")
+    moved = linked.join(_gather(linked, total, shards), "unit", "left").select("doc_id", "size", "text_crc32", "unit", F.coalesce("target", "shard").alias("shard"))
+    # Unlinked documents stay out of the join: their null would be one key.
+    return _levelled(moved.union(state.where("unit is null").select(moved.columns)).checkpoint(), total, shards)
+
+
+def _gather(linked: DataFrame, total: int, shards: int) -> DataFrame:
+    """``unit`` and ``target`` of the units that move into one shard."""
+    held = linked.groupBy("unit", "shard").agg(F.count("*").alias("held")).checkpoint()
+    load = [0] * shards
+    for row in held.groupBy("shard").agg(F.sum("held").alias("n")).collect():
+        load[row["shard"]] = row["n"]
+    whole = held.groupBy("unit").agg(F.sum("held").alias("members"), F.count("*").alias("places")).where("places > 1").drop("places")
+    scattered = held.join(whole, "unit").checkpoint()
+    gathered, number = scattered.select("unit", F.col("shard").alias("target")).limit(0), 0
+    for quota in (total // shards, int(total / shards * (1 + SLACK)) + 1):
+        while not scattered.isEmpty():
+            number += 1
+            wanted = _targets(scattered, [quota - n for n in load], number).checkpoint()
+            if wanted.isEmpty():
+                break
+            moves = _admitted(wanted, [quota - n for n in load]).checkpoint()
+            for row in moves.groupBy("target").agg(F.sum("members").alias("n")).collect():
+                load[row["target"]] += row["n"]
+            for row in scattered.join(moves, "unit", "left_semi").groupBy("shard").agg(F.sum("held").alias("n")).collect():
+                load[row["shard"]] -= row["n"]
+            gathered = gathered.union(moves.select("unit", "target"))
+            scattered = scattered.join(moves, "unit", "left_anti").checkpoint()
+    return gathered
+
+
+def _targets(scattered: DataFrame, room: list[int], number: int) -> DataFrame:
+    """The shard each scattered unit asks for, if it fits into any; ``moving`` documents would come."""
+    here = _of(room, F.col("shard"))
+    own = F.when(F.col("members") - F.col("held") <= here, F.struct("held", here.alias("room"), F.xxhash64("unit", "shard").alias("tie"), "shard"))
+    fitting = F.filter(F.sequence(F.lit(0), F.lit(len(room) - 1)), lambda shard: _of(room, shard) >= F.col("members"))
+    other = F.get(fitting, F.pmod(F.xxhash64("unit", F.lit(number)), F.greatest(F.size(fitting), F.lit(1))).cast("int"))
+    return (
+        scattered.groupBy("unit").agg(F.max("members").alias("members"), F.max(own).alias("own"))
+        .select(
+            "unit", "members", F.coalesce("own.shard", other).alias("target"), (F.col("members") - F.coalesce("own.held", F.lit(0))).alias("moving"),
+            F.pmod(F.xxhash64("unit", F.lit(-number)), F.lit(BUCKETS)).alias("bucket"),
+        ).where("target is not null")
     )
+
+
+def _admitted(wanted: DataFrame, room: list[int]) -> DataFrame:
+    """The units that their targets have room for, taken in the order of their buckets."""
     so_far = Window.partitionBy("target").orderBy("bucket")
-    open_until = (
+    last = (
         wanted.groupBy("target", "bucket").agg(F.sum("moving").alias("moving")).withColumn("inflow", F.sum("moving").over(so_far))
-        .join(F.broadcast(load), "target", "left").where(F.col("inflow") <= quota - F.coalesce("load", F.lit(0)))
-        .groupBy("target").agg(F.max("bucket").alias("last"))
+        .where(F.col("inflow") <= _of(room, F.col("target"))).groupBy("target").agg(F.max("bucket").alias("last"))
     )
-    moves = wanted.join(F.broadcast(open_until), "target").where("bucket <= last").select("unit", "target")
-    moved = state.where("unit is not null").join(moves, "unit", "left").select("doc_id", "size", "text_crc32", "unit", F.coalesce("target", "shard").alias("shard"))
-    return moved.union(state.where("unit is null"))  # unlinked documents stay out of the join: their null would be one key
+    return wanted.join(F.broadcast(last), "target").where("bucket <= last").select("unit", "target", "members")
+
+
+def _of(values: list[int], shard: Column) -> Column:
+    return F.element_at(F.array(*(F.lit(v).cast("long") for v in values)), shard + 1)
 
 
 def _levelled(state: DataFrame, total: int, shards: int) -> DataFrame:
@@ -87,19 +120,16 @@ def _levelled(state: DataFrame, total: int, shards: int) -> DataFrame:
         surplus.append(surplus[-1] + max(0, have - share))
         missing.append(missing[-1] + max(0, share - have))
 
-    def of(values: list[int], shard: Column) -> Column:
-        return F.element_at(F.array(*(F.lit(v).cast("long") for v in values)), shard + 1)
-
     inside = Window.partitionBy("shard", "bucket").orderBy("unit", "doc_id", "text_crc32")
     ranked = placed.withColumn("rank", F.row_number().over(inside)).join(F.broadcast(starts.drop("n")), ["shard", "bucket"]).withColumn("at", F.col("start") + F.col("rank") - 1)
-    over = F.col("at") - of(shares, F.col("shard"))
-    ranked = ranked.withColumn("moved", F.when(over >= 0, of(surplus, F.col("shard")) + over))
+    over = F.col("at") - _of(shares, F.col("shard"))
+    ranked = ranked.withColumn("moved", F.when(over >= 0, _of(surplus, F.col("shard")) + over))
     filled = F.size(F.filter(F.array(*(F.lit(v).cast("long") for v in missing[1:])), lambda end: end <= F.col("moved")))
     ranked = ranked.withColumn("new", F.when(F.col("moved").isNotNull(), filled))
     return ranked.select(
         "doc_id", "size", "text_crc32",
         F.coalesce("new", "shard").cast("int").alias("shard"),
-        F.when(F.col("new").isNull(), F.col("at")).otherwise(of(loads, F.col("new")) + F.col("moved") - of(missing, F.col("new"))).cast("long").alias("slot"),
+        F.when(F.col("new").isNull(), F.col("at")).otherwise(_of(loads, F.col("new")) + F.col("moved") - _of(missing, F.col("new"))).cast("long").alias("slot"),
     )
 
 

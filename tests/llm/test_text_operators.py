@@ -138,6 +138,15 @@ def test_shards_are_level_and_keep_groups_together(spark):
     assert sum(len(g) > 1 for g in groups.values()) <= 3
 
 
+def test_large_groups_gather_in_few_shards(spark):
+    """A third of the rows are copies of one text; parts of half a shard each find a place."""
+    rows = [(i, f"text {i}" if i % 3 else "copy") for i in range(6000)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=20).collect()
+    copies = collections.Counter(r.shard for r in got if r.doc_id % 3 == 0)
+    assert len(copies) <= 14 and min(copies.values()) > 100
+    assert set(collections.Counter(r.shard for r in got).values()) == {300}
+
+
 def test_cascade_is_exact_for_all_keys(spark):
     keys = spark.range(5000).selectExpr("cast(id as string) as key")
     listed = keys.where("key % 9 = 0")
