@@ -6,8 +6,9 @@ one after the other: tokens that both have stay, and what only one has becomes a
 The result is a union-free regular expression that fits every page of the host, its wrapper.
 
 The wrapper shows where text can stand. Slots inside menus, headers, footers, sidebars, notices,
-adverts, forms and comments are left out. If the wrapper has an article, only slots inside it
-count. A page's text is then what it has in the remaining slots.
+adverts, forms and comments are left out. A page's text is then what it has in the remaining slots.
+If the page itself has an article, only slots inside it count; pages of the same host without one
+keep their other slots.
 
 Streams are deduplicated before they are aligned, and wrappers grow by one stream at a time, so a
 host with very many pages needs no more memory than others. Null and empty pages have no text.
@@ -20,6 +21,7 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -120,18 +122,22 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
     return fold_repeats(merged)
 
 
-def article_places(wrapper: list[str]) -> set[str]:
-    """Places of the wrapper whose text belongs to the article."""
+@lru_cache(1 << 14)
+def place_kind(place: str) -> str | None:
+    """``article``, ``open`` if no article is around the place, or None if its text is something else."""
+    parts = [part.split(".") for part in place.split(" ") if part]
+    if any(tag in BOILERPLATE_TAGS and not _in_article(parts, i) or set(names) & BOILERPLATE_WORDS for i, (tag, *names) in enumerate(parts)):
+        return None
+    return "article" if any(tag in ARTICLE_TAGS or "main" in names or "article" in names for tag, *names in parts) else "open"
 
-    def tags(place: str) -> list[list[str]]:
-        return [part.split(".") for part in place.split(" ") if part]
 
-    open_places = {
-        place for place in wrapper
-        if not any(tag in BOILERPLATE_TAGS and not _in_article(tags(place), i) or set(names) & BOILERPLATE_WORDS for i, (tag, *names) in enumerate(tags(place)))
-    }
-    inside = {place for place in open_places if any(tag in ARTICLE_TAGS or "main" in names or "article" in names for tag, *names in tags(place))}
-    return inside or open_places
+def article_text(page: str, places: set[str]) -> str:
+    """The page's blocks in its article, or in the other open places if it has none."""
+    found: dict[str | None, list[str]] = {"article": [], "open": []}
+    for place, text in text_slots(page):
+        if place in places:
+            found[place_kind(place)].append(text)
+    return "\n\n".join(found["article"] or found["open"])
 
 
 def _in_article(parts: list[list[str]], at: int) -> bool:
@@ -140,7 +146,7 @@ def _in_article(parts: list[list[str]], at: int) -> bool:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per ``host``: ``places``, where its pages have article text. ``pages`` has ``host`` and ``html``."""
+    """Per ``host``: ``places``, where its pages can have article text. ``pages`` has ``host`` and ``html``."""
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +156,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([sorted(article_places(wrapper))], pa.list_(pa.string()))], names=["host", "places"])
+            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([sorted(p for p in set(wrapper) if place_kind(p))], pa.list_(pa.string()))], names=["host", "places"])
 
         current, wrapper = None, []
         for batch in batches:
@@ -174,10 +180,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, places in zip(batch["html"], batch["places"].to_pylist(), strict=True):
-                wanted = set(places or ())
-                texts.append("\n\n".join(text for place, text in text_slots(page.as_py() or "") if place in wanted))
+            texts = [article_text(page.as_py() or "", set(places or ())) for page, places in zip(batch["html"], batch["places"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     return wrapped.select(F.col("page_id").cast("long"), "url", "html", "places").mapInArrow(extract, "page_id long, url string, text string")

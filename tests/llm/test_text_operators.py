@@ -196,6 +196,13 @@ def test_articles_without_the_parts_around_them(spark):
     assert got == {1: "Head & line\n\nOne two three\n\nFour", 2: "Only text", 3: "", 4: ""}
 
 
+def test_pages_of_a_host_may_have_different_templates(spark):
+    rows = [(1, "http://a/1", "<body><p>skip</p><article><p>One</p></article>"), (2, "http://a/2", "<body><div><p>Two</p></div><div class=menu>m</div>")]
+    rows += [(3, None, rows[0][2]), (4, None, rows[1][2])]
+    got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "One", 2: "Two", 3: "One", 4: "Two"}
+
+
 def test_wrappers_fold_repeats_and_add_optional_parts():
     assert pages.fold_repeats(["a", "b", "a", "b", "c", "c"]) == ["a", "b", "c"]
     assert pages.align(["a", "c"], ["a", "b", "c"]) == ["a", "b", "c"]
