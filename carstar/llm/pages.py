@@ -8,7 +8,7 @@ The result is a union-free regular expression that fits every page of the host,
 The wrapper shows where text can stand. Slots inside menus, headers, footers, sidebars, notices,
 adverts, forms and comments are left out. A page's text is then what it has in the remaining slots.
 If the page itself has an article, only slots inside it count; pages of the same host without one
-keep their other slots.
+keep their other slots. Names of parts that hold the whole page or its article do not count against it.
 
 Streams are deduplicated before they are aligned, and wrappers grow by one stream at a time, so a
 host with very many pages needs no more memory than others. Null and empty pages have no text.
@@ -49,6 +49,11 @@ BOILERPLATE_WORDS = frozenset(
     " header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related"
     " search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those whose parts often hold articles of their own, which are never the page's.
+OTHER_ARTICLES = frozenset("ad ads advert advertisement adverts comment comments disqus promo promoted related sponsor sponsored".split())
+#: Words that may stand beside boilerplate words in a name, as in ``site-footer``. With any other word, as in
+#: ``has-sidebar`` or ``post-header``, the name says something else.
+LAYOUT_WORDS = frozenset("area bar block bottom box container global inner item left links list main primary right secondary section site top wrap wrapper".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 
 SLOT = "#"
@@ -76,7 +81,7 @@ def text_slots(page: str) -> Iterator[tuple[str, str]]:
             block.append(" ")
             continue
         yield from finished()
-        if tag in BLOCKS and not (names := _names(token[4])) & BOILERPLATE_WORDS and not closing:
+        if tag in BLOCKS and not any(map(_is_boilerplate, _names(token[4]))) and not closing:
             continue
         if closing:
             for depth in range(len(stack) - 1, -1, -1):
@@ -91,7 +96,15 @@ def text_slots(page: str) -> Iterator[tuple[str, str]]:
 
 
 def _names(attributes: str) -> set[str]:
-    return {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower()) if w}
+    """Whole names, with a hyphen between their words."""
+    names = (re.sub(r"[^a-z0-9]+", "-", name).strip("-") for found in _NAMES.findall(attributes) for name in "".join(found).lower().split())
+    return {name for name in names if name}
+
+
+@lru_cache(1 << 14)
+def _is_boilerplate(name: str) -> bool:
+    words = set(name.split("-"))
+    return bool(words & BOILERPLATE_WORDS) and words <= BOILERPLATE_WORDS | LAYOUT_WORDS
 
 
 def page_stream(page: str) -> list[str]:
@@ -124,20 +137,35 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
 
 @lru_cache(1 << 14)
 def place_kind(place: str) -> str | None:
-    """``article``, ``open`` if no article is around the place, or None if its text is something else."""
+    """What the text of a place is.
+
+    ``article``: inside an article. ``held``: inside an article, but a part around that article is
+    named like a sidebar or the like. ``open``: no article is around it. None: something else.
+    """
     parts = [part.split(".") for part in place.split(" ") if part]
-    if any(tag in BOILERPLATE_TAGS and not _in_article(parts, i) or set(names) & BOILERPLATE_WORDS for i, (tag, *names) in enumerate(parts)):
+    parts = parts[max((i for i, (tag, *_) in enumerate(parts) if tag == "main"), default=0) :]  # what holds the main part is no sidebar
+    tagged = [i for i, (tag, *_) in enumerate(parts) if tag in ARTICLE_TAGS]
+    named = [i for i, (tag, *names) in enumerate(parts) if tag not in ("html", "body") and {"main", "article"} & {w for name in names for w in name.split("-")}]
+    inside = tagged or named
+    article = inside[0] if inside else 0
+    marked = [
+        i for i, (tag, *names) in enumerate(parts)
+        if any(map(_is_boilerplate, names)) and tag not in ("html", "body", "main") and not (tag == "article" and i == article)
+    ]
+    if any(tag in BOILERPLATE_TAGS and not _in_article(parts, i) for i, (tag, *_) in enumerate(parts)) or any(
+        i >= article or OTHER_ARTICLES & {w for name in parts[i][1:] for w in name.split("-")} for i in marked
+    ):
         return None
-    return "article" if any(tag in ARTICLE_TAGS or "main" in names or "article" in names for tag, *names in parts) else "open"
+    return "held" if marked else "article" if inside else "open"
 
 
 def article_text(page: str, places: set[str]) -> str:
-    """The page's blocks in its article, or in the other open places if it has none."""
-    found: dict[str | None, list[str]] = {"article": [], "open": []}
+    """The page's blocks in its article. Without a clear one, the longer of the two other kinds."""
+    found: dict[str | None, list[str]] = {"article": [], "held": [], "open": []}
     for place, text in text_slots(page):
         if place in places:
             found[place_kind(place)].append(text)
-    return "\n\n".join(found["article"] or found["open"])
+    return "\n\n".join(found["article"] or max(found["held"], found["open"], key=lambda blocks: sum(map(len, blocks))))
 
 
 def _in_article(parts: list[list[str]], at: int) -> bool:

@@ -203,6 +203,20 @@ def test_pages_of_a_host_may_have_different_templates(spark):
     assert got == {1: "One", 2: "Two", 3: "One", 4: "Two"}
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body class='has-sidebar'><article class='post no-comments'><div class='post-header'><h1>Head</h1></div><p>One</p></article>", "Head\n\nOne"),
+    ("<body class=sidebar><article class=comments><p>One</p></article><div class='site-footer'>end</div>", "One"),
+    ("<div class='right sidebar'><article><p>One</p></article></div><p>x</p>", "One"),
+    ("<div id=search><main><p>One</p><div class='sidebar-left'>side</div></main></div>", "One"),
+    ("<div><p>A longer text</p></div><div class=related><article>Other</article></div>", "A longer text"),
+    ("<div><p>One</p></div><div id=comments><article>A longer comment</article></div>", "One"),
+    ("<body class=article-page><div class='right sidebar'><article>One</article></div>", "One"),
+    ("<article><p>One</p><div id=comments><article class=comment>reader</article></div></article>", "One"),
+])
+def test_names_around_an_article_do_not_remove_it(page, text):
+    assert pages.article_text(page, {p for p in pages.page_stream(page) if pages.place_kind(p)}) == text
+
+
 def test_wrappers_fold_repeats_and_add_optional_parts():
     assert pages.fold_repeats(["a", "b", "a", "b", "c", "c"]) == ["a", "b", "c"]
     assert pages.align(["a", "c"], ["a", "b", "c"]) == ["a", "b", "c"]
