@@ -165,31 +165,40 @@ def _grow_blocks(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
     return dealt.mapInArrow(grow, schema.add("steps", STEPS).add("root", "binary"))
 
 
+def _floors(leaves: DataFrame, order: Sequence[str], keep: Sequence[str]) -> list[DataFrame]:
+    """The blocks over the leaves, the blocks over their roots, and so on, until each tree is one block."""
+    nodes = _numbered(leaves.select(*dict.fromkeys(["tree", "digest", *order, *keep])), order)
+    largest = nodes.agg(F.max("nodes")).first()[0] or 0
+    floors = [_grow_blocks(nodes, keep).checkpoint()]
+    while largest > BLOCK:
+        largest = -(-largest // BLOCK)
+        nodes = floors[-1].where(F.col("place") % BLOCK == 0).select(
+            "tree", F.floor(F.col("place") / BLOCK).alias("place"), F.ceil(F.col("nodes") / BLOCK).alias("nodes"), F.col("root").alias("digest")
+        )
+        floors.append(_grow_blocks(nodes, ()).checkpoint())
+    return floors
+
+
+def _proven(floors: list[DataFrame], roots: Sequence[str]) -> DataFrame:
+    """The leaves with their whole proofs, and with the columns ``roots`` of the last floor.
+
+    A node of a floor has at most ``BLOCK`` nodes below it, so no join has a larger group.
+    """
+    *floors, proven = floors
+    for below in reversed(floors):
+        above = proven.select(F.col("tree").alias("of"), F.col("place").alias("block"), F.col("steps").alias("more"), *roots)
+        joined = below.drop("root").join(above, F.col("tree").eqNullSafe(F.col("of")) & (F.floor(below["place"] / BLOCK) == F.col("block")))
+        proven = joined.withColumn("steps", F.concat("steps", "more")).drop("of", "block", "more")
+    return proven
+
+
 def hash_trees(leaves: DataFrame, order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One hash tree for each value of ``tree``, over the binary ``digest`` of its rows by ``order``.
 
     Returns a row per leaf: ``tree``, ``digest``, the columns to ``keep``, ``steps`` (its proof) and
     ``root`` (of its tree). A null ``tree`` is a tree like others. Without leaves there are no rows.
     """
-    nodes = _numbered(leaves.select(*dict.fromkeys(["tree", "digest", *order, *keep])), order)
-    largest = nodes.agg(F.max("nodes")).first()[0] or 0
-    floors = []
-    while True:
-        grown = _grow_blocks(nodes, keep if not floors else ()).checkpoint()
-        floors.append(grown)
-        if largest <= BLOCK:
-            break
-        largest = -(-largest // BLOCK)
-        nodes = grown.where(F.col("place") % BLOCK == 0).select(
-            "tree", F.floor(F.col("place") / BLOCK).alias("place"), F.ceil(F.col("nodes") / BLOCK).alias("nodes"), F.col("root").alias("digest")
-        )
-    proven = floors.pop()
-    while floors:
-        above = proven.select(F.col("tree").alias("of"), F.col("place").alias("block"), F.col("steps").alias("more"), F.col("root").alias("top"))
-        below = floors.pop()
-        joined = below.join(above, F.col("tree").eqNullSafe(F.col("of")) & (F.floor(below["place"] / BLOCK) == F.col("block")))
-        proven = joined.withColumns({"steps": F.concat("steps", "more"), "root": F.col("top")}).drop("of", "block", "more", "top")
-    return proven.select("tree", "digest", *keep, "steps", "root")
+    return _proven(_floors(leaves, order, keep), ["root"]).select("tree", "digest", *keep, "steps", "root")
 
 
 def manifest(documents: DataFrame, claim: Column | None = None) -> DataFrame:
@@ -204,12 +213,13 @@ def manifest(documents: DataFrame, claim: Column | None = None) -> DataFrame:
         F.col("lang").alias("tree"), "doc_id", F.unhex(leaf_digest(*FIELDS)).alias("digest"),
         F.unhex(claim if claim is not None else F.lit(None).cast("string")).alias("claim"),
     )
-    below = hash_trees(leaves, ["doc_id", "digest"], ["doc_id", "claim"]).withColumnRenamed("root", "subroot")
-    subroots = below.select("tree", "subroot").distinct().select(F.lit(0).alias("tree"), F.col("tree").alias("lang"), F.col("subroot").alias("digest"))
+    *floors, top = _floors(leaves, ["doc_id", "digest"], ["doc_id", "claim"])
+    top = top.withColumnRenamed("root", "subroot")
+    subroots = top.select("tree", "subroot").distinct().select(F.lit(0).alias("tree"), F.col("tree").alias("lang"), F.col("subroot").alias("digest"))
     above = hash_trees(subroots, ["lang"], ["lang"]).select("lang", F.col("steps").alias("more"), "root")
+    top = top.join(above, F.col("tree").eqNullSafe(F.col("lang"))).withColumn("steps", F.concat("steps", "more")).drop("lang", "more")
     hexed = [F.lower(F.hex(c)).alias(name) for c, name in (("digest", "leaf"), ("subroot", "subroot"), ("root", "root"), ("claim", "claim"))]
-    joined = below.join(above, F.col("tree").eqNullSafe(F.col("lang")))
-    return joined.select("doc_id", *hexed, F.concat("steps", "more").alias("steps"))
+    return _proven([*floors, top], ["subroot", "root"]).select("doc_id", *hexed, "steps")
 
 
 def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
