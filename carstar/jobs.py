@@ -3,12 +3,11 @@
 Every job reads the landed Parquet tables it needs (``listings``, ``csv_files``,
 ``registration_pages``, ``rate_docs``, ``province_codes``, ``report_requests``,
 ``run_events``), runs one operation of the library over all of their rows, and returns
-a DataFrame. Jobs that write (staging, exports, warehouse versions, run log) write below
-a fresh folder under the session's ``spark.checkpoint.dir``.
+a DataFrame.
 
-Report jobs read a published warehouse. The first report job on a folder runs the full
-load once and later ones in the same application reuse that published version, as a
-reporting service would.
+Loads, ingests and reports of one data folder share one warehouse root, with its staging, versions
+and run log. :func:`remember_warehouse` names a lasting one; otherwise the application makes its own
+below the session's ``spark.checkpoint.dir``. The first report on an empty root runs the full load.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carstar.functions import dates, numbers, text
-from carstar.operators import cleanse, currency, dashboard, estimates, quality, reports, star
-from carstar.plans import incremental, load, runlog
-from carstar.plans.storage import STAGING, WAREHOUSE, Store
+from carstar.operators import cleanse, currency, dashboard, estimates, losses, positions, quality, reports, star
+from carstar.plans import incremental, load, refresh, runlog, schedule, snapshot
+from carstar.plans.storage import STAGING, WAREHOUSE, Store, new_run_id
 from carstar.session import scratch_root
 from carstar.sources import offer_files, rates, registry
 from carstar.sources.tables import read_table
@@ -31,7 +30,7 @@ OFFER_OUTPUT = ("source_file", "line_no") + cleanse.OFFER_COLUMNS + ("source",)
 REGISTRATION_OUTPUT = ("page_id", "item_index") + cleanse.REGISTRATION_COLUMNS + ("source",)
 ENRICHED_OUTPUT = ("source_file", "line_no") + currency.ENRICHED_COLUMNS
 
-_LOADED: dict[tuple[str, str], str] = {}
+_ROOTS: dict[tuple[str, str], str] = {}
 _LOADING = threading.Lock()
 
 
@@ -67,22 +66,27 @@ def _fx(spark, data_dir) -> DataFrame:
 
 
 def remember_warehouse(spark: SparkSession, data_dir: str, root: str) -> None:
-    """Let later report jobs on ``data_dir`` read the warehouse published under ``root``."""
-    _LOADED[(spark.sparkContext.applicationId, data_dir)] = root
+    """Let jobs on ``data_dir`` use the warehouse under ``root``, which may exist already."""
+    _ROOTS[(spark.sparkContext.applicationId, data_dir)] = root
 
 
-def loaded_store(spark: SparkSession, data_dir: str) -> Store:
-    """A warehouse loaded from ``data_dir`` with default settings, once per application."""
+def warehouse_store(spark: SparkSession, data_dir: str) -> Store:
+    """The warehouse of ``data_dir``, loaded or not."""
     key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _ROOTS:
+        _ROOTS[key] = scratch_root(spark, "warehouse")
+    return Store(spark, _ROOTS[key])
+
+
+def loaded_store(spark: SparkSession, data_dir: str) -> Store:
+    """The warehouse of ``data_dir``, with a published version."""
     with _LOADING:
-        root = _LOADED.get(key)
-        if root is None:
-            root = scratch_root(spark, "warehouse")
-            result = load.WarehouseLoad(spark, root).run(load.Inputs.read(spark, data_dir))
+        store = warehouse_store(spark, data_dir)
+        if store.current(WAREHOUSE) is None:
+            result = load.WarehouseLoad(spark, store.root).run(load.Inputs.read(spark, data_dir))
             if result.status != "SUCCESS":
                 raise RuntimeError(f"warehouse load failed: {result.notes}")
-            remember_warehouse(spark, data_dir, root)
-    return Store(spark, root)
+    return store
 
 
 def _tables(spark, data_dir) -> dict[str, DataFrame]:
@@ -311,23 +315,27 @@ def report_in_currency(spark: SparkSession, data_dir: str, currency_code: str =
 # -- pipeline ------------------------------------------------------------------
 
 def etl_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole load into a new warehouse root; returns the run's final log row."""
-    root = scratch_root(spark, "warehouse")
-    run = load.WarehouseLoad(spark, root)
-    result = run.run(load.Inputs.read(spark, data_dir))
-    if result.status == "SUCCESS":
-        remember_warehouse(spark, data_dir, root)
-    return run.result_frame(result)
+    """The whole load, as a new version of the warehouse; returns the run's final log row."""
+    run = load.WarehouseLoad(spark, warehouse_store(spark, data_dir).root)
+    return run.result_frame(run.run(load.Inputs.read(spark, data_dir)))
 
 
-def offers_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the clean, enriched offers; log raw and clean counts; export them."""
-    root = scratch_root(spark, "warehouse")
-    run = load.WarehouseLoad(spark, root)
+def scheduled_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """A full load after each quarter with new listings, into one lasting warehouse; returns all runs.
+
+    With the ``root`` of an earlier schedule, only the quarters after its last run are loaded.
+    """
     inputs = load.Inputs.read(spark, data_dir)
+    runs = schedule.Schedule(spark, root or scratch_root(spark, "schedule"))
+    return runs.run(inputs, schedule.quarter_ends(read_table(spark, data_dir, "listings")))
+
+
+def offers_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the staged offers by clean, enriched ones; log raw and clean counts; export them."""
+    run = load.WarehouseLoad(spark, warehouse_store(spark, data_dir).root)
     run.log("RUNNING")
-    staged = run.ingest_offers(inputs)
-    run.publish_staging()
+    staged = run.ingest_offers(load.Inputs.read(spark, data_dir))
+    run.publish_staging("stg_offers")
     path = run.store.path("export", run.run_id, "offers_clean")
     load.export_csv(staged.select(*currency.ENRICHED_COLUMNS), path)
     run.log("SUCCESS")
@@ -335,9 +343,8 @@ def offers_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registrations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage registrations chosen by the failover rules; log counters and sources."""
-    root = scratch_root(spark, "warehouse")
-    run = load.WarehouseLoad(spark, root)
+    """Replace the staged registrations by those the failover rules choose; log counters and sources."""
+    run = load.WarehouseLoad(spark, warehouse_store(spark, data_dir).root)
     inputs = load.Inputs.read(spark, data_dir)
     run.log("RUNNING")
     try:
@@ -346,7 +353,7 @@ def registrations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     except (load.FailoverError, load.ProvenanceError) as exc:
         run.log("FAILED", str(exc))
         raise
-    run.publish_staging()
+    run.publish_staging("stg_registrations")
     path = run.store.path("export", run.run_id, "registrations_clean")
     load.export_csv(staged.select(*load.RAW_REGISTRATION_COLUMNS), path)
     run.log("SUCCESS", note)
@@ -385,12 +392,14 @@ def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closing events for stopped runs, appended to a copy of the run log."""
+    """Closing events for the landed log's stopped runs, appended to the warehouse's run log.
+
+    Their event ids follow from the landed log, so closing the same runs again repeats the same
+    events, which readers of the log count once.
+    """
     events = read_table(spark, data_dir, "run_events")
     closing = runlog.close_stopped_runs(events)
-    log_path = scratch_root(spark, "run_log")
-    runlog.append_events(events, log_path)
-    runlog.append_events(runlog.with_event_ids(closing, events), log_path)
+    runlog.append_events(runlog.with_event_ids(closing, events), warehouse_store(spark, data_dir).run_log_path)
     return closing
 
 
@@ -420,14 +429,14 @@ def etl_row_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(int(v) for v in counts.values())], schema)
 
 
-def incremental_offer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily landed batches folded into the offer fact; writes the change log and the fact."""
-    root = scratch_root(spark, "incremental")
-    changes = incremental.batch_changes(_listings(spark, data_dir))
-    changes.write.partitionBy("batch_date").parquet(f"{root}/fact_offers_changes")
-    folded = incremental.fold_changes(spark.read.parquet(f"{root}/fact_offers_changes"))
-    folded.write.parquet(f"{root}/fact_offers")
-    return spark.read.parquet(f"{root}/fact_offers").select(*incremental.INCREMENTAL_COLUMNS)
+def incremental_offer_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily landed batches as versions of the offer fact; returns the latest.
+
+    With the ``root`` of an earlier load, only days after its last version are added.
+    """
+    history = incremental.OfferHistory(spark, root or scratch_root(spark, "incremental"))
+    history.load(_listings(spark, data_dir))
+    return history.fact().select(*incremental.INCREMENTAL_COLUMNS)
 
 
 # -- dimensional load ----------------------------------------------------------
@@ -480,21 +489,35 @@ def fact_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cutoff(listings: DataFrame) -> datetime.datetime:
     """Midpoint of the landing times: splits the listings into an earlier and a later load."""
     row = listings.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-    return row["lo"] + (row["hi"] - row["lo"]) / 2
+    return row["lo"] + (row["hi"] - row["lo"]) // 2
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer cells of listings landed from the midpoint on, merged into the earlier fact."""
+    """Offer cells of listings landed from the midpoint on, merged into the earlier fact.
+
+    The earlier fact and the merged one are published as two versions of one warehouse.
+    """
     listings = _listings(spark, data_dir)
     late = F.col("landed_at") >= F.lit(_cutoff(listings))
     offers = cleanse.clean_offers(listings, keys=(), carry=("landed_at",)).withColumn("is_late", late)
-    root = scratch_root(spark, "fact_upsert")
-    batches = star.fact_offers(star.offer_cells(offers, ("is_late",)), ("is_late",))
-    batches.select("is_late", *star.FACT_OFFERS_COLUMNS).write.parquet(f"{root}/batches")
-    batches = spark.read.parquet(f"{root}/batches")
-    merged = star.fact_upsert(batches.where("not is_late").drop("is_late"), batches.where("is_late").drop("is_late"))
-    merged.write.parquet(f"{root}/fact_offers")
-    return spark.read.parquet(f"{root}/fact_offers")
+    store = Store(spark, scratch_root(spark, "fact_upsert"))
+    earlier, merged = new_run_id(), new_run_id() + 1000
+    batches = star.fact_offers(star.offer_cells(offers, ("is_late",)), ("is_late",)).select("is_late", *star.FACT_OFFERS_COLUMNS)
+    store.write(batches, STAGING, merged, "offer_batches")
+    batches = store.read(STAGING, "offer_batches", merged)
+    store.write(batches.where("not is_late").drop("is_late"), WAREHOUSE, earlier, "fact_offers")
+    store.publish(WAREHOUSE, earlier)
+    existing = store.read(WAREHOUSE, "fact_offers")
+    store.write(star.fact_upsert(existing, batches.where("is_late").drop("is_late")), WAREHOUSE, merged, "fact_offers")
+    store.publish(WAREHOUSE, merged)
+    return store.read(WAREHOUSE, "fact_offers")
+
+
+def registry_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registration fact in which a window's latest complete crawl replaces its earlier ones."""
+    root, provinces = warehouse_store(spark, data_dir).root, read_table(spark, data_dir, "province_codes")
+    fact = refresh.refresh_registrations(spark, root, _pages(spark, data_dir), provinces)
+    return fact.select(*star.FACT_REGISTRATIONS_COLUMNS)
 
 
 def dim_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -657,22 +680,33 @@ def registrations_by_province_month(spark: SparkSession, data_dir: str) -> DataF
 
 def kpi_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top brand's share, registrations per thousand offers and non-PLN rate count."""
-    fo, fr = _facts(spark, data_dir)
-    k = reports.kpi(fo, fr)
-    top = reports.top_brands(fo, 1).select("offers_count").scalar()
     non_pln = sum(1 for code in _default_rates(spark, data_dir) if code != "PLN")
-    t_o = F.col("total_offers")
-    share = numbers.round_ratio(numbers.wide(F.coalesce(top, F.lit(0))) * 100, t_o, 2)
-    per_1000 = numbers.round_ratio(numbers.wide(F.col("total_registrations")) * 1000, t_o, 2)
-    return k.select(
-        F.coalesce(share.cast("double"), F.lit(0.0)).alias("top_brand_share_pct"),
-        F.coalesce(per_1000.cast("double"), F.lit(0.0)).alias("registrations_per_1000_offers"),
-        F.lit(non_pln).cast("int").alias("non_pln_currencies"),
-    )
+    return reports.kpi_derived(*_facts(spark, data_dir), non_pln)
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's ten reports, published together as tables; returns their figures in long form."""
+    store = loaded_store(spark, data_dir)
+    return snapshot.long_form(snapshot.publish_reports(store, snapshot.dashboard_reports(store, _fx(spark, data_dir))))
 
 
 # -- estimates -----------------------------------------------------------------
 
+def offer_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean offer among the offers of the same brand, model and year: cheaper ones and mean price."""
+    path = f"{scratch_root(spark, 'price_position')}/offers"
+    columns = ("source_file", "line_no", *positions.PEERS, "price_in_pln")
+    _clean_offers(spark, data_dir).select(*columns).write.parquet(path)
+    return positions.offer_price_position(spark.read.parquet(path))
+
+
+def offer_loss_audit(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Every listing that never reaches the offer fact, with the reasons; stores them with their landed fields."""
+    path = f"{report_dir or scratch_root(spark, 'reports')}/quarantine"
+    losses.offer_losses(_listings(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).drop("raw")
+
+
 def price_quantiles_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th price percentiles per brand."""
     return estimates.price_quantiles_by_brand(_clean_offers(spark, data_dir))

@@ -42,3 +42,23 @@ def page(df: DataFrame, order: list[Column], limit: int, offset: int, name: str
     """Rows at positions ``offset + 1 .. offset + limit`` of ``order``, with positions."""
     rows = df.orderBy(*order).offset(offset).limit(limit)
     return rows.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + offset).cast("bigint"))
+
+
+#: Rows with one key that a join gives to one task.
+ROWS_PER_TASK = 1_000_000
+
+
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], count: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Joins ``rows`` with the one row of ``table`` that has their keys, without a task for a hot key.
+
+    The column ``count`` of ``table`` says how many rows have a key. Keys with more than
+    ``rows_per_task`` are dealt over several tasks, each with its own copy of the table's row.
+    There is at most one such key for that many rows, so the list of them is small and every
+    task gets it.
+    """
+    parts = F.ceil(F.col(count) / rows_per_task).cast("int")
+    hot = table.where(F.col(count) > rows_per_task).select(*keys, parts.alias("_parts"))
+    part = F.pmod(F.monotonically_increasing_id(), F.coalesce(F.col("_parts"), F.lit(1))).cast("int")
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("_part", part).drop("_parts")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)))
+    return dealt.join(copies, [*keys, "_part"]).drop("_part")

@@ -71,6 +71,19 @@ def kpi(fo: DataFrame, fr: DataFrame) -> DataFrame:
     )
 
 
+def kpi_derived(fo: DataFrame, fr: DataFrame, non_pln_currencies: int) -> DataFrame:
+    """The top brand's share of offers, registrations per thousand offers, and the number of other currencies."""
+    top = top_brands(fo, 1).select("offers_count").scalar()
+    t_o = F.col("total_offers")
+    share = round_ratio(wide(F.coalesce(top, F.lit(0))) * 100, t_o, 2)
+    per_1000 = round_ratio(wide(F.col("total_registrations")) * 1000, t_o, 2)
+    return kpi(fo, fr).select(
+        F.coalesce(share.cast("double"), F.lit(0.0)).alias("top_brand_share_pct"),
+        F.coalesce(per_1000.cast("double"), F.lit(0.0)).alias("registrations_per_1000_offers"),
+        F.lit(non_pln_currencies).cast("int").alias("non_pln_currencies"),
+    )
+
+
 def top_brands(fo: DataFrame, limit: int = 10) -> DataFrame:
     """Brands with the most offers."""
     return (

@@ -60,52 +60,53 @@ def _blank(c: Column) -> Column:
     return F.coalesce(F.trim(c), F.lit("")) == ""
 
 
+def offer_labels(offers: DataFrame, dimension: str, keep=()) -> DataFrame:
+    """The natural keys that ``offers`` bring to a dimension, one per row, beside the columns to ``keep``."""
+    city, one = F.coalesce(F.trim("city"), F.lit("")), F.lit(1)
+    known, labels = {
+        "dim_time": (F.col("year").isNotNull(), (F.col("year"), one, one)),
+        "dim_location": (~_blank(F.col("voivodeship")), (city, F.trim("voivodeship"))),
+        "dim_vehicle": (
+            F.col("brand").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull(),
+            (F.trim("brand"), F.trim("model"), F.col("year"), F.col("engine_capacity")),
+        ),
+        "dim_fuel": (~_blank(F.col("fuel_type")), (F.trim("fuel_type"),)),
+        "dim_gearbox": (~_blank(F.col("gearbox")), (F.trim("gearbox"),)),
+    }[dimension]
+    names = DIMENSIONS[dimension][0]
+    return offers.where(known).select(*keep, *[label.alias(name) for label, name in zip(labels, names, strict=True)])
+
+
 def dim_time(stg_offers: DataFrame, stg_registrations: DataFrame) -> DataFrame:
     """Production years of offers as (year, 1, 1) and calendar parts of registrations."""
-    offers = stg_offers.where(F.col("year").isNotNull()).select(
-        F.col("year").alias("calendar_year"), F.lit(1).alias("month"), F.lit(1).alias("quarter")
-    )
     d = calendar_date("first_registration_date", "year")
     regs = stg_registrations.select(
         F.year(d).alias("calendar_year"), F.month(d).alias("month"), F.quarter(d).alias("quarter")
     ).where(F.col("calendar_year").isNotNull())
-    return with_surrogate_key(offers.unionByName(regs).distinct(), "dim_time")
+    return with_surrogate_key(offer_labels(stg_offers, "dim_time").unionByName(regs).distinct(), "dim_time")
 
 
 def dim_location(stg_offers: DataFrame, stg_registrations: DataFrame) -> DataFrame:
     """Trimmed (city, province) pairs; registrations and offers without a city get ''."""
-    offers = stg_offers.where(~_blank(F.col("voivodeship"))).select(
-        F.coalesce(F.trim("city"), F.lit("")).alias("city"), F.trim("voivodeship").alias("voivodeship")
-    )
-    regs = stg_registrations.where(~_blank(F.col("voivodeship"))).select(
-        F.lit("").alias("city"), F.trim("voivodeship").alias("voivodeship")
-    )
-    return with_surrogate_key(offers.unionByName(regs).distinct(), "dim_location")
+    regs = offer_labels(stg_registrations.withColumn("city", F.lit("")), "dim_location")
+    return with_surrogate_key(offer_labels(stg_offers, "dim_location").unionByName(regs).distinct(), "dim_location")
 
 
 def dim_fuel(stg_offers: DataFrame, stg_registrations: DataFrame) -> DataFrame:
     """Distinct trimmed non-blank fuel types of both sides."""
-    parts = [
-        df.where(~_blank(F.col("fuel_type"))).select(F.trim("fuel_type").alias("fuel_type"))
-        for df in (stg_offers, stg_registrations)
-    ]
+    parts = [offer_labels(df, "dim_fuel") for df in (stg_offers, stg_registrations)]
     return with_surrogate_key(parts[0].unionByName(parts[1]).distinct(), "dim_fuel")
 
 
 def dim_gearbox(stg_offers: DataFrame) -> DataFrame:
     """Distinct trimmed non-blank gearboxes of offers."""
-    g = stg_offers.where(~_blank(F.col("gearbox"))).select(F.trim("gearbox").alias("gearbox"))
-    return with_surrogate_key(g.distinct(), "dim_gearbox")
+    return with_surrogate_key(offer_labels(stg_offers, "dim_gearbox").distinct(), "dim_gearbox")
 
 
 def dim_vehicle(stg_offers: DataFrame, stg_registrations: DataFrame) -> DataFrame:
     """Distinct (brand, model, year, capacity); a NULL capacity is one value, not many."""
-    def side(df):
-        return df.where(
-            F.col("brand").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull()
-        ).select(F.trim("brand").alias("brand"), F.trim("model").alias("model"), "year", "engine_capacity")
-
-    return with_surrogate_key(side(stg_offers).unionByName(side(stg_registrations)).distinct(), "dim_vehicle")
+    parts = [offer_labels(df, "dim_vehicle") for df in (stg_offers, stg_registrations)]
+    return with_surrogate_key(parts[0].unionByName(parts[1]).distinct(), "dim_vehicle")
 
 
 def build_dimensions(stg_offers: DataFrame, stg_registrations: DataFrame) -> dict[str, DataFrame]:

@@ -63,6 +63,7 @@ class Inputs:
     provinces: DataFrame
     rate_docs: DataFrame
     listings_scan: DataFrame | None = None
+    settled_before: datetime.datetime | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Inputs":
@@ -74,6 +75,21 @@ class Inputs:
             listings_scan=read_table(spark, data_dir, "listings"),
         )
 
+    def landed_before(self, day: datetime.date, settled_before: datetime.date | None = None) -> "Inputs":
+        """What had landed before a day began (UTC).
+
+        Crawls first fetched before ``settled_before`` may be broken without failing the load.
+        """
+        start = F.lit(day).cast("timestamp_ntz")
+        return Inputs(
+            listings=self.listings.where(F.col("landed_at") < start),
+            pages=self.pages.where(F.col("fetched_at") < start),
+            provinces=self.provinces,
+            rate_docs=self.rate_docs.where(F.col("fetched_at") < start),
+            listings_scan=None if self.listings_scan is None else self.listings_scan.where(F.col("landed_at") < start),
+            settled_before=None if settled_before is None else datetime.datetime.combine(settled_before, datetime.time()),
+        )
+
     def raw_offer_count(self) -> int:
         """Listing rows, repeats included; counted from the plain scan (file footers)."""
         return (self.listings_scan if self.listings_scan is not None else self.listings).count()
@@ -100,6 +116,12 @@ def fallback_rows_as_text(offers: DataFrame) -> DataFrame:
 RAW_REGISTRATION_COLUMNS = REGISTRATION_COLUMNS + ("source",)
 
 
+def crawls_left_out(pages: DataFrame, failed: DataFrame, settled_before: datetime.datetime | None) -> DataFrame:
+    """Those ``failed`` crawls that were first fetched before ``settled_before``, so no load fails for them."""
+    first = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("first_fetched_at"))
+    return failed.join(first, "crawl_id").where(F.col("first_fetched_at") < F.lit(settled_before).cast("timestamp_ntz"))
+
+
 def source_failover(
     pages: DataFrame,
     provinces: DataFrame,
@@ -107,6 +129,7 @@ def source_failover(
     mode: str = "strict",
     require_api_rows: bool = True,
     meta: DataFrame | None = None,
+    settled_before: datetime.datetime | None = None,
 ) -> DataFrame:
     """Choose the registration rows of a load: registry rows or offer-derived stand-ins.
 
@@ -115,7 +138,7 @@ def source_failover(
     mode uses stand-ins; fallback-only mode always uses stand-ins. With
     ``require_api_rows``, a choice without any registry row fails. ``meta`` may hold
     the already materialized :func:`parsed_pages` of ``pages``; then no body is parsed
-    again.
+    again. Failed crawls first fetched before ``settled_before`` are left out instead of counted.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -126,6 +149,8 @@ def source_failover(
         chosen = fallback_rows_as_text(offers)
     else:
         reached, failed = walk(meta) if meta is not None else paged_json_scan(pages)
+        if settled_before is not None:
+            failed = failed.join(crawls_left_out(pages, failed, settled_before).select("crawl_id"), "crawl_id", "left_anti")
         stats = reached.agg(F.coalesce(F.sum("item_count"), F.lit(0)).alias("items")).select(
             "items", failed.agg(F.count(F.lit(1))).scalar().alias("failed")
         ).first()
@@ -255,8 +280,11 @@ class WarehouseLoad:
         parsed_pages(inputs.pages).write.mode("errorifexists").parquet(meta_path)
         meta = self.spark.read.parquet(meta_path)
         chosen = source_failover(
-            inputs.pages, inputs.provinces, offers_for_fallback, self.mode, self.require_api_rows, meta
+            inputs.pages, inputs.provinces, offers_for_fallback, self.mode, self.require_api_rows, meta, inputs.settled_before
         )
+        if inputs.settled_before is not None:
+            left_out = crawls_left_out(inputs.pages, walk(meta)[1], inputs.settled_before)
+            self.store.write(left_out, STAGING, self.run_id, "crawls_left_out")
         chosen_path = self.store.path(STAGING, self.run_id, "_chosen_registrations")
         chosen.write.mode("errorifexists").parquet(chosen_path)
         chosen = self.spark.read.parquet(chosen_path)
@@ -272,8 +300,9 @@ class WarehouseLoad:
         self.counters["registry_rows_clean"] = staged.count()
         return staged, note
 
-    def publish_staging(self) -> None:
-        self.store.publish(STAGING, self.run_id)
+    def publish_staging(self, table: str | None = None) -> None:
+        """Makes this run's staging current: both tables, or only one."""
+        self.store.publish(STAGING, self.run_id, table)
 
     def export(self, offers: DataFrame, registrations: DataFrame, counts: tuple[int, int] | None = None) -> DataFrame:
         """Write both clean tables as headed CSV folders of this run and publish them.

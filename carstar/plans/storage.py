@@ -5,6 +5,8 @@ Layout under a root folder::
     staging/<run_id>/stg_offers, stg_registrations      typed clean rows of one run
     export/<run_id>/offers_clean, registrations_clean   headed CSV of one run
     versions/<run_id>/<table>                           dimensions and facts of one run
+    registrations/<run_id>/<table>                      registration fact by registry window
+    reports/<run_id>/<report>                           the dashboard's reports of one moment
     published/                                          append-only log of publications
     run_log/                                            append-only run-log events
 
@@ -29,6 +31,8 @@ from carstar.session import path_exists
 STAGING = "staging"
 EXPORT = "export"
 WAREHOUSE = "warehouse"
+REGISTRATIONS = "registrations"
+REPORTS = "reports"
 
 _PUBLISHED_SCHEMA = T.StructType(
     [
@@ -68,17 +72,18 @@ class Store:
     def run_log_path(self) -> str:
         return f"{self.root}/run_log"
 
-    def publish(self, kind: str, run_id: int) -> None:
-        row = [(kind, int(run_id), now())]
+    def publish(self, kind: str, run_id: int, table: str | None = None) -> None:
+        """Makes a run's tables of a kind current, or only one ``table``."""
+        row = [(kind if table is None else f"{kind}/{table}", int(run_id), now())]
         self.spark.createDataFrame(row, _PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(self.published_path)
 
-    def current(self, kind: str) -> int | None:
-        """The latest published run of a kind, or None."""
+    def current(self, kind: str, table: str | None = None) -> int | None:
+        """The latest published run of a kind (or of one of its tables), or None."""
         if not path_exists(self.spark, self.published_path):
             return None
         row = (
             self.spark.read.schema(_PUBLISHED_SCHEMA).parquet(self.published_path)
-            .where(F.col("kind") == kind)
+            .where(F.col("kind").isin(kind, f"{kind}/{table}"))
             .agg(F.max(F.struct("published_at", "run_id")).alias("m"))
             .first()
         )
@@ -86,7 +91,7 @@ class Store:
 
     def read(self, kind: str, table: str, run_id: int | None = None) -> DataFrame:
         """A table of the given run, or of the current published run."""
-        rid = self.current(kind) if run_id is None else run_id
+        rid = self.current(kind, table) if run_id is None else run_id
         if rid is None:
             raise FileNotFoundError(f"nothing published yet for {kind} under {self.root}")
         return self.spark.read.parquet(self.path(kind, rid, table))
