@@ -53,8 +53,7 @@ def _pages(spark, data_dir) -> DataFrame:
 
 
 def _filled_items(spark, data_dir) -> DataFrame:
-    items, _ = load.registry_rows(_pages(spark, data_dir), read_table(spark, data_dir, "province_codes"))
-    return items
+    return load.registry_rows(_pages(spark, data_dir), read_table(spark, data_dir, "province_codes"))
 
 
 def _clean_registrations(spark, data_dir) -> DataFrame:
@@ -218,7 +217,9 @@ def csv_scan_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_contract(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Lines of delivered offer files that carry all required columns; stores the list of rejected files."""
-    rows, rejected = offer_files.csv_contract(read_table(spark, data_dir, "csv_files", spread_out=True))
+    path = f"{scratch_root(spark, 'offer_files')}/decoded"
+    offer_files.decode_files(read_table(spark, data_dir, "csv_files", spread_out=True)).write.parquet(path)
+    rows, rejected = offer_files.check_columns(spark.read.parquet(path))
     _store_report(rejected, "rejected_files", report_dir)
     return rows
 

@@ -30,7 +30,7 @@ from carstar.operators.star import build_dimensions, fact_offers, fact_registrat
 from carstar.plans.runlog import COUNTERS, append_events, event_rows
 from carstar.plans.storage import EXPORT, STAGING, WAREHOUSE, Store, new_run_id, now
 from carstar.sources.rates import fx_rates_scan
-from carstar.sources.registry import flatten_items, flatten_parsed, paged_json_scan, parsed_pages, walk
+from carstar.sources.registry import flatten_parsed, json_flatten_aliases, parsed_pages, stored_pages, walk
 from carstar.sources.tables import read_table
 
 MODES = ("strict", "lenient", "fallback_only")
@@ -95,11 +95,9 @@ class Inputs:
         return (self.listings_scan if self.listings_scan is not None else self.listings).count()
 
 
-def registry_rows(pages: DataFrame, provinces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Flattened registry items with provinces filled, and the failed crawls."""
-    reached, failed = paged_json_scan(pages)
-    items = fill_region_from_code(flatten_items(pages, reached), provinces)
-    return items, failed
+def registry_rows(pages: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Flattened registry items with provinces filled."""
+    return fill_region_from_code(json_flatten_aliases(pages), provinces)
 
 
 def fallback_rows_as_text(offers: DataFrame) -> DataFrame:
@@ -148,7 +146,8 @@ def source_failover(
     if mode == "fallback_only":
         chosen = fallback_rows_as_text(offers)
     else:
-        reached, failed = walk(meta) if meta is not None else paged_json_scan(pages)
+        meta = stored_pages(pages) if meta is None else meta
+        reached, failed = walk(meta)
         if settled_before is not None:
             failed = failed.join(crawls_left_out(pages, failed, settled_before).select("crawl_id"), "crawl_id", "left_anti")
         stats = reached.agg(F.coalesce(F.sum("item_count"), F.lit(0)).alias("items")).select(
@@ -156,8 +155,7 @@ def source_failover(
         ).first()
         usable = stats["items"] > 0 and stats["failed"] == 0
         if usable:
-            flat = flatten_parsed(meta, reached) if meta is not None else flatten_items(pages, reached)
-            items = fill_region_from_code(flat, provinces)
+            items = fill_region_from_code(flatten_parsed(meta, reached), provinces)
             chosen = items.select(*RAW_REGISTRATION_COLUMNS)
             has_api_rows = True
         elif mode == "strict":

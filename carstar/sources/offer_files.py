@@ -71,34 +71,32 @@ def decode_files(files: DataFrame) -> DataFrame:
     return files.select("file_name", "landed_at", encoding.alias("encoding"), text.alias("text"))
 
 
-def header_width(decoded: DataFrame) -> int:
-    """An upper bound of the number of header fields over all files (at least one)."""
-    first_line = F.substring_index(F.col("text"), "\n", 1)
-    row = decoded.agg(F.max(F.size(F.split(first_line, ",", -1))).alias("w")).first()
-    return max(int(row["w"] or 1), 1)
+#: One field of a line that starts with a comma: quoted, with doubled quotes inside, or up to the next comma.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
-def _field_array(line: Column, width: int) -> Column:
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+def split_line(line: Column) -> Column:
+    """The fields of a CSV line, however many it has, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.transform(
+        fields,
+        lambda f: F.when(f.rlike(r'(?s)^".*"$'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
 
 
 def _missing_to_null(v: Column) -> Column:
     return F.when((v == "") | v.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(v)
 
 
-def split_files(decoded: DataFrame, width: int | None = None) -> DataFrame:
+def split_files(decoded: DataFrame) -> DataFrame:
     """Split decoded files into a header and numbered lines, one row per file.
 
-    Lines end at LF with a preceding CR removed. ``header`` is the parsed first line;
-    ``lines`` holds ``(line_no, text)`` for every later non-empty line.
+    Lines end at LF with a preceding CR removed. ``header`` holds the names of the first line,
+    NULL where one is empty; ``lines`` holds ``(line_no, values)`` for every later non-empty line.
     """
-    if width is None:
-        width = header_width(decoded)
     lines = F.split(F.col("text"), "\n", -1)
     numbered = F.transform(
-        lines, lambda s, i: F.struct((i + 1).alias("line_no"), F.regexp_replace(s, "\r$", "").alias("line"))
+        lines, lambda s, i: F.struct((i + 1).cast("int").alias("line_no"), F.regexp_replace(s, "\r$", "").alias("line"))
     )
     header_line = F.regexp_replace(F.element_at(lines, 1), "\r$", "")
     body = F.filter(numbered, lambda e: (e["line_no"] > 1) & (e["line"] != ""))
@@ -106,76 +104,51 @@ def split_files(decoded: DataFrame, width: int | None = None) -> DataFrame:
         "file_name",
         "landed_at",
         "encoding",
-        _field_array(header_line, width).alias("header"),
-        body.alias("lines"),
-        F.lit(width).alias("width"),
+        F.transform(split_line(header_line), lambda name: F.nullif(name, F.lit(""))).alias("header"),
+        F.transform(body, lambda e: F.struct(e["line_no"].alias("line_no"), split_line(e["line"]).alias("values"))).alias("lines"),
     )
 
 
-def _fields_map(header: Column, values: Column, width: int) -> Column:
+def _fields_map(header: Column, values: Column) -> Column:
     """Header name to field text, first occurrence of a name winning."""
-    entries = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.struct(
-            F.element_at(header, i + 1).alias("key"),
-            _missing_to_null(F.element_at(values, i + 1)).alias("value"),
-        ),
-    )
-    kept = F.filter(
-        entries,
-        lambda e, i: e["key"].isNotNull() & (F.array_position(header, e["key"]) == i + 1),
-    )
+    entries = F.transform(header, lambda name, i: F.struct(name.alias("key"), _missing_to_null(F.get(values, i)).alias("value")))
+    kept = F.filter(entries, lambda e, i: e["key"].isNotNull() & (F.array_position(header, e["key"]) == i + 1))
     return F.map_from_entries(kept)
 
 
-def _parsed_lines(width: int) -> Column:
-    """Each line's number and its fields as an array, parsed once per line."""
-    return F.transform(
-        F.col("lines"),
-        lambda l: F.struct(l["line_no"].alias("line_no"), _field_array(l["line"], width).alias("values")),
-    )
-
-
-def scan_lines(split: DataFrame, width: int) -> DataFrame:
+def scan_lines(split: DataFrame) -> DataFrame:
     """One row per data line: ``file_name, line_no, encoding, fields``.
 
     Lines are parsed inside their file's row and then unnested with ``inline``; the
     generator keeps later filters from being pushed into the parsing expressions.
     """
     per_line = F.transform(
-        _parsed_lines(width),
-        lambda x: F.struct(
-            x["line_no"].cast("int").alias("line_no"),
-            _fields_map(F.col("header"), x["values"], width).alias("fields"),
-        ),
+        "lines", lambda x: F.struct(x["line_no"].alias("line_no"), _fields_map(F.col("header"), x["values"]).alias("fields"))
     )
     return split.select("file_name", "encoding", F.inline(per_line)).select("file_name", "line_no", "encoding", "fields")
 
 
-def _required_rows(required, width: int) -> Column:
+def _required_rows(required) -> Column:
     """Each line's required fields by header position, NULL for missing values."""
-    positions = {r: F.array_position(F.col("header"), r) for r in required}
+    places = {r: (F.array_position(F.col("header"), r) - 1).cast("int") for r in required}
     return F.transform(
-        _parsed_lines(width),
+        "lines",
         lambda x: F.struct(
-            x["line_no"].cast("int").alias("line_no"),
-            *[_missing_to_null(F.element_at(x["values"], positions[r].cast("int"))).alias(r) for r in required],
+            x["line_no"].alias("line_no"), *[_missing_to_null(F.get(x["values"], places[r])).alias(r) for r in required]
         ),
     )
 
 
 def csv_scan_encodings(files: DataFrame) -> DataFrame:
     """Decode every delivered file and split it into header-named fields per line."""
-    decoded = decode_files(files)
-    width = header_width(decoded)
-    return scan_lines(split_files(decoded, width), width)
+    return scan_lines(split_files(decode_files(files)))
 
 
 def missing_columns(header: Column, required=OFFER_FIELDS) -> Column:
     """The required names absent from a header, in required order.
 
-    The header array is padded with NULLs to the widest header, and ``array_contains``
-    answers NULL rather than false when a NULL is present, so NULLs are dropped first.
+    Empty names are NULL, and ``array_contains`` answers NULL rather than false when a NULL is
+    present, so NULLs are dropped first.
     """
     req = F.array(*[F.lit(r) for r in required])
     names = F.array_compact(header)
@@ -189,12 +162,13 @@ def csv_contract(files: DataFrame, required=OFFER_FIELDS) -> tuple[DataFrame, Da
     required fields as text and ``source = 'csv_offers'``, and one row per rejected
     file with the names it lacks.
     """
-    decoded = decode_files(files)
-    width = header_width(decoded)
-    split = split_files(decoded, width).withColumn("missing", missing_columns(F.col("header"), required))
+    return check_columns(decode_files(files), required)
+
+
+def check_columns(decoded: DataFrame, required=OFFER_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """:func:`csv_contract` over files that are decoded already."""
+    split = split_files(decoded).withColumn("missing", missing_columns(F.col("header"), required))
     rejected = split.where(F.size("missing") > 0).select("file_name", "landed_at", "missing")
     accepted = split.where(F.size("missing") == 0).drop("missing")
-    rows = accepted.select("file_name", F.inline(_required_rows(required, width))).withColumn(
-        "source", F.lit("csv_offers")
-    )
+    rows = accepted.select("file_name", F.inline(_required_rows(required))).withColumn("source", F.lit("csv_offers"))
     return rows, rejected

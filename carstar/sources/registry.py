@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carstar.session import scratch_root
+
 MAX_PAGES = 20
 
 # Attribute keys of a registry item, per output field, in priority order.
@@ -235,10 +237,21 @@ def flatten_items(pages: DataFrame, reached: DataFrame) -> DataFrame:
     return _item_rows(exploded)
 
 
+def stored_pages(pages: DataFrame) -> DataFrame:
+    """:func:`parsed_pages` in a new scratch folder.
+
+    Bodies are parsed once and stay where they are read; later joins only move their fields.
+    """
+    path = f"{scratch_root(pages.sparkSession, 'registry')}/parsed_pages"
+    parsed_pages(pages).write.parquet(path)
+    return pages.sparkSession.read.parquet(path)
+
+
 def json_flatten_aliases(pages: DataFrame) -> DataFrame:
     """Registry items of all reached pages, with the page's request code."""
-    reached, _ = paged_json_scan(pages)
-    return flatten_items(pages, reached)
+    parsed = stored_pages(pages)
+    reached, _ = walk(parsed)
+    return flatten_parsed(parsed, reached)
 
 
 # Reference SQL (DuckDB, over ``registration_pages``): usable fetches, the kept fetch per

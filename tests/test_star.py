@@ -52,7 +52,7 @@ def test_fact_upsert_replaces_and_is_idempotent(spark, listings):
     assert len(merged) + new.count() == once.count()
 
 
-def test_incremental_load_equals_daily_upserts(spark, listings):
+def test_incremental_load_equals_daily_upserts(spark, listings, scratch):
     days = sorted(r[0] for r in listings.select(F.to_date("landed_at")).distinct().collect())
     sample = days[:12]
     subset = listings.where(F.to_date("landed_at").isin(sample))
@@ -61,7 +61,9 @@ def test_incremental_load_equals_daily_upserts(spark, listings):
         batch = _fact(spark, subset.where(F.to_date("landed_at") == day)).withColumn("last_batch_date", F.lit(day))
         fact = batch if fact is None else star.fact_upsert(fact, batch)
         fact = spark.createDataFrame(fact.collect(), fact.schema)
-    got = incremental.incremental_offer_load(subset).select(*incremental.INCREMENTAL_COLUMNS)
+    history = incremental.OfferHistory(spark, scratch)
+    history.load(subset)
+    got = history.fact().select(*incremental.INCREMENTAL_COLUMNS)
     assert _rows(got) == _rows(fact.select(*incremental.INCREMENTAL_COLUMNS))
 
 
