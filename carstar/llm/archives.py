@@ -36,22 +36,27 @@ _BATCH_BYTES = 4 << 20
 
 
 def read_arc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and content of each record of an ARC archive, without its version block."""
+    """Header fields and content of each record of an ARC archive, without its version block.
+
+    The number of fields follows from the version block, so a URL may hold spaces. A line that is
+    no record header, as after a damaged record, is skipped.
+    """
     at, fields = 0, []
     while at < len(content):
         end = content.find(b"\n", at)
         line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").strip()
         at = end + 1 if end >= 0 else len(content)
-        if not line:
-            continue  # the empty line between records
-        length = int(line.rsplit(" ", 1)[1])
-        body = content[at : at + length]
-        at += length
-        if line.startswith("filedesc:"):
+        length = re.search(r" (\d+)$", line)
+        values = line.rsplit(" ", len(fields) - 1) if fields else []
+        about = line.startswith("filedesc:")
+        if length is None or not (about or len(values) == len(fields) > 1):
+            continue  # also the empty line between records
+        body = content[at : at + int(length[1])]
+        at += int(length[1])
+        if about:
             fields = body.split(b"\n")[1].decode().split()
-            continue
-        values = line.split(" ")
-        yield dict(zip(fields, values, strict=True)), body
+        else:
+            yield dict(zip(fields, values, strict=True)), body
 
 
 def payload_digest(payload: bytes) -> str:

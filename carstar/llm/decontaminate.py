@@ -179,18 +179,33 @@ def mark_leaks(
     byte offsets into the text).
     """
     name = spare_name(documents, "leaks")
+    return _marked(documents, items, name, window, block_words), name
+
+
+def _marked(documents: DataFrame, items: DataFrame, name: str, window: int, block_words: int, finish=None) -> DataFrame:
+    """``documents`` with their leaks in column ``name``.
+
+    ``finish`` takes the marked batches and returns batches with the columns of ``documents``. It
+    runs in the same Python workers as the last pass, so a task never needs two of them.
+    """
     span = "struct<word: long, word_end: long, byte: long, byte_end: long>"
     marked = documents.withColumn(
         name, F.expr(f"cast(null as struct<n_words: long, n_hit: long, items: array<string>, spans: array<{span}>>)")
     )
-    spark = documents.sparkSession
-    for k, automaton in enumerate(_item_blocks(items, window, block_words)):
-        if k:
-            checkpoint_dir(spark)
-            marked = marked.checkpoint()
-        shared = spark.sparkContext.broadcast(automaton)
-        marked = marked.mapInArrow(_marker(shared, name), marked.schema)
-    return marked, name
+    blocks = _item_blocks(items, window, block_words)
+    automaton = next(blocks)
+    while automaton is not None:
+        following = next(blocks, None)
+        mark = _marker(documents.sparkSession.sparkContext.broadcast(automaton), name)
+        if following is not None:
+            checkpoint_dir(documents.sparkSession)
+            marked = marked.mapInArrow(mark, marked.schema).checkpoint()
+        elif finish is None:
+            marked = marked.mapInArrow(mark, marked.schema)
+        else:
+            marked = marked.mapInArrow(lambda batches, mark=mark: finish(mark(batches)), documents.schema)
+        automaton = following
+    return marked
 
 
 def _marker(shared, name: str):
@@ -241,21 +256,21 @@ def remove_leaks(
     A document of which more than ``max_coverage`` of the words leak is dropped; from others
     the passages are cut out. Texts without leaks stay as they are, byte for byte.
     """
-    marked, name = mark_leaks(documents, items, window, block_words)
-    kept = marked.where(F.col(name)["n_hit"] <= max_coverage * F.col(name)["n_words"])
+    name = spare_name(documents, "leaks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaks, texts = batch[name].field("spans").to_pylist(), batch["text"].to_pylist()
-            for row, spans in enumerate(leaks):
-                if spans:
+            leaks, texts = batch[name].to_pylist(), batch["text"].to_pylist()
+            for row, leak in enumerate(leaks):
+                if leak["spans"]:
                     data = texts[row].encode()
-                    edges = [0, *(x for s in spans for x in (s["byte"], s["byte_end"])), len(data)]
+                    edges = [0, *(x for s in leak["spans"] for x in (s["byte"], s["byte_end"])), len(data)]
                     texts[row] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns([name])
+            clean = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns([name])
+            yield clean.filter(pa.array([leak["n_hit"] <= max_coverage * leak["n_words"] for leak in leaks], pa.bool_()))
 
-    return kept.mapInArrow(cut, documents.schema)
+    return _marked(documents, items, name, window, block_words, cut)
 
 
 def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:

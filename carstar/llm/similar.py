@@ -375,14 +375,14 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 
     Of rows that repeat an id and its text, one stays. Rows without an id all stay.
     """
-    hashed = spare_name(documents, "text_hash")
+    hashed, kept_id, kept_hash = (spare_name(documents, name) for name in ("text_hash", "kept_id", "kept_hash"))
     kept = (
         similar_components(documents).where("doc_id is not null").withColumn("alone", F.expr("if(n_shingles = 0, text_hash, null)"))
         .groupBy("component_id", "alone").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
-        .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+        .select(F.col("kept.doc_id").alias(kept_id), F.col("kept.text_hash").alias(kept_hash))
     )
     named = documents.where("doc_id is not null").withColumn(hashed, F.xxhash64("text"))
-    stay = named.join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.col(hashed) == F.col("kept_hash")), "left_semi")
+    stay = named.join(kept, (F.col("doc_id") == F.col(kept_id)) & (F.col(hashed) == F.col(kept_hash)), "left_semi")
     return stay.dropDuplicates(["doc_id", hashed]).drop(hashed).union(documents.where("doc_id is null"))
 
 

@@ -192,7 +192,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
         .where("toxic = most and toxic in (0, 1)").select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int"))
         .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_labelled)
     )
-    labelled = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
 
     def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
