@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carstar.functions.numbers import PRICE_TYPE, cents, round_ratio
+from carstar.operators.cleanse import CLEAN_OFFERS_SQL
 from carstar.operators.ranking import join_counted
 
 PEERS = ("brand", "model", "year")
@@ -50,3 +51,15 @@ def offer_price_position(offers: DataFrame) -> DataFrame:
     """
     placed = join_counted(offers, price_table(offers), [*PEERS, "price_in_pln"], "same_price")
     return placed.select("source_file", "line_no", *PEERS, "price_in_pln", "peer_count", "cheaper_count", "mean_price")
+
+
+# Reference SQL (DuckDB, over ``listings``): every clean offer ranked among all its peers.
+PRICE_POSITION_SQL = f"""
+WITH o AS ({CLEAN_OFFERS_SQL})
+SELECT source_file, line_no, brand, model, year, price_in_pln, count(*) OVER peers AS peer_count,
+       rank() OVER (PARTITION BY brand, model, year ORDER BY price_in_pln) - 1 AS cheaper_count,
+       CAST(CAST((2 * sum(CAST(price_in_pln * 100 AS HUGEINT)) OVER peers + count(*) OVER peers) // (2 * count(*) OVER peers)
+                 AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(12, 2)) AS mean_price
+FROM o
+WINDOW peers AS (PARTITION BY brand, model, year)
+"""

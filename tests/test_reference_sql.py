@@ -12,6 +12,7 @@ from carstar import jobs
 from carstar.functions.numbers import LISTING_INTEGERS_SQL, LISTING_PRICES_SQL
 from carstar.operators.currency import ENRICHED_OFFERS_SQL, RESOLVED_RATES_SQL
 from carstar.operators.reports import REPORT_SQL
+from carstar.operators.positions import PRICE_POSITION_SQL
 from carstar.plans.incremental import INCREMENTAL_FACT_SQL
 from carstar.plans.load import LOAD_SQL
 from carstar.plans.runlog import RUN_LOG_STATE_SQL, STOPPED_RUNS_SQL
@@ -66,6 +67,7 @@ CASES = [
     ("calendar_parts", jobs.calendar_parts, REGISTRATION_CALENDAR_SQL),
     ("currency_enrich", jobs.currency_enrich, ENRICHED_OFFERS_SQL),
     ("source_failover", jobs.source_failover, CHOSEN_REGISTRY_ROWS_SQL),
+    ("offer_price_position", jobs.offer_price_position, PRICE_POSITION_SQL),
     ("incremental_offer_load", jobs.incremental_offer_load, INCREMENTAL_FACT_SQL),
     ("daily_offer_counts_stream", jobs.daily_offer_counts_stream, DAILY_OFFER_COUNTS_SQL),
 ] + [(name, getattr(jobs, name), sql) for name, sql in {**REPORT_SQL, **DASHBOARD_SQL, **LOAD_SQL}.items()]
