@@ -720,8 +720,10 @@ def distinct_models_by_brand_approx(spark: SparkSession, data_dir: str) -> DataF
 
 def price_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices of later offers predicted from earlier offers."""
+    path = f"{scratch_root(spark, 'price_model')}/offers"
     offers = cleanse.clean_offers(_listings(spark, data_dir), carry=("scraped_at",))
-    return estimates.price_estimate_model(offers)
+    offers.select("source_file", "line_no", "brand", "model", "year", "mileage", "price_in_pln", "scraped_at").write.parquet(path)
+    return estimates.price_estimate_model(spark.read.parquet(path))
 
 
 # -- streaming -----------------------------------------------------------------

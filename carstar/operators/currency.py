@@ -98,7 +98,7 @@ def staged_exchange_rates(staged_offers: DataFrame) -> DataFrame:
     both = staged_offers.where(
         F.col("exchange_rate_eur").isNotNull() & F.col("exchange_rate_usd").isNotNull()
     )
-    n = F.count(F.lit(1))
+    n = F.count(F.lit(1)) * 10000
     eur = round_ratio(F.sum(F.col("exchange_rate_eur") * 10000), n, 4)
     usd = round_ratio(F.sum(F.col("exchange_rate_usd") * 10000), n, 4)
     return both.agg(
