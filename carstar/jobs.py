@@ -31,6 +31,7 @@ REGISTRATION_OUTPUT = ("page_id", "item_index") + cleanse.REGISTRATION_COLUMNS +
 ENRICHED_OUTPUT = ("source_file", "line_no") + currency.ENRICHED_COLUMNS
 
 _ROOTS: dict[tuple[str, str], str] = {}
+_LOADED: set[str] = set()  # roots with a published version; versions never go away
 _LOADING = threading.Lock()
 
 
@@ -81,10 +82,11 @@ def loaded_store(spark: SparkSession, data_dir: str) -> Store:
     """The warehouse of ``data_dir``, with a published version."""
     with _LOADING:
         store = warehouse_store(spark, data_dir)
-        if store.current(WAREHOUSE) is None:
+        if store.root not in _LOADED and store.current(WAREHOUSE) is None:
             result = load.WarehouseLoad(spark, store.root).run(load.Inputs.read(spark, data_dir))
             if result.status != "SUCCESS":
                 raise RuntimeError(f"warehouse load failed: {result.notes}")
+        _LOADED.add(store.root)
     return store
 
 
@@ -318,7 +320,10 @@ def report_in_currency(spark: SparkSession, data_dir: str, currency_code: str =
 def etl_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load, as a new version of the warehouse; returns the run's final log row."""
     run = load.WarehouseLoad(spark, warehouse_store(spark, data_dir).root)
-    return run.result_frame(run.run(load.Inputs.read(spark, data_dir)))
+    result = run.run(load.Inputs.read(spark, data_dir))
+    if result.status == "SUCCESS":
+        _LOADED.add(run.store.root)
+    return run.result_frame(result)
 
 
 def scheduled_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
