@@ -147,6 +147,25 @@ def test_large_groups_gather_in_few_shards(spark):
     assert set(collections.Counter(r.shard for r in got).values()) == {300}
 
 
+def test_groups_change_places_between_full_shards(spark):
+    """Every text occurs twice or three times, so no shard has room of its own to give."""
+    rows = [(i, f"pair {i // 2}" if i < 8000 else f"three {i // 3}") for i in range(14000)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=10).collect()
+    assert sorted((r.shard, r.slot) for r in got) == [(shard, slot) for shard in range(10) for slot in range(1400)]
+    places = collections.defaultdict(set)
+    for r in got:
+        places[rows[r.doc_id][1]].add(r.shard)
+    assert sum(len(shards) > 1 for shards in places.values()) < len(places) / 100
+
+
+def test_refused_moves_send_documents_back(spark):
+    held = "unit long, shard int, held long, target int, portion int"
+    swap = [(1, 0, 5, 1, 0), (2, 1, 5, 0, 0)]  # two full shards change places
+    assert sharding._admitted(spark.createDataFrame(swap, held), [10, 10], 10)[1] == [10, 10]
+    last, load = sharding._admitted(spark.createDataFrame(swap[:1], held), [10, 10], 10)
+    assert last[1] == -1 and load == [10, 10]
+
+
 def test_cascade_is_exact_for_all_keys(spark):
     keys = spark.range(5000).selectExpr("cast(id as string) as key")
     listed = keys.where("key % 9 = 0")
