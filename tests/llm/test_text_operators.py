@@ -233,9 +233,39 @@ def test_pages_of_a_host_may_have_different_templates(spark):
     ("<article><p>One</p><div id=comments><article class=comment>reader</article></div></article>", "One"),
 ])
 def test_names_around_an_article_do_not_remove_it(page, text):
-    assert pages.article_text(page, {p for p in pages.page_stream(page) if pages.place_kind(p)}) == text
+    assert pages.article_text(page) == text
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<article><p class=notice>Note<p>One<div>Two</div></article>", "One\n\nTwo"),
+    ("<section class=social><p>One</p></section>", "One"),
+    ("<div><p data-id=comments>One</p></div>", "One"),
+    ("<p title='a > b'>One</p><p title=it's>Two</p>", "One\n\nTwo"),
+])
+def test_odd_markup(page, text):
+    assert pages.article_text(page) == text
 
 
 def test_wrappers_fold_repeats_and_add_optional_parts():
     assert pages.fold_repeats(["a", "b", "a", "b", "c", "c"]) == ["a", "b", "c"]
-    assert pages.align(["a", "c"], ["a", "b", "c"]) == ["a", "b", "c"]
+    a, b, c = (pages.Slot(place, number, 7) for number, place in enumerate("abc", 1))
+    assert pages.align([a, c], [x._replace(page=8) for x in (a, b, c)]) == [a._replace(page=0), b._replace(page=8), c._replace(page=0)]
+    others = [pages.Slot("b", 10 + i, 8) for i in range(3)]
+    assert pages.align([a, b, c], [a, *others, c]) == [a, pages.Slot("b", 0, 0), c]
+
+
+def test_the_wrapper_finds_articles_without_telling_names(spark):
+    """Menu, legal line and readers' comments look like the article; only other pages tell them apart."""
+    def page(i):
+        comments = "".join(f"<div class=k3><b>Reader {i} {j}</b><p>Reply {i} {j}</p></div>" for j in range(i % 3))
+        return (
+            f"<body><div><ul><li>Home</li><li>News</li></ul></div>{'<div>We use cookies</div>' if i % 2 else ''}"
+            f"<div><h1>Title {i}</h1><p>Text {i}</p><p>A passage of all pages</p></div><div>{comments}</div><div>All rights reserved</div>"
+        )
+
+    rows = [(i, "http://a/", page(i)) for i in range(24)] + [(i, "http://a/", page(5)) for i in (24, 25)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    got = {r.page_id: r.text for r in pages.extract_articles(table).collect()}
+    want = {i: f"Title {n}\n\nText {n}\n\nA passage of all pages" for i, n in [*enumerate(range(24)), (24, 5), (25, 5)]}
+    assert got == want
+    assert pages.article_text(page(5)) != want[5]
