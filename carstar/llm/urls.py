@@ -7,8 +7,9 @@ if the first filter that doesn't know it has an even number. Because all hosts o
 part in building the cascade, the answer is exact for each of them, and looking up a page takes no
 join.
 
-Filters become literals of the query, so a list of more than ``MAX_LISTED`` hosts is joined
-instead. Null urls and those without ``://`` have an empty host and path; no rule fits them. A host
+Filters become literals of the query. To bound them, hosts are dealt over as many cascades as their
+list needs, at ``KEYS_PER_CASCADE`` listed hosts each, by a hash. One cascade after the other judges its
+pages, and only its own filters are held meanwhile. Null urls and those without ``://`` have an empty host and path; no rule fits them. A host
 outside the corpus that built a cascade may be misjudged.
 """
 
@@ -19,9 +20,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carstar.session import checkpoint_dir
 from carstar.sources.tables import read_table
 
-MAX_LISTED = 1_000_000
+KEYS_PER_CASCADE = 1_000_000
 BITS_PER_KEY, HASHES = 10, 4
 
 #: Verdict by host and path. A rule holds for its host, all subdomains and all longer paths.
@@ -91,22 +93,24 @@ class BloomCascade:
         return F.coalesce(answer, F.lit(False))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str] = RULES, max_listed: int = MAX_LISTED) -> DataFrame:
+def judge_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str] = RULES, keys_per_cascade: int = KEYS_PER_CASCADE) -> DataFrame:
     """Per row: ``page_id``, ``host``, ``path``, the fitting ``rule`` and the ``verdict``.
 
     ``listed`` has the blocked hosts as ``key``.
     """
+    checkpoint_dir(pages.sparkSession)
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
-    if listed.count() <= max_listed:
-        blocked = BloomCascade(listed, split.select(F.col("host").alias("key"))).contains(F.col("host"))
-    else:
-        split = split.join(listed.select(F.col("key").alias("listed_key")).distinct(), F.col("host") == F.col("listed_key"), "left")
-        blocked = F.col("listed_key").isNotNull()
+    cascades = max(1, -(-listed.count() // keys_per_cascade))
+    judged = []
+    for number in range(cascades):
+        keys, hosts, own = (df.where(F.pmod(F.xxhash64(key), F.lit(cascades)) == number) for df, key in ((listed, "key"), (split.select(F.col("host").alias("key")), "key"), (split, "host")))
+        judged.append(own.withColumn("blocked", BloomCascade(keys, hosts).contains(F.col("host"))).checkpoint())
+    split = reduce(DataFrame.union, judged)
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items())) if rules else F.lit(None)
     return split.withColumn("rule", rule).select(
-        "page_id", "host", "path", "rule", F.coalesce(by_rule, F.when(blocked, "block").otherwise("allow")).alias("verdict")
+        "page_id", "host", "path", "rule", F.coalesce(by_rule, F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict")
     )
 
 
