@@ -16,6 +16,21 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def most_common(df: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the highest ``count``, at most ``most``; rows with nearly equal counts come or go together.
+
+    A histogram finds the least count, so no task sends rows to the driver that don't make it.
+    """
+    step = F.floor(F.log2(count) * 16)
+    least, rows = None, 0
+    for row in df.where(F.col(count) > 0).groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        rows += row["n"]
+        if rows > most:
+            break
+        least = row["step"]
+    return df.where((F.col(count) > 0) & (step >= least)) if least is not None else df.limit(0)
+
+
 def may_be_in(key: Column, keys: DataFrame) -> Column:
     """False for most values of ``key`` that the only column of ``keys`` doesn't have, else true.
 

@@ -37,11 +37,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carstar.llm.components import connected_components
-from carstar.llm.frames import may_be_in, spare_name
+from carstar.llm.frames import may_be_in, most_common, spare_name
 from carstar.llm.words import SPACED, Slab, find_words, mix, slabs, window_hashes
 from carstar.session import checkpoint_dir
 from carstar.sources.tables import read_table
@@ -51,6 +52,8 @@ SHINGLE_WORDS = 5
 COMMON_SHINGLES = 200_000
 #: Similar documents compared with one copy of their partner's text.
 PARTNERS_PER_TEXT = 256
+#: Texts that a task unpacks at once.
+UNPACKED_TEXTS = 500
 #: Numbers of 64 parity bits kept for each set.
 PARITY_WORDS = 16
 #: Heads that a group of documents with the same entries is compared with.
@@ -254,22 +257,31 @@ def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) ->
 def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` of sets (``head``, ``other``) with the number of shingles both have.
 
-    Texts travel to the text of their pair's head. A head with many partners is sent to several
-    tasks, each with a share of the partners.
+    Texts travel, compressed, to the text of their pair's head. A head with many partners is sent to
+    several tasks, each with a share of the partners.
     """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            packed = [packer.compress(text.as_buffer()) for text in batch["text"].cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["of_doc"], pa.array(packed, pa.binary())], names=["of_doc", "packed"])
+
     parts = pairs.groupBy("head").agg((F.floor(F.count("*") / PARTNERS_PER_TEXT) + 1).alias("parts"))
     others = pairs.join(parts, "head").select("head", F.pmod(F.xxhash64("other"), "parts").alias("part"), F.col("other").alias("set_id"))
     heads = parts.select("head", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("head").alias("set_id"))
     wanted = others.union(heads).join(sets.select("set_id", F.col("doc_id").alias("of_doc")), "set_id")
-    named = documents.select(F.col("doc_id").cast("long").alias("of_doc"), "text")
-    texts = wanted.join(named.where(may_be_in(F.col("of_doc"), wanted.select("of_doc"))), "of_doc")
+    named = documents.select(F.col("doc_id").cast("long").alias("of_doc"), "text").where("text is not null")
+    packed = named.where(may_be_in(F.col("of_doc"), wanted.select("of_doc"))).mapInArrow(pack, "of_doc long, packed binary")
+    texts = wanted.join(packed, "of_doc")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, own = None, np.zeros(0, np.uint64)
-        for batch in batches:
+        packer = zstandard.ZstdDecompressor()
+        for batch in (whole.slice(at, UNPACKED_TEXTS) for whole in batches for at in range(0, len(whole), UNPACKED_TEXTS)):
             rows = []
             heads, names = batch["head"].to_pylist(), batch["set_id"].to_pylist()
-            for slab in slabs(batch["text"]):
+            for slab in slabs(pa.array([packer.decompress(text.as_buffer()) for text in batch["packed"]], pa.large_binary())):
                 for row, shingles in enumerate(shingle_sets(slab), slab.first):
                     if not len(shingles) or set_id(shingles) != names[row]:
                         continue  # another text under the same document id
@@ -281,7 +293,7 @@ def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFr
             columns = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["head", "other", "shared", "head_size", "size"])
 
-    dealt = texts.select("head", "part", "set_id", "text").repartition("head", "part")
+    dealt = texts.select("head", "part", "set_id", "packed").repartition("head", "part")
     return (
         dealt.sortWithinPartitions("head", "part", F.col("set_id") != F.col("head"))
         .mapInArrow(compare, "head long, other long, shared long, head_size long, size long")
@@ -298,10 +310,7 @@ def similar_components(documents: DataFrame) -> DataFrame:
     checkpoint_dir(documents.sparkSession)
     described = _describe(documents).checkpoint()
     rows = described.where("shingle is null").select("doc_id", "text_hash", "n_shingles", "set_id")
-    common = (
-        described.where("shingle is not null").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-        .orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).collect()
-    )
+    common = most_common(described.where("shingle is not null").groupBy("shingle").agg(F.sum("texts").alias("texts")), "texts", COMMON_SHINGLES).collect()
     shingle = np.array([r[0] for r in common], np.int64).view(np.uint64)
     order = np.argsort(shingle)
     counts = np.array([r[1] for r in common], np.int64)[order]
