@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from carstar.llm.frames import most_common
 from carstar.llm.tokens import SPACE, default_model
 from carstar.llm.words import SPACED, find_words, slabs
 from carstar.session import checkpoint_dir
@@ -163,7 +164,7 @@ def score_documents(documents: DataFrame, training: Column, model_file: str) ->
             yield pa.RecordBatch.from_arrays([batch["key"], batch["count"], batch["total"], pa.array(scores, pa.float64())], names=["key", "count", "total", "log"])
 
     weighed = words.select("key", "count", "total", "word").mapInArrow(weigh, "key long, count long, total long, log double").checkpoint()
-    frequent = weighed.orderBy(F.desc("total"), "key").limit(FREQUENT_WORDS).select("key", "count", "log").toPandas().sort_values("key")
+    frequent = most_common(weighed, "total", FREQUENT_WORDS).select("key", "count", "log").toPandas().sort_values("key")
     table = context.broadcast((frequent["key"].to_numpy(), frequent["count"].to_numpy(), frequent["log"].to_numpy()))
     del frequent
 
@@ -193,7 +194,7 @@ def score_documents(documents: DataFrame, training: Column, model_file: str) ->
 
     entries = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
         look_up, "row long, doc_id long, n_tokens long, n_known long, base double, log double, key long, times long"
-    )
+    ).checkpoint()  # a repeated task could number rows in another order
     rare = entries.where("key is not null").select("row", "key", "times").join(weighed.select("key", "count", F.col("log").alias("word_log")), "key")
     sums = entries.where("key is null").drop("key", "times").union(
         rare.selectExpr("row", "cast(null as long)", "0L", "if(count > 0, times, 0L)", "times * log10(count + 1D)", "times * word_log")

@@ -174,11 +174,11 @@ def test_cascade_is_exact_for_all_keys(spark):
     assert spark.range(1).select(urls.BloomCascade(listed.limit(0), keys).contains(F.lit("1"))).first()[0] is False
 
 
-@pytest.mark.parametrize("most", [10, 0])
+@pytest.mark.parametrize("most", [10, 1])
 def test_urls(spark, most):
     rows = [(1, "http://A.Example.ORG/es/x?y"), (2, "https://bad.net#/"), (3, "no scheme"), (4, None), (5, "x://notorg/"), (6, "x://good.net/de/")]
     listed = spark.createDataFrame([("bad.net",), ("a.example.org",)], "key string")
-    got = {r.page_id: tuple(r)[1:] for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), listed, max_listed=most).collect()}
+    got = {r.page_id: tuple(r)[1:] for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), listed, keys_per_cascade=most).collect()}
     assert got == {
         1: ("a.example.org", "/es/x", "example.org/es/", "block"), 2: ("bad.net", "", None, "block"), 3: ("", "", None, "allow"),
         4: ("", "", None, "allow"), 5: ("notorg", "/", None, "allow"), 6: ("good.net", "/de/", None, "allow"),
