@@ -13,6 +13,7 @@ from tests import fixtures
 
 QUERIES = (
     "avg_mileage_by_brand",
+    "avg_price_by_brand",
 )
 
 
