@@ -14,6 +14,7 @@ from tests import fixtures
 QUERIES = (
     "avg_mileage_by_brand",
     "avg_price_by_brand",
+    "constraint_check",
 )
 
 
