@@ -15,6 +15,7 @@ QUERIES = (
     "avg_mileage_by_brand",
     "avg_price_by_brand",
     "constraint_check",
+    "dashboard_snapshot",
 )
 
 
