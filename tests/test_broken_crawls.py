@@ -16,6 +16,7 @@ QUERIES = (
     "avg_price_by_brand",
     "constraint_check",
     "dashboard_snapshot",
+    "dim_fuel",
 )
 
 
