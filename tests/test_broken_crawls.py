@@ -17,6 +17,7 @@ QUERIES = (
     "constraint_check",
     "dashboard_snapshot",
     "dim_fuel",
+    "csv_sink",
 )
 
 
