@@ -18,6 +18,7 @@ QUERIES = (
     "dashboard_snapshot",
     "dim_fuel",
     "csv_sink",
+    "dim_gearbox",
 )
 
 
