@@ -19,6 +19,7 @@ QUERIES = (
     "dim_fuel",
     "csv_sink",
     "dim_gearbox",
+    "dim_time",
 )
 
 
