@@ -20,6 +20,7 @@ QUERIES = (
     "csv_sink",
     "dim_gearbox",
     "dim_time",
+    "avg_price_by_brand_unweighted",
 )
 
 
