@@ -21,6 +21,7 @@ QUERIES = (
     "dim_gearbox",
     "dim_time",
     "avg_price_by_brand_unweighted",
+    "dim_location",
 )
 
 
