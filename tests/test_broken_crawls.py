@@ -22,6 +22,7 @@ QUERIES = (
     "dim_time",
     "avg_price_by_brand_unweighted",
     "dim_location",
+    "engine_capacity_buckets",
 )
 
 
