@@ -23,6 +23,7 @@ QUERIES = (
     "avg_price_by_brand_unweighted",
     "dim_location",
     "engine_capacity_buckets",
+    "dim_vehicle",
 )
 
 
