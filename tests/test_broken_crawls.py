@@ -24,6 +24,7 @@ QUERIES = (
     "dim_location",
     "engine_capacity_buckets",
     "dim_vehicle",
+    "etl_row_metrics",
 )
 
 
