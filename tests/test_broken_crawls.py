@@ -25,6 +25,7 @@ QUERIES = (
     "engine_capacity_buckets",
     "dim_vehicle",
     "etl_row_metrics",
+    "fact_registrations",
 )
 
 
