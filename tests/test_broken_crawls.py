@@ -26,6 +26,7 @@ QUERIES = (
     "dim_vehicle",
     "etl_row_metrics",
     "fact_registrations",
+    "filter_facets",
 )
 
 
