@@ -27,6 +27,7 @@ QUERIES = (
     "etl_row_metrics",
     "fact_registrations",
     "filter_facets",
+    "fuel_share",
 )
 
 
