@@ -28,6 +28,7 @@ QUERIES = (
     "fact_registrations",
     "filter_facets",
     "fuel_share",
+    "fact_offers",
 )
 
 
