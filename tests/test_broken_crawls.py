@@ -29,6 +29,7 @@ QUERIES = (
     "filter_facets",
     "fuel_share",
     "fact_offers",
+    "filter_offers",
 )
 
 
