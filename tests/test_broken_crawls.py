@@ -30,6 +30,7 @@ QUERIES = (
     "fuel_share",
     "fact_offers",
     "filter_offers",
+    "kpi_derived",
 )
 
 
