@@ -31,6 +31,7 @@ QUERIES = (
     "fact_offers",
     "filter_offers",
     "kpi_derived",
+    "kpi",
 )
 
 
