@@ -32,6 +32,7 @@ QUERIES = (
     "filter_offers",
     "kpi_derived",
     "kpi",
+    "kpi_unweighted",
 )
 
 
