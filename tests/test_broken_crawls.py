@@ -33,6 +33,7 @@ QUERIES = (
     "kpi_derived",
     "kpi",
     "kpi_unweighted",
+    "offers_by_province",
 )
 
 
