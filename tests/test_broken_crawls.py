@@ -34,6 +34,7 @@ QUERIES = (
     "kpi",
     "kpi_unweighted",
     "offers_by_province",
+    "offers_by_city",
 )
 
 
