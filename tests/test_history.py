@@ -9,6 +9,7 @@ import pytest
 
 from carstar.operators.cleanse import clean_offers
 from carstar.operators.star import DIMENSIONS, FACT_OFFERS_COLUMNS, build_dimensions, fact_offers, offer_cells
+from carstar.plans import load
 from carstar.plans.incremental import MEASURES, OfferHistory
 from carstar.plans.load import Inputs, WarehouseLoad
 from carstar.plans.refresh import refresh_registrations
@@ -56,6 +57,22 @@ def test_failed_run_keeps_the_last_good_version(spark, scratch):
     assert store.read(WAREHOUSE, "fact_offers").selectExpr("sum(offers_count)").first()[0] == 15
 
 
+def test_due_runs_share_cleaned_listings(spark, scratch, monkeypatch):
+    base = fixtures.inputs(spark)
+    rows = fixtures.listings_rows()
+    next_model = [(*row[:-2], "2025", row[-1]) for row in rows if row[4] == "tesla"]  # made up: newer than its first run
+    landed = moved(rows + next_model, datetime.datetime(2024, 5, 1)) + moved(rows, datetime.datetime(2024, 12, 31))
+    listings = spark.createDataFrame(landed + moved(rows, datetime.datetime(2024, 8, 1)), fixtures.LISTINGS_SCHEMA)
+    cleaned = []
+    monkeypatch.setattr(load, "clean_offers", lambda *args, **options: cleaned.append(args) or clean_offers(*args, **options))
+    inputs = Inputs(listings, base.pages, base.provinces, base.rate_docs)
+    runs = Schedule(spark, scratch).run(inputs, quarter_ends(listings)).orderBy("run_date").collect()
+    assert [(r["status"], r["csv_rows_raw"], r["csv_rows_clean"]) for r in runs] == [
+        ("SUCCESS", 10, 6), ("SUCCESS", 19, 12), ("SUCCESS", 28, 19)
+    ]
+    assert len(cleaned) == 1
+
+
 def test_each_day_is_a_version(spark, scratch, data_dir):
     listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     days = [r[0] for r in listings.selectExpr("cast(landed_at as date) d").distinct().orderBy("d").collect()]
