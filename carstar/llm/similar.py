@@ -24,7 +24,8 @@ Where a document stays apart from a head, it may still be similar to others unde
 They are compared too, unless they are already connected or can be told apart without their texts.
 Two things tell: their distances to the head (Jaccard distance obeys the triangle inequality), and a
 fixed number of parity bits per set. Each shingle flips one bit, so two sets differ in at least as
-many shingles as bits.
+many shingles as bits. A large set fills those bits whatever it holds, so it has a second row of
+them, as long as the set, which is asked before any text travels.
 
 Equal sets are one node of the graph. Null and empty texts have no shingles and link with
 nothing; texts of fewer than five words have one shingle, the whole text. A row without an id is
@@ -95,10 +96,16 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles + mix(place)).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def parity_bits(shingles: np.ndarray) -> np.ndarray:
+def parity_bits(shingles: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
     """One bit per group of shingle hashes: whether the set has an odd number of the group."""
-    group = (shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
-    return np.packbits(np.bincount(group, minlength=64 * PARITY_WORDS).astype(np.uint8) & 1).view(np.int64)
+    group = (shingles % np.uint64(64 * words)).astype(np.int64)
+    return np.packbits((np.bincount(group, minlength=64 * words) & 1).astype(np.uint8)).view(np.int64)
+
+
+def wide_parity(shingles: np.ndarray) -> np.ndarray | None:
+    """Parity bits of a large set, at least one per shingle and a power of two; None for other sets."""
+    size = len(shingles)
+    return parity_bits(shingles, 1 << ((size - 1) // 64).bit_length()) if size > 64 * PARITY_WORDS else None
 
 
 def _may_be_similar(left: str, right: str) -> Column:
@@ -108,6 +115,22 @@ def _may_be_similar(left: str, right: str) -> Column:
     return F.expr(f"3 * greatest({', '.join(sizes)}) <= 4 * least({', '.join(sizes)}) and 7 * ({bits}) <= {' + '.join(sizes)}")
 
 
+def _not_told_apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (``head``, ``other``) without those of large sets whose wide parity rules a similarity of 0.75 out."""
+    large = sets.where("wide is not null").select("set_id", "size", "wide")
+    both = (
+        pairs.select("head", "other").join(large.toDF("head", "size_head", "wide_head"), "head", "left")
+        .join(large.toDF("other", "size", "wide"), "other", "left")
+    )
+    width = "least(size(wide_head), size(wide))"  # sets of similar size: one has as many bits as the other, or twice as many
+    head, other = (
+        f"if(size({c}) > {width}, zip_with(slice({c}, 1, {width}), slice({c}, {width} + 1, {width}), (x, y) -> x ^ y), {c})"
+        for c in ("wide_head", "wide")
+    )
+    bits = f"aggregate(zip_with({head}, {other}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
+    return both.where(f"wide_head is null or wide is null or 7 * {bits} <= size_head + size").select("head", "other")
+
+
 def _entries(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Hashes that a set is filed under."""
     size = len(shingles)
@@ -150,22 +173,22 @@ def _describe(documents: DataFrame) -> DataFrame:
     """One row per document (id, set size, set id), and rows with how common a shingle is."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_hash", "n_shingles", "set_id", "parity", "shingle", "texts"]
+        names = ["doc_id", "text_hash", "n_shingles", "set_id", "parity", "wide", "shingle", "texts"]
         for batch in batches:
             for slab in slabs(batch["text"]):
                 sets = shingle_sets(slab)
                 ids = [set_id(s) if len(s) else None for s in sets]
                 keys = [batch[k].slice(slab.first, len(slab)) for k in ("doc_id", "text_hash")]
                 nothing = pa.nulls(len(slab), pa.int64())
-                yield pa.RecordBatch.from_arrays([*keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), pa.array([parity_bits(x) for x in sets], pa.list_(pa.int64())), nothing, nothing], names=names)
+                yield pa.RecordBatch.from_arrays([*keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), pa.array([parity_bits(x) for x in sets], pa.list_(pa.int64())), pa.array([wide_parity(x) for x in sets], pa.list_(pa.int64())), nothing, nothing], names=names)
                 once = list(dict(zip(ids, sets, strict=True)).values())
                 shingle, count = np.unique(np.concatenate(once), return_counts=True)
                 often = count >= 3
                 nothing = pa.nulls(int(often.sum()), pa.int64())
-                yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, nothing, pa.nulls(len(nothing), pa.list_(pa.int64())), pa.array(shingle[often].view(np.int64)), pa.array(count[often].astype(np.int64))], names=names)
+                yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, nothing, *[pa.nulls(len(nothing), pa.list_(pa.int64()))] * 2, pa.array(shingle[often].view(np.int64)), pa.array(count[often].astype(np.int64))], names=names)
 
     return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        describe, "doc_id long, text_hash long, n_shingles long, set_id long, parity array<long>, shingle long, texts long"
+        describe, "doc_id long, text_hash long, n_shingles long, set_id long, parity array<long>, wide array<long>, shingle long, texts long"
     )
 
 
@@ -255,7 +278,7 @@ def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) ->
 
 
 def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` of sets (``head``, ``other``) with the number of shingles both have.
+    """``pairs`` of sets (``head``, ``other``) with the number of shingles both have, but for those told apart before.
 
     Texts travel, compressed, to the text of their pair's head. A head with many partners is sent to
     several tasks, each with a share of the partners.
@@ -267,6 +290,7 @@ def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFr
             packed = [packer.compress(text.as_buffer()) for text in batch["text"].cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["of_doc"], pa.array(packed, pa.binary())], names=["of_doc", "packed"])
 
+    pairs = _not_told_apart(pairs, sets).checkpoint()
     parts = pairs.groupBy("head").agg((F.floor(F.count("*") / PARTNERS_PER_TEXT) + 1).alias("parts"))
     others = pairs.join(parts, "head").select("head", F.pmod(F.xxhash64("other"), "parts").alias("part"), F.col("other").alias("set_id"))
     heads = parts.select("head", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("head").alias("set_id"))
@@ -316,7 +340,7 @@ def similar_components(documents: DataFrame) -> DataFrame:
     counts = np.array([r[1] for r in common], np.int64)[order]
     del common
     named = described.where("shingle is null and set_id is not null and doc_id is not null")
-    sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity")).checkpoint()
+    sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity"), F.first("wide").alias("wide")).checkpoint()
     of_document = named.select("doc_id", "set_id").distinct()
     pairs = (
         _candidates(documents, shingle[order], counts)
@@ -331,7 +355,7 @@ def similar_components(documents: DataFrame) -> DataFrame:
     compared = _compared(documents, sets, nearest.select("head", "other")).checkpoint()
     component = _joined(compared).checkpoint()
     apart = _with_roots(possible.join(compared, ["head", "other"], "left_anti"), component).where("root <> head_root")
-    others = _compared(documents, sets, apart.select("head", "other").checkpoint()).checkpoint()
+    others = _compared(documents, sets, apart.select("head", "other")).checkpoint()
     component = _joined(others, component).checkpoint()
     rest = _still_possible(pairs, compared.union(others), component).checkpoint()
     if not rest.isEmpty():

@@ -4,6 +4,8 @@ import collections
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from carstar.llm import similar
 from carstar.llm.components import connected_components
 
@@ -57,6 +59,30 @@ def test_components_match_all_pairs(spark):
     assert got == all_pairs(documents)
 
 
+def test_large_sets_are_told_apart_by_their_parity(spark):
+    """Made-up long texts: near ones link as all pairs say, and of half-equal ones no text is compared."""
+    rng = random.Random(8)
+    documents = []
+    for size in (900, 1030, 1900, 2060, 2600, 4100):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        for changes in (0, 1, size // 60, size // 40, size // 33, size // 25, size // 8):
+            copy = list(base)
+            for at in rng.sample(range(size), changes):
+                copy[at] = f"x{rng.randrange(10**6)}"
+            documents.append((len(documents), " ".join(copy[: size - rng.randrange(size // 20)])))
+    table = spark.createDataFrame(documents, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_components(table).collect()}
+    assert got == all_pairs(documents)
+
+    described = similar._describe(table).where("set_id is not null")
+    sets = described.select("set_id", "doc_id", F.col("n_shingles").alias("size"), "wide")
+    of_doc = {r.doc_id: r.set_id for r in sets.collect()}
+    last = len(documents) - 7  # the first copy of the largest text
+    pairs = [(of_doc[last], of_doc[last + k]) for k in (1, 2, 6)]
+    compared = similar._compared(table, sets, spark.createDataFrame(pairs, "head long, other long"))
+    assert {(r.head, r.other): r.linked for r in compared.collect()} == {pairs[0]: True, pairs[1]: True}
+
+
 def test_one_row_of_each_component_stays(spark):
     same = " ".join(f"w{i}" for i in range(30))
     rows = [(5, same, "x"), (3, same, "x"), (3, same, "x"), (7, "other words", "x"), (None, same, "x"), (8, None, "x"), (9, None, "x")]
