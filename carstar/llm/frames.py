@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
+
 FILTER_BITS = 1 << 22
 
 
@@ -47,3 +52,23 @@ def may_be_in(key: Column, keys: DataFrame) -> Column:
     filled = F.split(F.lit(",".join(str(of_word.get(i, 0)) for i in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
     own = F.pmod(F.xxhash64(key.cast("long")), F.lit(FILTER_BITS))
     return F.getbit(F.element_at(filled, (F.floor(own / 64) + 1).cast("int")), F.pmod(own, F.lit(64)).cast("int")) == 1
+
+
+def tidy(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``function`` for ``mapInArrow``, with freed memory handed back to the system when a task ends.
+
+    Spark keeps Python workers for later tasks. Without this, idle ones hold as much as their
+    largest batch took while other steps need the executor's memory.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Hands memory that this process has freed back to the system."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carstar.llm.components import connected_components
-from carstar.llm.frames import may_be_in, most_common, spare_name
+from carstar.llm.frames import may_be_in, most_common, spare_name, tidy
 from carstar.llm.words import SPACED, Slab, find_words, mix, slabs, window_hashes
 from carstar.session import checkpoint_dir
 from carstar.sources.tables import read_table
@@ -188,7 +188,7 @@ def _describe(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, nothing, *[pa.nulls(len(nothing), pa.list_(pa.int64()))] * 2, pa.array(shingle[often].view(np.int64)), pa.array(count[often].astype(np.int64))], names=names)
 
     return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        describe, "doc_id long, text_hash long, n_shingles long, set_id long, parity array<long>, wide array<long>, shingle long, texts long"
+        tidy(describe), "doc_id long, text_hash long, n_shingles long, set_id long, parity array<long>, wide array<long>, shingle long, texts long"
     )
 
 
@@ -272,9 +272,9 @@ def _candidates(documents: DataFrame, common: np.ndarray, counts: np.ndarray) ->
             yield settle()
 
     filed = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        file, "drawer long, entries binary, owners binary"
+        tidy(file), "drawer long, entries binary, owners binary"
     )
-    return filed.repartition("drawer").sortWithinPartitions("drawer").mapInArrow(pair, "head long, other long, entries long")
+    return filed.repartition("drawer").sortWithinPartitions("drawer").mapInArrow(tidy(pair), "head long, other long, entries long")
 
 
 def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -296,7 +296,7 @@ def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFr
     heads = parts.select("head", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("head").alias("set_id"))
     wanted = others.union(heads).join(sets.select("set_id", F.col("doc_id").alias("of_doc")), "set_id")
     named = documents.select(F.col("doc_id").cast("long").alias("of_doc"), "text").where("text is not null")
-    packed = named.where(may_be_in(F.col("of_doc"), wanted.select("of_doc"))).mapInArrow(pack, "of_doc long, packed binary")
+    packed = named.where(may_be_in(F.col("of_doc"), wanted.select("of_doc"))).mapInArrow(tidy(pack), "of_doc long, packed binary")
     texts = wanted.join(packed, "of_doc")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +320,7 @@ def _compared(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFr
     dealt = texts.select("head", "part", "set_id", "packed").repartition("head", "part")
     return (
         dealt.sortWithinPartitions("head", "part", F.col("set_id") != F.col("head"))
-        .mapInArrow(compare, "head long, other long, shared long, head_size long, size long")
+        .mapInArrow(tidy(compare), "head long, other long, shared long, head_size long, size long")
         .withColumn("similarity", F.col("shared") / (F.col("head_size") + F.col("size") - F.col("shared")))
         .withColumn("linked", F.expr("100 * shared >= 75 * (head_size + size - shared)"))
     )

@@ -23,7 +23,9 @@ import hashlib
 import itertools
 import math
 import os
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import ahocorasick
@@ -34,12 +36,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from carstar.llm.frames import release_memory, tidy
 from carstar.llm.words import hash_ranges, slabs
 from carstar.sources.tables import read_table
 
 SPACE = "▁"
 REMEMBERED_PARTS = 40_000
 REMEMBERED_PAIRS = 600_000
+#: Seconds that a worker keeps its encoder after a task.
+KEPT_SECONDS = 5
 
 
 @dataclass(slots=True)
@@ -249,15 +254,34 @@ class PieceEncoder:
 
 
 _encoders: dict[int, PieceEncoder] = {}
+_forgetting: list[threading.Timer] = []
 
 
-def _encoder(model: bytes) -> PieceEncoder:
-    """One encoder per worker process, so words stay known from task to task."""
+@contextmanager
+def _encoder(model: bytes) -> Iterator[PieceEncoder]:
+    """One encoder per worker process, so words stay known from task to task.
+
+    Workers go on to other steps after encoding, so an encoder that no task takes up again is dropped.
+    """
+    while _forgetting:
+        _forgetting.pop().cancel()
     key = hash(model)
-    if key not in _encoders:
+    encoder = _encoders.get(key)
+    if encoder is None:
         _encoders.clear()
-        _encoders[key] = PieceEncoder(model)
-    return _encoders[key]
+        encoder = _encoders[key] = PieceEncoder(model)
+    try:
+        yield encoder
+    finally:
+        timer = threading.Timer(KEPT_SECONDS, _forget)
+        timer.daemon = True
+        _forgetting.append(timer)
+        timer.start()
+
+
+def _forget() -> None:
+    _encoders.clear()
+    release_memory()
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
@@ -265,17 +289,17 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(_read(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                ids = [[i for p in parts for i in p.ids] for parts in encoder.parts_of(part["text"])]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array([encoder.decode(x) for x in ids], pa.string())],
-                    names=["doc_id", "ids", "decoded"],
-                )
+        with _encoder(shared.value) as encoder:
+            for batch in batches:
+                for at in range(0, len(batch), 256):
+                    part = batch.slice(at, 256)
+                    ids = [[i for p in parts for i in p.ids] for parts in encoder.parts_of(part["text"])]
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array([encoder.decode(x) for x in ids], pa.string())],
+                        names=["doc_id", "ids", "decoded"],
+                    )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(encode), "doc_id long, ids array<int>, decoded string")
 
 
 def digest_documents(documents: DataFrame, model_file: str, with_ids: bool = False) -> DataFrame:
@@ -287,21 +311,21 @@ def digest_documents(documents: DataFrame, model_file: str, with_ids: bool = Fal
     types = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                rows, ids = [], []
-                for *row, parts in encoder.digests(part["text"]):
-                    rows.append(row)
-                    if with_ids:
-                        ids.append(np.array([i for p in parts for i in p.ids], np.int32))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types.values(), strict=True)]
-                columns += [pa.array(ids, pa.list_(pa.int32()))] if with_ids else []
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], names=["doc_id", *types, *["ids"] * with_ids])
+        with _encoder(shared.value) as encoder:
+            for batch in batches:
+                for at in range(0, len(batch), 1024):
+                    part = batch.slice(at, 1024)
+                    rows, ids = [], []
+                    for *row, parts in encoder.digests(part["text"]):
+                        rows.append(row)
+                        if with_ids:
+                            ids.append(np.array([i for p in parts for i in p.ids], np.int32))
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types.values(), strict=True)]
+                    columns += [pa.array(ids, pa.list_(pa.int32()))] if with_ids else []
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], names=["doc_id", *types, *["ids"] * with_ids])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+        tidy(digest), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     )
 
 
